@@ -85,3 +85,41 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.order_value_from_wide(RetailBuild(spark, data_dir).wide_order_items_analytics)
+
+
+# Published star-schema tables (written with their layout, then read back)
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from changemart.plans.layers import write_table
+    from changemart.session import new_run_folder
+
+    build = RetailBuild(spark, data_dir)
+    return write_table(spark, name, getattr(build, name), f"{new_run_folder(spark, name)}/{name}")
+
+
+def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact, written partitioned by order date and clustered within each day."""
+    return _published(spark, data_dir, "fct_orders")
+
+
+def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line fact, written partitioned by order date and clustered within each day."""
+    return _published(spark, data_dir, "fct_order_items")
+
+
+def fct_order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status-transition fact, written in integer ranges of customer_id."""
+    return _published(spark, data_dir, "fct_order_status_transitions")
+
+
+def wide_order_items_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide line-grain reporting table, written partitioned by order date."""
+    return _published(spark, data_dir, "wide_order_items_analytics")
+
+
+def semantic_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every declared entity, dimension and metric on the star schema."""
+    from changemart.plans.semantic_checks import validate
+
+    return validate(RetailBuild(spark, data_dir).model)

@@ -78,6 +78,6 @@ def write_range_partitioned(
     return part
 
 
-def partition_retention(df: DataFrame, date_expr: Column, as_of: str, days: int) -> Column:
+def retention_predicate(date_expr: Column, as_of: str, days: int) -> Column:
     """Predicate keeping rows whose date is later than ``as_of`` minus ``days``."""
     return date_expr > F.date_sub(F.lit(as_of).cast("date"), days)
