@@ -12,14 +12,16 @@ from changemart.functions.text import history_status, normalize_order_status, tr
 from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.schemas import CURRENT_LINEAGE_COLUMNS, ENTITIES
 
-_LINEAGE = {
-    "latest_cdc_event_id": F.col("cdc_event_id"),
-    "latest_cdc_operation_code": F.col("cdc_operation"),
-    "latest_cdc_operation_name": F.col("cdc_operation_name"),
-    "latest_source_lsn": F.col("source_lsn"),
-    "last_changed_at": F.col("source_event_at"),
-    "ingested_at": F.current_timestamp(),
-}
+
+def _lineage() -> dict:
+    return {
+        "latest_cdc_event_id": F.col("cdc_event_id"),
+        "latest_cdc_operation_code": F.col("cdc_operation"),
+        "latest_cdc_operation_name": F.col("cdc_operation_name"),
+        "latest_source_lsn": F.col("source_lsn"),
+        "last_changed_at": F.col("source_event_at"),
+        "ingested_at": F.current_timestamp(),
+    }
 
 
 def current_columns(entity: str) -> list[str]:
@@ -41,7 +43,7 @@ def current_state(staged: DataFrame, entity: str) -> DataFrame:
     """
     spec = ENTITIES[entity]
     latest = latest_per_key(staged, spec.key)
-    derived = dict(_LINEAGE)
+    derived = _lineage()
     if entity == "orders":
         derived["status"] = normalize_order_status(F.col("status"))
     return latest.select(*[derived.get(c, F.col(c)).alias(c) for c in current_columns(entity)])

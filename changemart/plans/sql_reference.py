@@ -1,9 +1,550 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Reference SQL (DuckDB dialect) stating what many jobs return.
 
 Each statement reads the input tables as views named after them
 (change_records, heartbeat_records, shop_orders, ...). The decoding is written
-independently of the Spark jobs, from the record format alone, so that tests
-comparing the two check the decoding too.
+independently of the Spark jobs, from the record format alone, so a test that
+compares the two checks the decoding as well. Columns whose value is the time
+of the run (ingested_at, metric_generated_at) are left out.
 """
 
+from __future__ import annotations
+
+# Characters with the Unicode White_Space property, trimmed from codes and statuses.
+WHITE_SPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+_WS = "||".join(f"chr({c})" for c in WHITE_SPACE_CODE_POINTS)
+
+TOPIC_PREFIX = "shopdb.public"
+
+
+def _clean(x: str) -> str:
+    return f"upper(trim({x}, {_WS}))"
+
+
+def _status(x: str) -> str:
+    return f"(CASE WHEN {_clean(x)} = 'PENDING' THEN 'PLACED' ELSE {_clean(x)} END)"
+
+
+def _country(x: str) -> str:
+    return (
+        f"(CASE {_clean(x)} WHEN 'US' THEN 'United States' WHEN 'CA' THEN 'Canada' WHEN 'IN' THEN 'India' "
+        f"WHEN 'AU' THEN 'Australia' WHEN 'GB' THEN 'United Kingdom' WHEN 'DE' THEN 'Germany' "
+        f"WHEN 'FR' THEN 'France' WHEN 'JP' THEN 'Japan' END)"
+    )
+
+
+_TYPES = {
+    "customers": [
+        ("customer_id", "BIGINT"), ("first_name", "VARCHAR"), ("last_name", "VARCHAR"), ("email", "VARCHAR"),
+        ("country", "VARCHAR"), ("created_at", "TIMESTAMPTZ"), ("updated_at", "TIMESTAMPTZ"),
+    ],
+    "products": [
+        ("product_id", "BIGINT"), ("product_name", "VARCHAR"), ("category", "VARCHAR"),
+        ("unit_price", "DECIMAL(12,2)"), ("created_at", "TIMESTAMPTZ"), ("updated_at", "TIMESTAMPTZ"),
+    ],
+    "orders": [
+        ("order_id", "BIGINT"), ("customer_id", "BIGINT"), ("order_date", "TIMESTAMPTZ"), ("status", "VARCHAR"),
+        ("total_amount", "DECIMAL(14,2)"), ("created_at", "TIMESTAMPTZ"), ("updated_at", "TIMESTAMPTZ"),
+    ],
+    "order_items": [
+        ("order_item_id", "BIGINT"), ("order_id", "BIGINT"), ("product_id", "BIGINT"), ("quantity", "INTEGER"),
+        ("unit_price", "DECIMAL(12,2)"), ("created_at", "TIMESTAMPTZ"), ("updated_at", "TIMESTAMPTZ"),
+    ],
+}
+
+
+def _log(entity: str) -> str:
+    """CTE ``<entity>_log``: one decoded row per distinct record of the entity's topic."""
+    cols = _TYPES[entity]
+    key = cols[0][0]
+    fields = []
+    for name, typ in cols:
+        raw = f"json_extract_string(value, '$.after.{name}')"
+        if name == key:
+            fields.append(
+                f"coalesce(CAST({raw} AS BIGINT), CAST(json_extract_string(key, '$.{key}') AS BIGINT)) AS {name}"
+            )
+        elif typ == "VARCHAR":
+            fields.append(f"{raw} AS {name}")
+        else:
+            fields.append(f"CAST({raw} AS {typ}) AS {name}")
+    if entity == "order_items":
+        fields.append(
+            "CAST(CAST(json_extract_string(value, '$.after.quantity') AS INTEGER) * "
+            "CAST(json_extract_string(value, '$.after.unit_price') AS DECIMAL(12,2)) AS DECIMAL(14,2)) AS line_amount"
+        )
+    body = ",\n    ".join(fields)
+    return f"""{entity}_log AS (
+  SELECT
+    topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS cdc_event_id,
+    json_extract_string(value, '$.op') AS operation,
+    {body},
+    json_extract_string(value, '$.source.snapshot') AS source_snapshot,
+    CAST(json_extract_string(value, '$.source.lsn') AS BIGINT) AS source_lsn,
+    epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at,
+    topic AS kafka_topic, "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp,
+    CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)
+      - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS processing_latency_ms
+  FROM (SELECT DISTINCT * FROM change_records) r
+  WHERE topic = '{TOPIC_PREFIX}.{entity}'
+)"""
+
+
+_CDC = """cdc_event_id, operation AS cdc_operation,
+    CASE operation WHEN 'r' THEN 'snapshot' WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update'
+      WHEN 'd' THEN 'delete' ELSE 'unknown' END AS cdc_operation_name,
+    operation = 'd' AS is_deleted,
+    source_snapshot, source_lsn, source_event_at, kafka_topic, kafka_partition, kafka_offset, kafka_timestamp,
+    processing_latency_ms"""
+
+_BUSINESS = {
+    "customers": f"customer_id, first_name, last_name, email, {_country('country')} AS country_name, created_at, updated_at",
+    "products": "product_id, product_name, category, unit_price, created_at, updated_at",
+    "orders": "order_id, customer_id, order_date, status, total_amount, created_at, updated_at",
+    "order_items": "order_item_id, order_id, product_id, quantity, unit_price, line_amount, created_at, updated_at",
+}
+
+_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "order_item_id"}
+
+
+def _stg(entity: str) -> str:
+    return f"""{_log(entity)},
+stg_{entity} AS (
+  SELECT {_BUSINESS[entity]},
+    {_CDC}
+  FROM {entity}_log
+)"""
+
+
+_CURRENT_BUSINESS = {
+    "customers": "customer_id, first_name, last_name, email, country_name, created_at, updated_at",
+    "products": "product_id, product_name, category, unit_price, created_at, updated_at",
+    "orders": f"order_id, customer_id, order_date, {_status('status')} AS status, total_amount, created_at, updated_at",
+    "order_items": "order_item_id, order_id, product_id, quantity, unit_price, line_amount, created_at, updated_at",
+}
+
+
+def _current(entity: str, cut: str = "") -> str:
+    key = _KEYS[entity]
+    where = f"WHERE source_event_at <= {cut}" if cut else ""
+    return f"""{_stg(entity)},
+{entity}_current AS (
+  SELECT {_CURRENT_BUSINESS[entity]},
+    cdc_event_id AS latest_cdc_event_id, cdc_operation AS latest_cdc_operation_code,
+    cdc_operation_name AS latest_cdc_operation_name, source_lsn AS latest_source_lsn,
+    source_event_at AS last_changed_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key}
+      ORDER BY source_event_at DESC NULLS LAST, source_lsn DESC NULLS LAST, kafka_offset DESC NULLS LAST) AS rn
+    FROM stg_{entity} {where}
+  ) WHERE rn = 1 AND NOT is_deleted
+)"""
+
+
+_HISTORY = f"""{_stg('orders')},
+marked AS (
+  SELECT *, CASE WHEN is_deleted THEN 'DELETED' ELSE {_status('status')} END AS hist_status
+  FROM stg_orders
+),
+with_prev AS (
+  SELECT *, lag(hist_status) OVER (PARTITION BY order_id
+    ORDER BY source_event_at ASC NULLS FIRST, source_lsn ASC NULLS FIRST, kafka_offset ASC NULLS FIRST) AS prev_status
+  FROM marked
+),
+kept AS (SELECT * FROM with_prev WHERE prev_status IS NULL OR prev_status <> hist_status),
+order_status_history AS (
+  SELECT order_id, customer_id, order_date,
+    lag(hist_status) OVER w AS previous_status,
+    hist_status AS order_status,
+    CAST(row_number() OVER w AS INTEGER) AS transition_sequence,
+    lag(source_event_at) OVER w AS previous_status_started_at,
+    source_event_at AS status_started_at,
+    date_sub('second', lag(source_event_at) OVER w, source_event_at) AS seconds_in_previous_status,
+    CASE WHEN lag(hist_status) OVER w IS NULL THEN 'initial_state'
+         WHEN is_deleted THEN 'deletion' ELSE 'status_change' END AS transition_type,
+    total_amount, created_at, updated_at,
+    md5(cdc_event_id) AS cdc_event_id, cdc_operation AS cdc_operation_code, cdc_operation_name, source_lsn,
+    processing_latency_ms
+  FROM kept
+  WINDOW w AS (PARTITION BY order_id
+    ORDER BY source_event_at ASC NULLS FIRST, source_lsn ASC NULLS FIRST, kafka_offset ASC NULLS FIRST)
+)"""
+
+_DIM_CUSTOMERS = """dim_customers AS (
+  SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name, email, country_name,
+    CAST(timezone('UTC', created_at) AS DATE) AS customer_since_date, created_at AS customer_created_at,
+    updated_at AS customer_updated_at, last_changed_at AS source_last_changed_at
+  FROM customers_current
+)"""
+
+_DIM_PRODUCTS = f"""dim_products AS (
+  SELECT product_id, product_name, {_clean('category')} AS product_category, unit_price AS current_unit_price,
+    CAST(timezone('UTC', created_at) AS DATE) AS product_created_date, created_at AS product_created_at,
+    updated_at AS product_updated_at, last_changed_at AS source_last_changed_at
+  FROM products_current
+)"""
+
+_FCT_ORDERS = """fct_orders AS (
+  SELECT order_id, customer_id, CAST(timezone('UTC', order_date) AS DATE) AS order_date, order_date AS order_placed_at,
+    status AS order_status, total_amount AS order_amount, status = 'CANCELLED' AS is_cancelled,
+    status = 'DELIVERED' AS is_delivered, created_at AS order_created_at, updated_at AS order_updated_at,
+    last_changed_at AS source_last_changed_at
+  FROM orders_current
+)"""
+
+_FCT_ORDER_ITEMS = """fct_order_items AS (
+  SELECT l.order_item_id, l.order_id, o.customer_id, l.product_id,
+    CAST(timezone('UTC', o.order_date) AS DATE) AS order_date, o.order_date AS order_placed_at,
+    o.status AS order_status, l.quantity, l.unit_price, l.line_amount,
+    l.created_at AS order_item_created_at, l.updated_at AS order_item_updated_at,
+    l.last_changed_at AS source_last_changed_at
+  FROM order_items_current l JOIN orders_current o ON l.order_id = o.order_id
+)"""
+
+_TRANSITIONS = """fct_order_status_transitions AS (
+  SELECT cdc_event_id AS order_status_transition_id, order_id, customer_id,
+    CAST(timezone('UTC', order_date) AS DATE) AS order_date, order_date AS order_placed_at,
+    previous_status AS previous_order_status, order_status AS new_order_status, transition_sequence,
+    transition_type, previous_status_started_at, status_started_at, seconds_in_previous_status,
+    total_amount AS order_amount, created_at AS order_created_at, updated_at AS order_updated_at,
+    cdc_operation_code, cdc_operation_name, source_lsn, processing_latency_ms
+  FROM order_status_history
+)"""
+
+_WIDE = """wide AS (
+  SELECT o.order_id, o.customer_id, c.full_name AS customer_full_name, c.email, c.country_name,
+    c.customer_created_at, c.customer_updated_at, o.order_date,
+    strftime(timezone('UTC', o.order_placed_at), '%H:%M:%S.%f') AS order_time, o.order_placed_at,
+    o.order_status, o.order_amount AS total_amount, o.is_cancelled, o.is_delivered, o.order_created_at,
+    o.order_updated_at, i.order_item_id, i.quantity, i.unit_price AS product_unit_price, i.line_amount,
+    i.order_item_created_at AS line_item_created_at, i.order_item_updated_at AS line_item_updated_at,
+    p.product_id, p.product_name, p.product_category, p.product_created_at, p.product_updated_at
+  FROM fct_order_items i
+  JOIN fct_orders o ON i.order_id = o.order_id
+  JOIN dim_customers c ON o.customer_id = c.customer_id
+  JOIN dim_products p ON i.product_id = p.product_id
+)"""
+
+_STAR = f"""WITH {_current('customers')},
+{_current('products')},
+{_current('orders')},
+{_current('order_items')},
+{_DIM_CUSTOMERS},
+{_DIM_PRODUCTS},
+{_FCT_ORDERS},
+{_FCT_ORDER_ITEMS}"""
+
+
+def _mean(total: str, n: str, places: int) -> str:
+    """Exact mean of a 2-place decimal, rounded half up to ``places`` (integer arithmetic)."""
+    scale = 10 ** (places - 2)
+    return (
+        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST((2 * CAST({total} * 100 AS HUGEINT) * {scale} + {n}) "
+        f"// (2 * {n}) AS DECIMAL(38,0)) / {10 ** places} END"
+    )
+
+
+_ORDER_AGGS = {
+    "order_count": "count(*)",
+    "distinct_customer_count": "count(DISTINCT customer_id)",
+    "gross_order_value": "coalesce(sum(order_amount), 0)",
+    "non_cancelled_order_value": "coalesce(sum(order_amount) FILTER (WHERE order_status <> 'CANCELLED'), 0)",
+    "average_non_cancelled_order_value": _mean(
+        "sum(order_amount) FILTER (WHERE order_status <> 'CANCELLED')",
+        "count(order_amount) FILTER (WHERE order_status <> 'CANCELLED')",
+        9,
+    ),
+    "processing_order_count": "count(*) FILTER (WHERE order_status = 'PROCESSING')",
+    "processing_order_value": "coalesce(sum(order_amount) FILTER (WHERE order_status = 'PROCESSING'), 0)",
+    "shipped_order_count": "count(*) FILTER (WHERE order_status = 'SHIPPED')",
+    "shipped_order_value": "coalesce(sum(order_amount) FILTER (WHERE order_status = 'SHIPPED'), 0)",
+    "delivered_order_count": "count(*) FILTER (WHERE order_status = 'DELIVERED')",
+    "cancelled_order_count": "count(*) FILTER (WHERE order_status = 'CANCELLED')",
+    "cancellation_rate": "CAST(count(*) FILTER (WHERE order_status = 'CANCELLED') AS DOUBLE) / nullif(count(*), 0)",
+    "delivery_rate": "CAST(count(*) FILTER (WHERE order_status = 'DELIVERED') AS DOUBLE) / nullif(count(*), 0)",
+}
+
+_ITEM_AGGS = {
+    "line_item_count": "count(*)",
+    "non_cancelled_units": "coalesce(sum(quantity) FILTER (WHERE order_status <> 'CANCELLED'), 0)",
+    "delivered_units": "coalesce(sum(quantity) FILTER (WHERE order_status = 'DELIVERED'), 0)",
+    "product_order_value": "coalesce(sum(line_amount) FILTER (WHERE order_status <> 'CANCELLED'), 0)",
+    "product_order_count": "count(DISTINCT order_id) FILTER (WHERE order_status <> 'CANCELLED')",
+    "product_customer_count": "count(DISTINCT customer_id) FILTER (WHERE order_status <> 'CANCELLED')",
+}
+
+
+def _select_aggs(aggs: dict[str, str], names: list[str] | None = None) -> str:
+    return ", ".join(f"{aggs[n]} AS {n}" for n in (names or list(aggs)))
+
+
+_ORDERS_WITH_COUNTRY = """orders_geo AS (
+  SELECT f.*, c.country_name, date_trunc('month', c.customer_since_date) AS customer_since_month,
+    c.customer_id IS NOT NULL AS has_customer
+  FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+)"""
+
+_ITEMS_WITH_DIMS = """items_geo AS (
+  SELECT f.*, c.country_name, p.product_category, p.product_name
+  FROM fct_order_items f
+  LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+  LEFT JOIN dim_products p ON f.product_id = p.product_id
+)"""
+
 QUERIES: dict[str, str] = {}
+
+QUERIES["envelope_decode"] = f"""
+SELECT topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS cdc_event_id,
+  topic AS kafka_topic,
+  json_extract_string(value, '$.source.table') AS source_table,
+  coalesce(
+    CAST(json_extract_string(value, '$.after.' || id_field) AS BIGINT),
+    CAST(json_extract_string(key, '$.' || id_field) AS BIGINT)) AS entity_id,
+  json_extract_string(value, '$.op') AS operation,
+  coalesce(json_type(value, '$.after') = 'OBJECT', false) AS has_after,
+  CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+  CAST(json_extract_string(value, '$.source.lsn') AS BIGINT) AS source_lsn,
+  CAST(json_extract_string(value, '$.source.txId') AS BIGINT) AS source_transaction_id,
+  json_extract_string(value, '$.source.snapshot') AS source_snapshot,
+  CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS debezium_ts_ms,
+  epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at,
+  CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)
+    - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS processing_latency_ms
+FROM (SELECT DISTINCT * FROM change_records) r
+JOIN (VALUES ('{TOPIC_PREFIX}.customers', 'customer_id'), ('{TOPIC_PREFIX}.products', 'product_id'),
+             ('{TOPIC_PREFIX}.orders', 'order_id'), ('{TOPIC_PREFIX}.order_items', 'order_item_id')) t(t_topic, id_field)
+  ON r.topic = t.t_topic
+"""
+
+for _e in ("customers", "products", "orders", "order_items"):
+    QUERIES[f"stg_{_e}_cdc"] = f"WITH {_stg(_e)}\nSELECT * FROM stg_{_e}"
+    QUERIES[f"{_e}_current"] = f"WITH {_current(_e)}\nSELECT * FROM {_e}_current"
+
+QUERIES["current_state_as_of"] = (
+    f"WITH {_current('orders', cut=chr(39) + '2026-11-15 00:00:00' + chr(39))}\nSELECT * FROM orders_current"
+)
+
+QUERIES["order_status_history"] = f"WITH {_HISTORY}\nSELECT * FROM order_status_history"
+
+QUERIES["dim_customers"] = f"{_STAR}\nSELECT * FROM dim_customers"
+QUERIES["dim_products"] = f"{_STAR}\nSELECT * FROM dim_products"
+QUERIES["fct_orders"] = f"{_STAR}\nSELECT * FROM fct_orders"
+QUERIES["fct_order_items"] = f"{_STAR}\nSELECT * FROM fct_order_items"
+QUERIES["fct_order_status_transitions"] = f"WITH {_HISTORY},\n{_TRANSITIONS}\nSELECT * FROM fct_order_status_transitions"
+QUERIES["wide_order_items_analytics"] = f"{_STAR},\n{_WIDE}\nSELECT * FROM wide"
+
+QUERIES["order_value_from_wide"] = f"""{_STAR},
+{_WIDE}
+SELECT count(*) AS order_count, coalesce(sum(total_amount), 0) AS order_value, coalesce(sum(line_total), 0) AS line_total
+FROM (SELECT order_id, max(total_amount) AS total_amount, sum(line_amount) AS line_total FROM wide GROUP BY order_id)
+"""
+
+QUERIES["order_fact_metrics"] = f"{_STAR}\nSELECT {_select_aggs(_ORDER_AGGS)} FROM fct_orders"
+QUERIES["item_fact_metrics"] = f"{_STAR}\nSELECT {_select_aggs(_ITEM_AGGS)} FROM fct_order_items"
+
+QUERIES["order_metrics_by_country"] = (
+    f"{_STAR},\n{_ORDERS_WITH_COUNTRY}\nSELECT country_name, {_select_aggs(_ORDER_AGGS)} FROM orders_geo GROUP BY 1"
+)
+QUERIES["country_order_summary"] = (
+    f"{_STAR},\n{_ORDERS_WITH_COUNTRY}\nSELECT country_name, "
+    f"{_select_aggs(_ORDER_AGGS, ['order_count', 'gross_order_value', 'cancellation_rate'])} FROM orders_geo GROUP BY 1"
+)
+QUERIES["filtered_metric_by_country"] = (
+    f"{_STAR},\n{_ORDERS_WITH_COUNTRY}\nSELECT country_name, sum(order_amount) AS non_cancelled_order_value "
+    "FROM orders_geo WHERE order_status <> 'CANCELLED' GROUP BY 1"
+)
+_DAY_METRICS = [
+    "order_count", "distinct_customer_count", "gross_order_value", "non_cancelled_order_value",
+    "average_non_cancelled_order_value", "delivered_order_count", "cancelled_order_count",
+    "cancellation_rate", "delivery_rate",
+]
+QUERIES["metrics_by_order_day"] = (
+    f"{_STAR}\nSELECT order_date AS metric_time__day, {_select_aggs(_ORDER_AGGS, _DAY_METRICS)} FROM fct_orders GROUP BY 1"
+)
+_MONTH_METRICS = [
+    "order_count", "distinct_customer_count", "gross_order_value", "non_cancelled_order_value",
+    "cancelled_order_count", "cancellation_rate",
+]
+QUERIES["metrics_by_order_month"] = (
+    f"{_STAR}\nSELECT CAST(date_trunc('month', order_date) AS DATE) AS metric_time__month, "
+    f"{_select_aggs(_ORDER_AGGS, _MONTH_METRICS)} FROM fct_orders GROUP BY 1"
+)
+QUERIES["metrics_by_order_status"] = (
+    f"{_STAR}\nSELECT order_status, "
+    f"{_select_aggs(_ORDER_AGGS, ['order_count', 'distinct_customer_count', 'gross_order_value'])} "
+    "FROM fct_orders GROUP BY 1"
+)
+_FIVE = ["order_count", "gross_order_value", "non_cancelled_order_value", "cancelled_order_count", "cancellation_rate"]
+QUERIES["order_metrics_by_country_day"] = (
+    f"{_STAR},\n{_ORDERS_WITH_COUNTRY}\nSELECT country_name, order_date AS metric_time__day, "
+    f"{_select_aggs(_ORDER_AGGS, _FIVE)} FROM orders_geo GROUP BY 1, 2"
+)
+QUERIES["order_metrics_by_customer_cohort"] = (
+    f"{_STAR},\n{_ORDERS_WITH_COUNTRY}\nSELECT CAST(customer_since_month AS DATE) AS customer__customer_since_month, "
+    f"{_select_aggs(_ORDER_AGGS, _FIVE)} FROM orders_geo GROUP BY 1"
+)
+QUERIES["item_metrics_by_category"] = (
+    f"{_STAR},\n{_ITEMS_WITH_DIMS}\nSELECT product_category, {_select_aggs(_ITEM_AGGS)} FROM items_geo GROUP BY 1"
+)
+QUERIES["item_metrics_by_country"] = (
+    f"{_STAR},\n{_ITEMS_WITH_DIMS}\nSELECT country_name, {_select_aggs(_ITEM_AGGS)} FROM items_geo GROUP BY 1"
+)
+QUERIES["item_metrics_by_day"] = (
+    f"{_STAR}\nSELECT order_date AS metric_time__day, {_select_aggs(_ITEM_AGGS)} FROM fct_order_items GROUP BY 1"
+)
+QUERIES["item_metrics_by_product"] = (
+    f"{_STAR},\n{_ITEMS_WITH_DIMS}\nSELECT product_id, any_value(product_name) AS product_name, "
+    f"any_value(product_category) AS product_category, {_select_aggs(_ITEM_AGGS)} FROM items_geo GROUP BY 1"
+)
+QUERIES["metrics_across_facts"] = f"""{_STAR},
+{_ORDERS_WITH_COUNTRY},
+{_ITEMS_WITH_DIMS},
+o AS (SELECT country_name, count(*) AS order_count, sum(order_amount) AS gross_order_value FROM orders_geo GROUP BY 1),
+i AS (SELECT country_name, count(*) AS line_item_count,
+        sum(line_amount) FILTER (WHERE order_status <> 'CANCELLED') AS product_order_value FROM items_geo GROUP BY 1)
+SELECT coalesce(o.country_name, i.country_name) AS country_name,
+  coalesce(o.order_count, 0) AS order_count, coalesce(o.gross_order_value, 0) AS gross_order_value,
+  coalesce(i.line_item_count, 0) AS line_item_count, coalesce(i.product_order_value, 0) AS product_order_value
+FROM o FULL OUTER JOIN i ON o.country_name IS NOT DISTINCT FROM i.country_name
+"""
+QUERIES["metrics_on_time_spine"] = f"""{_STAR},
+spine AS (
+  SELECT CAST(d AS DATE) AS metric_time__day
+  FROM range(DATE '2026-12-01' - INTERVAL 4 YEAR, DATE '2026-12-01' + INTERVAL 31 DAY, INTERVAL 1 DAY) t(d)
+)
+SELECT s.metric_time__day, count(f.order_id) AS order_count, coalesce(sum(f.order_amount), 0) AS gross_order_value
+FROM spine s LEFT JOIN fct_orders f ON f.order_date = s.metric_time__day
+GROUP BY 1
+"""
+QUERIES["transition_dwell_summary"] = f"""WITH {_HISTORY},
+{_TRANSITIONS}
+SELECT previous_order_status, new_order_status, count(*) AS transition_count,
+  avg(seconds_in_previous_status) AS avg_seconds, max(seconds_in_previous_status) AS max_seconds,
+  count(DISTINCT order_id) AS orders
+FROM fct_order_status_transitions WHERE transition_type <> 'initial_state'
+GROUP BY 1, 2
+"""
+QUERIES["unknown_order_statuses"] = f"""WITH {_current('orders')}
+SELECT status, count(*) AS order_count FROM orders_current
+WHERE status IS NOT NULL AND status NOT IN ('PLACED', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED')
+GROUP BY 1
+"""
+QUERIES["orphan_current_lines"] = f"""WITH {_current('orders')},
+{_current('order_items')}
+SELECT l.order_item_id, l.order_id, l.product_id, l.last_changed_at FROM order_items_current l
+WHERE l.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM orders_current o WHERE o.order_id = l.order_id)
+"""
+QUERIES["unmapped_customer_countries"] = f"""WITH {_current('customers')}
+SELECT c.customer_id, b.country AS raw_country
+FROM customers_current c JOIN customers_log b ON b.cdc_event_id = c.latest_cdc_event_id
+WHERE c.country_name IS NULL
+"""
+
+QUERIES["snapshot_row_counts"] = """
+SELECT 'shop_customers' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'shop_products', count(*) FROM shop_products
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'shop_order_items', count(*) FROM shop_order_items
+"""
+_ORPHANS = """
+SELECT 'orders.customer_id' AS relationship, o.order_id AS child_id, o.customer_id AS missing_id FROM shop_orders o
+WHERE o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.order_id', i.order_item_id, i.order_id FROM shop_order_items i
+WHERE i.order_id IS NULL OR i.order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.product_id', i.order_item_id, i.product_id FROM shop_order_items i
+WHERE i.product_id IS NULL OR i.product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)
+"""
+QUERIES["orphan_rows"] = _ORPHANS
+QUERIES["check_referential_integrity"] = f"""
+SELECT r.relationship, count(o.relationship) AS orphan_count
+FROM (VALUES ('orders.customer_id'), ('order_items.order_id'), ('order_items.product_id')) r(relationship)
+LEFT JOIN ({_ORPHANS}) o ON o.relationship = r.relationship
+GROUP BY 1
+"""
+QUERIES["check_order_totals"] = """
+WITH lines AS (SELECT DISTINCT * FROM shop_order_items),
+per_order AS (
+  SELECT order_id, count(*) AS line_count,
+    CASE WHEN count(*) FILTER (WHERE quantity IS NULL OR unit_price IS NULL) > 0 THEN NULL
+         ELSE sum(quantity * unit_price) END AS line_total,
+    count(DISTINCT product_id) < count(product_id) AS repeated_product
+  FROM lines GROUP BY 1
+),
+r AS (
+  SELECT o.order_id, o.total_amount,
+    CASE WHEN p.order_id IS NULL THEN 0 ELSE p.line_total END AS line_total,
+    coalesce(p.line_count, 0) AS line_count, coalesce(p.repeated_product, false) AS repeated_product
+  FROM shop_orders o LEFT JOIN per_order p ON o.order_id = p.order_id
+)
+SELECT * FROM r
+WHERE line_total IS NULL OR total_amount IS NULL OR total_amount <> line_total
+   OR line_count < 1 OR line_count > 6 OR repeated_product
+"""
+QUERIES["snapshot_profile"] = """
+SELECT 'status' AS measure, status AS value, count(*) AS count FROM shop_orders GROUP BY 2
+UNION ALL
+SELECT 'lines_per_order', CAST(n AS VARCHAR), count(*) FROM (
+  SELECT o.order_id, count(i.order_id) AS n FROM shop_orders o LEFT JOIN shop_order_items i ON i.order_id = o.order_id
+  GROUP BY o.order_id) GROUP BY 2
+UNION ALL
+SELECT 'quantity', CAST(quantity AS VARCHAR), count(*) FROM shop_order_items GROUP BY 2
+"""
+
+_HEARTBEATS = """heartbeats AS (
+  SELECT CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS ts_ms,
+    epoch_ms(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)) AS heartbeat_event_at,
+    "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp
+  FROM (SELECT DISTINCT * FROM heartbeat_records) h
+)"""
+QUERIES["heartbeat_decode"] = f"WITH {_HEARTBEATS}\nSELECT * FROM heartbeats"
+
+_EVENTS = f"""{_log('orders')},
+{_HEARTBEATS},
+events AS (
+  SELECT 'order' AS event_kind, operation, customer_id, total_amount, source_event_at FROM orders_log
+  UNION ALL
+  SELECT 'heartbeat', NULL, NULL, NULL, heartbeat_event_at FROM heartbeats
+)"""
+QUERIES["order_metric_events"] = f"WITH {_EVENTS}\nSELECT * FROM events"
+
+_WINDOWS = f"""{_EVENTS},
+windows AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, source_event_at) AS window_start,
+    time_bucket(INTERVAL 5 MINUTE, source_event_at) + INTERVAL 5 MINUTE AS window_end,
+    count(*) FILTER (WHERE event_kind = 'order' AND operation = 'c') AS order_count,
+    CAST(coalesce(sum(total_amount) FILTER (WHERE event_kind = 'order' AND operation = 'c'), 0) AS DECIMAL(31,2))
+      AS gross_revenue,
+    CAST(CAST(CASE WHEN count(total_amount) FILTER (WHERE event_kind = 'order' AND operation = 'c') = 0 THEN NULL ELSE
+      (2 * ((2 * CAST(sum(total_amount) FILTER (WHERE event_kind = 'order' AND operation = 'c') * 100 AS HUGEINT) * 10000
+            + count(total_amount) FILTER (WHERE event_kind = 'order' AND operation = 'c'))
+           // (2 * count(total_amount) FILTER (WHERE event_kind = 'order' AND operation = 'c'))) + 10000) // 20000
+      END AS DECIMAL(38,0)) / 100 AS DECIMAL(31,2)) AS average_order_value,
+    count(DISTINCT customer_id) FILTER (WHERE event_kind = 'order' AND operation = 'c') AS unique_customers,
+    max(source_event_at) FILTER (WHERE event_kind = 'heartbeat') AS watermark_advanced_at
+  FROM events GROUP BY 1, 2
+)"""
+QUERIES["order_metrics_5m_rebuild"] = f"WITH {_WINDOWS}\nSELECT * FROM windows"
+QUERIES["order_metrics_5m"] = (
+    f"WITH {_WINDOWS}\nSELECT * FROM windows "
+    "WHERE window_end <= (SELECT max(source_event_at) FROM events) - INTERVAL 30 SECOND"
+)
+
+QUERIES["capture_latency_by_topic"] = """
+SELECT topic AS kafka_topic,
+  date_trunc('hour', epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT))) AS event_hour,
+  count(*) AS record_count,
+  avg(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT))
+    AS avg_latency_ms,
+  max(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT))
+    AS max_latency_ms,
+  count(*) FILTER (WHERE CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)
+    - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) > 60000) AS over_minute_count
+FROM (SELECT DISTINCT * FROM change_records) r
+WHERE topic LIKE 'shopdb.public.%' AND json_extract_string(value, '$.source.ts_ms') IS NOT NULL
+GROUP BY 1, 2
+"""
