@@ -6,6 +6,8 @@ the four snapshot tables, the landed change records and the landed heartbeats.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changemart.schemas import ENTITIES, RECORD_SCHEMA
@@ -42,10 +44,14 @@ class SourceTables:
         return {name: self.snapshot(name) for name in ENTITIES}
 
     def stream(self, name: str) -> DataFrame:
-        """The named record table as a file stream, read from its first file."""
-        return (
-            self.spark.readStream.schema(RECORD_SCHEMA)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "false")
-            .parquet(self.data_dir)
-        )
+        """The named record table as a file stream.
+
+        A table stored as a folder of files is streamed as that folder, so new
+        files landing in it are picked up; a table stored as one file is
+        streamed from the data folder, filtered to that file's name.
+        """
+        path = self.path(name)
+        reader = self.spark.readStream.schema(RECORD_SCHEMA)
+        if "://" in path or os.path.isdir(path):
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.data_dir)
