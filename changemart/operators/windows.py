@@ -52,7 +52,7 @@ def _is_new_order() -> Column:
     return (F.col("event_kind") == "order") & (F.col("operation") == "c")
 
 
-def window_aggregates() -> list[Column]:
+def window_aggregates(event_at: str = "source_event_at") -> list[Column]:
     """The metrics of one window, as aggregate expressions over its events.
 
     Distinct customers are counted with a set so the same expression works in a
@@ -65,7 +65,7 @@ def window_aggregates() -> list[Column]:
         F.sum(F.when(new, amount).otherwise(F.lit(0).cast(AMOUNT))).cast("decimal(31,2)").alias("gross_revenue"),
         F.avg(F.when(new, amount)).cast("decimal(31,2)").alias("average_order_value"),
         F.size(F.collect_set(F.when(new, F.col("customer_id")))).cast("bigint").alias("unique_customers"),
-        F.max(F.when(F.col("event_kind") == "heartbeat", F.col("source_event_at"))).alias("watermark_advanced_at"),
+        F.max(F.when(F.col("event_kind") == "heartbeat", F.col(event_at))).alias("watermark_advanced_at"),
     ]
 
 

@@ -1,11 +1,10 @@
 """Streaming DataFrames for the real-time job, and helpers to start and finish them.
 
 Record copies (same topic, partition and offset) are removed with bounded
-state: ``dropDuplicatesWithinWatermark`` keeps each record identity only for
-the dedup horizon of the watermark column. Bronze streams key that watermark on
-broker arrival time, which rises within a partition, so a change committed long
-ago but delivered late is never dropped; the window-metric stream keys it on
-commit time, where events for closed windows are meant to be left out.
+state. Bronze streams keep each record identity for a dedup horizon of broker
+arrival time, which rises within a partition, so a change committed long ago
+but delivered late is never dropped. The window-metric stream keeps it per
+five-minute window, and forgets it when the window closes.
 """
 
 from __future__ import annotations
@@ -58,7 +57,10 @@ def order_metrics_stream(
     One watermark, placed after the union of both inputs, drives the windows:
     when orders fall silent, heartbeats alone advance event time and close
     windows. Each window is emitted once, after the watermark passes its end;
-    events for an already closed window are dropped from the metrics.
+    events for an already closed window are dropped from the metrics, while an
+    event behind the watermark whose window is still open still counts.
+    Record copies are removed per window, so that state is dropped together
+    with the window it belongs to.
     """
     spec = ENTITIES["orders"]
     orders = decode_changes(order_records.filter(F.col("topic") == spec.topic(topic_prefix)), spec, topic_prefix)
@@ -80,9 +82,12 @@ def order_metrics_stream(
     events = (
         order_events.unionByName(beats, allowMissingColumns=True)
         .withWatermark("source_event_at", delay)
-        .dropDuplicatesWithinWatermark(["event_kind", "_partition", "_offset"])
+        .withColumn("w", F.window("source_event_at", WINDOW))
+        .withColumn("_event_at", F.timestamp_micros(F.unix_micros("source_event_at")))
+        .drop("source_event_at")
+        .dropDuplicates(["w", "event_kind", "_partition", "_offset"])
     )
-    windows = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(*window_aggregates())
+    windows = events.groupBy("w").agg(*window_aggregates("_event_at"))
     return windows.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
