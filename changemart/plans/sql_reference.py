@@ -548,3 +548,123 @@ FROM (SELECT DISTINCT * FROM change_records) r
 WHERE topic LIKE 'shopdb.public.%' AND json_extract_string(value, '$.source.ts_ms') IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def _bronze_sql(entity: str) -> str:
+    cols = _TYPES[entity]
+    key = cols[0][0]
+    fields = []
+    for name, typ in cols:
+        raw = f"json_extract_string(value, '$.after.{name}')"
+        if name == key:
+            fields.append(
+                f"coalesce(CAST({raw} AS BIGINT), CAST(json_extract_string(key, '$.{key}') AS BIGINT)) AS {name}"
+            )
+        elif typ == "VARCHAR":
+            fields.append(f"{raw} AS {name}")
+        else:
+            fields.append(f"CAST({raw} AS {typ}) AS {name}")
+        if entity == "order_items" and name == "unit_price":
+            fields.append(
+                "CAST(CAST(json_extract_string(value, '$.after.quantity') AS INTEGER) * "
+                "CAST(json_extract_string(value, '$.after.unit_price') AS DECIMAL(12,2)) AS DECIMAL(14,2)) AS line_amount"
+            )
+    src = [
+        ("version", "VARCHAR"), ("connector", "VARCHAR"), ("name", "VARCHAR"), ("ts_ms", "BIGINT"),
+        ("ts_us", "BIGINT"), ("ts_ns", "BIGINT"), ("snapshot", "VARCHAR"), ("db", "VARCHAR"),
+        ("sequence", "VARCHAR"), ("schema", "VARCHAR"), ("table", "VARCHAR"), ("txId", "BIGINT"),
+        ("lsn", "BIGINT"), ("xmin", "BIGINT"), ("origin", "VARCHAR"), ("origin_lsn", "BIGINT"),
+    ]
+    names = {"db": "database", "txId": "transaction_id"}
+    for f, typ in src:
+        raw = f"json_extract_string(value, '$.source.{f}')"
+        expr = raw if typ == "VARCHAR" else f"CAST({raw} AS {typ})"
+        fields.append(f"{expr} AS source_{names.get(f, f)}")
+    fields += [
+        "json_extract_string(value, '$.transaction.id') AS transaction_id",
+        "CAST(json_extract_string(value, '$.transaction.total_order') AS BIGINT) AS transaction_total_order",
+        "CAST(json_extract_string(value, '$.transaction.data_collection_order') AS BIGINT)"
+        " AS transaction_data_collection_order",
+        "CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS debezium_ts_ms",
+        "CAST(json_extract_string(value, '$.ts_us') AS BIGINT) AS debezium_ts_us",
+        "CAST(json_extract_string(value, '$.ts_ns') AS BIGINT) AS debezium_ts_ns",
+        "epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at",
+        "epoch_ms(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)) AS debezium_processed_at",
+        'topic AS kafka_topic', '"partition" AS kafka_partition', '"offset" AS kafka_offset',
+        '"timestamp" AS kafka_timestamp',
+        "CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)"
+        " - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS processing_latency_ms",
+    ]
+    body = ",\n  ".join(fields)
+    return f"""SELECT topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS cdc_event_id,
+  json_extract_string(value, '$.op') AS operation,
+  {body}
+FROM (SELECT DISTINCT * FROM change_records) r
+WHERE topic = '{TOPIC_PREFIX}.{entity}'"""
+
+
+for _e in ("customers", "products", "orders", "order_items"):
+    QUERIES[f"bronze_{_e}"] = _bronze_sql(_e)
+
+QUERIES["stream_fanout"] = f"""
+WITH {_WINDOWS}
+SELECT 'bronze_' || substr(topic, {len(TOPIC_PREFIX) + 2}) AS sink_name, count(*) AS row_count
+FROM (SELECT DISTINCT * FROM change_records) r WHERE topic LIKE '{TOPIC_PREFIX}.%' GROUP BY 1
+UNION ALL
+SELECT 'order_metrics_5m', count(*) FROM windows
+WHERE window_end <= (SELECT max(source_event_at) FROM events) - INTERVAL 30 SECOND
+"""
+
+QUERIES["snapshot_backfill"] = f"""
+WITH logged AS (
+  SELECT coalesce(CAST(json_extract_string(value, '$.after.customer_id') AS BIGINT),
+                  CAST(json_extract_string(key, '$.customer_id') AS BIGINT)) AS customer_id,
+    json_extract_string(value, '$.op') AS operation,
+    epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at,
+    false AS is_backfill
+  FROM (SELECT DISTINCT * FROM change_records) r WHERE topic = '{TOPIC_PREFIX}.customers'
+)
+SELECT * FROM logged
+UNION ALL
+SELECT DISTINCT s.customer_id, 'r', TIMESTAMP '2026-12-01 00:00:00', true
+FROM shop_customers s
+WHERE s.customer_id IS NOT NULL
+  AND s.customer_id NOT IN (SELECT customer_id FROM logged WHERE customer_id IS NOT NULL)
+"""
+
+
+def _constraint_rows() -> str:
+    parts = []
+    for entity, cols in _TYPES.items():
+        table = f"shop_{entity}"
+        for name, _ in cols:
+            parts.append(
+                f"SELECT '{table}', 'not_null', '{name}', count(*) FILTER (WHERE {name} IS NULL) FROM {table}"
+            )
+        lengths = {
+            "customers": {"first_name": 100, "last_name": 100, "email": 255, "country": 100},
+            "products": {"product_name": 255, "category": 100},
+            "orders": {"status": 30},
+        }.get(entity, {})
+        for name, n in lengths.items():
+            parts.append(
+                f"SELECT '{table}', 'max_length', '{name}', count(*) FILTER (WHERE length({name}) > {n}) FROM {table}"
+            )
+        key = cols[0][0]
+        repeated = [("primary_key", key)] + ([("unique", "email")] if entity == "customers" else [])
+        for kind, name in repeated:
+            parts.append(
+                f"SELECT '{table}', '{kind}', '{name}', coalesce(sum(n), 0) FROM "
+                f"(SELECT count(*) AS n FROM {table} WHERE {name} IS NOT NULL GROUP BY {name} HAVING count(*) > 1)"
+            )
+    parts += [
+        "SELECT 'shop_products', 'non_negative', 'unit_price', count(*) FILTER (WHERE unit_price < 0) FROM shop_products",
+        "SELECT 'shop_order_items', 'non_negative', 'unit_price', count(*) FILTER (WHERE unit_price < 0)"
+        " FROM shop_order_items",
+        "SELECT 'shop_orders', 'non_negative', 'total_amount', count(*) FILTER (WHERE total_amount < 0) FROM shop_orders",
+        "SELECT 'shop_order_items', 'positive', 'quantity', count(*) FILTER (WHERE quantity <= 0) FROM shop_order_items",
+    ]
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) t(table_name, constraint_name, column_name, violations)"
+
+
+QUERIES["check_source_constraints"] = _constraint_rows()
