@@ -65,42 +65,63 @@ def _report(model: str, kind: str, column: str, failures: DataFrame) -> DataFram
     )
 
 
+def _where(c: Check) -> Column:
+    return c.where() if c.where else F.lit(True)
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """One report row per check: model, check_name, column_name, failures, passed."""
+    """One report row per check: model, check_name, column_name, failures, passed.
+
+    Not-null and accepted-values checks of one model share a single pass over
+    it; each uniqueness check is one grouped count and each relationship one
+    anti join.
+    """
     parts: list[tuple[int, DataFrame]] = []
-    by_model: dict[str, list[tuple[int, Check]]] = {}
+    single_pass: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
-        if c.kind == NOT_NULL:
-            by_model.setdefault(c.model, []).append((i, c))
-    for model, nn in by_model.items():
-        df = tables[model]
-        counts = df.agg(
-            *[
-                F.count_if(F.col(c.column).isNull() & (c.where() if c.where else F.lit(True)))
-                .alias(f"_n{i}")
-                for i, c in nn
-            ]
-        )
-        for i, c in nn:
-            parts.append((i, _report(model, NOT_NULL, c.column, counts.select(F.col(f"_n{i}").alias("failures")))))
+        if c.kind in (NOT_NULL, ACCEPTED_VALUES):
+            single_pass.setdefault(c.model, []).append((i, c))
+    for model, group in single_pass.items():
+        exprs = []
+        for i, c in group:
+            col = F.col(c.column)
+            if c.kind == NOT_NULL:
+                exprs.append(F.count_if(col.isNull() & _where(c)).alias(f"_n{i}"))
+            else:
+                outside = col.isNotNull() & ~col.isin(*c.values) & _where(c)
+                exprs.append(F.count_distinct(F.when(outside, col)).alias(f"_n{i}"))
+        counts = tables[model].agg(*exprs)
+        stacked = counts.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(i).alias("_order"),
+                            F.lit(c.kind).alias("check_name"),
+                            F.lit(c.column).alias("column_name"),
+                            F.col(f"_n{i}").cast("bigint").alias("failures"),
+                        )
+                        for i, c in group
+                    ]
+                )
+            ).alias("r")
+        ).select(F.lit(model).alias("model"), "r.*")
+        parts.append((group[0][0], stacked))
     for i, c in enumerate(checks):
-        df = tables[c.model]
-        if c.where is not None and c.kind != NOT_NULL:
-            df = df.filter(c.where())
+        if c.kind in (NOT_NULL, ACCEPTED_VALUES):
+            continue
+        df = tables[c.model].filter(_where(c))
         if c.kind == UNIQUE:
             found = repeated_values(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif c.kind == ACCEPTED_VALUES:
-            found = unexpected_values(df, c.column, c.values).agg(F.count(F.lit(1)).alias("failures"))
         elif c.kind == RELATIONSHIPS:
             pm, pc = c.parent
             found = orphans(df.select(c.column), c.column, tables[pm], pc).agg(
                 F.count(F.lit(1)).alias("failures")
             )
         else:
-            continue
-        parts.append((i, _report(c.model, c.kind, c.column, found)))
-    parts.sort(key=lambda p: p[0])
-    out = parts[0][1]
+            raise ValueError(c.kind)
+        parts.append((i, _report(c.model, c.kind, c.column, found).withColumn("_order", F.lit(i))))
+    out = parts[0][1].select("model", "check_name", "column_name", "failures", "_order")
     for _, p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        out = out.unionByName(p.select("model", "check_name", "column_name", "failures", "_order"))
+    return out.orderBy("_order").drop("_order").withColumn("passed", F.col("failures") == 0)

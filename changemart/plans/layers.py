@@ -7,6 +7,7 @@ lineage from the change log, and a lost executor recomputes at most one layer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,4 +124,11 @@ def write_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> Dat
 
 
 def write_layer(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    return {name: write_table(spark, name, df, f"{folder}/{name}") for name, df in tables.items()}
+    """Write a layer's tables, each as its own Spark job, submitted together.
+
+    The tables of one layer do not depend on each other, so their jobs run
+    side by side and share the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_table, spark, name, df, f"{folder}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -20,6 +20,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    JSON decoding is the costly step of every job. An extract stored as a few
+    unsplittable files (one row group each) would decode in a few tasks, so
+    such a scan is redistributed round-robin first. A large extract already
+    scans in many splits and is returned unchanged, without a shuffle.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 class SourceTables:
     """Reads the input tables of a data folder with their declared schemas."""
 
@@ -31,10 +45,10 @@ class SourceTables:
         return table_path(self.data_dir, name)
 
     def change_records(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path(CHANGE_RECORDS))
+        return spread(self.spark.read.schema(RECORD_SCHEMA).parquet(self.path(CHANGE_RECORDS)))
 
     def heartbeat_records(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path(HEARTBEAT_RECORDS))
+        return spread(self.spark.read.schema(RECORD_SCHEMA).parquet(self.path(HEARTBEAT_RECORDS)))
 
     def snapshot(self, entity: str) -> DataFrame:
         spec = ENTITIES[entity]
