@@ -185,9 +185,15 @@ def aggregate_fact(
 
 
 def query_metrics(
-    model: SemanticModel, metrics: list[str], group_by: list[Dimension] | None = None
+    model: SemanticModel,
+    metrics: list[str],
+    group_by: list[Dimension] | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
-    """Requested metrics per group, in request order after the group columns."""
+    """Requested metrics per group, in request order after the group columns.
+
+    ``decimals`` rounds every fractional metric (half up) for display.
+    """
     group_by = group_by or []
     names = [d.name for d in group_by]
     needed = model.simple_inputs(metrics)
@@ -220,4 +226,10 @@ def query_metrics(
             )
         else:
             outputs.append(F.col(n))
-    return combined.select(*names, *outputs)
+    result = combined.select(*names, *outputs)
+    if decimals is None:
+        return result
+    fractional = {f.name for f in result.schema.fields if f.dataType.typeName() in ("decimal", "double")}
+    return result.select(
+        *[F.round(F.col(c), decimals).alias(c) if c in fractional and c not in names else F.col(c) for c in result.columns]
+    )

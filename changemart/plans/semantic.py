@@ -109,6 +109,17 @@ ORDER_STATUS = Dimension("order_status", lambda: F.col("order_status"))
 METRIC_DAY = Dimension("metric_time__day", lambda: F.col("order_date"))
 METRIC_MONTH = Dimension("metric_time__month", lambda: F.trunc(F.col("order_date"), "month"))
 
+TIME_GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def metric_time(grain: str) -> Dimension:
+    """The facts' default time dimension (order date) at a calendar grain."""
+    if grain not in TIME_GRAINS:
+        raise ValueError(f"grain must be one of {TIME_GRAINS}")
+    if grain == "day":
+        return METRIC_DAY
+    return Dimension(f"metric_time__{grain}", lambda: F.date_trunc(grain, F.col("order_date")).cast("date"))
+
 
 def retail_model(
     fct_orders: DataFrame,

@@ -29,23 +29,26 @@ UNIQUE_COLUMNS = (("customers", "email"),)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, spec: EntitySpec, multi_line: bool = False) -> DataFrame:
-    """Read one snapshot table from a CSV file with a header row, by position.
+    """Read one snapshot table from CSV files with a header row, columns by position.
 
-    Malformed rows fail the read. An empty string field reads as an empty
-    string, not as NULL. ``multi_line`` allows quoted line breaks at the cost of
-    reading each file in one task.
+    The header is skipped without checking its names; a malformed row fails
+    the read. An empty text field is an empty string, as the source database
+    loads it (Spark alone would read it as NULL). ``multi_line`` allows quoted
+    line breaks, at the cost of reading each file in one task.
     """
     df = (
         spark.read.schema(spec.snapshot_schema)
         .option("header", True)
+        .option("enforceSchema", True)
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .csv(path)
     )
-    return df
+    text = {c for c, t in spec.columns if isinstance(t, T.StringType)}
+    return df.select(*[(F.coalesce(F.col(c), F.lit("")) if c in text else F.col(c)).alias(c) for c in df.columns])
 
 
 def row_counts(tables: dict[str, DataFrame], names: dict[str, str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changemart.schemas import ENTITIES, RECORD_SCHEMA
 
@@ -69,3 +70,35 @@ class SourceTables:
         if "://" in path or os.path.isdir(path):
             return reader.parquet(path)
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.data_dir)
+
+
+def kafka_records(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: list[str],
+    starting_offsets: str = "earliest",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Change or heartbeat topics as a stream with the landed record columns.
+
+    Key and value are read as UTF-8 text; topic, partition, offset and broker
+    timestamp come from the record. The streaming queries of this package
+    accept the result in place of a file stream. Needs Spark's Kafka source on
+    the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+    )

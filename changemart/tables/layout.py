@@ -76,8 +76,3 @@ def write_range_partitioned(
     with_range = df.withColumn(part, integer_range_start(F.col(range_col), start, end, interval))
     write_clustered(with_range, path, part, cluster_by, unique_key)
     return part
-
-
-def retention_predicate(date_expr: Column, as_of: str, days: int) -> Column:
-    """Predicate keeping rows whose date is later than ``as_of`` minus ``days``."""
-    return date_expr > F.date_sub(F.lit(as_of).cast("date"), days)
