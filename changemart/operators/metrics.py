@@ -115,8 +115,14 @@ def _partial_columns(m: Metric) -> list[Column]:
 
 
 def _average(total: Column, n: Column) -> Column:
-    """Exact mean, rounded half up to 9 places; NULL when nothing was averaged."""
-    return F.try_divide(total.cast("decimal(28,2)"), n.cast("decimal(20,0)")).cast("decimal(38,9)")
+    """Mean of a 2-place decimal, rounded half up to 9 places; NULL when nothing was averaged.
+
+    The sum is narrowed to DECIMAL(18,2) so that Spark divides at scale 22;
+    rounding that quotient to 9 places then equals rounding the exact mean
+    for groups of up to 10^11 rows. A sum beyond 10^16 raises instead of
+    rounding silently.
+    """
+    return F.try_divide(total.cast("decimal(18,2)"), n.cast("decimal(20,0)")).cast("decimal(38,9)")
 
 
 def _final_column(m: Metric, pre_aggregated: bool) -> Column:
