@@ -78,19 +78,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), cols, rows)
 
 
-ODD_CASES = [
-    "stg_orders_cdc",
-    "orders_current",
-    "order_items_current",
-    "customers_current",
-    "order_status_history",
-    "fct_order_items",
-    "order_metrics_by_country",
-    "item_metrics_by_category",
-    "check_order_totals",
-    "snapshot_profile",
-    "orphan_rows",
-]
+ODD_CASES = sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
