@@ -56,6 +56,19 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Number of child rows whose non-NULL value has no match in the parent column.
+
+    Child rows are first counted per value (a map-side partial aggregate), so
+    the anti join sees one row per distinct value and a value held by a large
+    share of the rows does not land on one join task.
+    """
+    per_value = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = parent.select(F.col(parent_column).alias(column))
+    missing = per_value.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
+
+
 def _report(model: str, kind: str, column: str, failures: DataFrame) -> DataFrame:
     return failures.select(
         F.lit(model).alias("model"),
@@ -115,9 +128,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             found = repeated_values(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
         elif c.kind == RELATIONSHIPS:
             pm, pc = c.parent
-            found = orphans(df.select(c.column), c.column, tables[pm], pc).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
+            found = orphan_count(df.select(c.column), c.column, tables[pm], pc)
         else:
             raise ValueError(c.kind)
         parts.append((i, _report(c.model, c.kind, c.column, found).withColumn("_order", F.lit(i))))

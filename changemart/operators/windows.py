@@ -52,26 +52,30 @@ def _is_new_order() -> Column:
     return (F.col("event_kind") == "order") & (F.col("operation") == "c")
 
 
-def window_aggregates(event_at: str = "source_event_at") -> list[Column]:
+def window_aggregates(event_at: str = "source_event_at", streaming: bool = True) -> list[Column]:
     """The metrics of one window, as aggregate expressions over its events.
 
-    Distinct customers are counted with a set so the same expression works in a
-    stream; a window's set holds at most its own five minutes of customers.
+    A stream counts distinct customers with a per-window set (streaming
+    aggregation has no distinct count); the set holds at most one window's
+    new-order customers. Batch uses an exact distinct count, which Spark
+    pre-aggregates per (window, customer) before the shuffle.
     """
     new = _is_new_order()
     amount = F.col("total_amount")
+    customers = F.when(new, F.col("customer_id"))
+    distinct = F.size(F.collect_set(customers)) if streaming else F.count_distinct(customers)
     return [
         F.count(F.when(new, F.lit(1))).alias("order_count"),
         F.sum(F.when(new, amount).otherwise(F.lit(0).cast(AMOUNT))).cast("decimal(31,2)").alias("gross_revenue"),
         F.avg(F.when(new, amount)).cast("decimal(31,2)").alias("average_order_value"),
-        F.size(F.collect_set(F.when(new, F.col("customer_id")))).cast("bigint").alias("unique_customers"),
+        distinct.cast("bigint").alias("unique_customers"),
         F.max(F.when(F.col("event_kind") == "heartbeat", F.col(event_at))).alias("watermark_advanced_at"),
     ]
 
 
 def window_metrics(events: DataFrame) -> DataFrame:
     """One row per five-minute window [start, start + 5 min) holding any event."""
-    grouped = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(*window_aggregates())
+    grouped = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(*window_aggregates(streaming=False))
     return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

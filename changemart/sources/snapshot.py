@@ -94,13 +94,22 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan count per foreign key; a NULL key counts as an orphan. Always three rows."""
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.createDataFrame([(fk[0],) for fk in FOREIGN_KEYS], "relationship string")
-    counts = orphan_rows(tables).groupBy("relationship").agg(F.count(F.lit(1)).alias("orphan_count"))
-    return names.join(counts, "relationship", "left").select(
-        "relationship", F.coalesce(F.col("orphan_count"), F.lit(0)).cast("bigint").alias("orphan_count")
-    )
+    """Orphan count per foreign key; a NULL key counts as an orphan. Always three rows.
+
+    Child rows are counted per key value before the anti join, so a key held
+    by many rows crosses the shuffle once.
+    """
+    parts = []
+    for name, child, col, parent, pcol in FOREIGN_KEYS:
+        per_key = tables[child].groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        keys = tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
+        missing = per_key.join(keys, col, "left_anti")
+        parts.append(
+            missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_count")).select(
+                F.lit(name).alias("relationship"), "orphan_count"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _violation(table: str, constraint: str, column: str, count: Column) -> tuple[str, str, str, Column]:
