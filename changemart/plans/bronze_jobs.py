@@ -79,3 +79,37 @@ def partition_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     kept = retained_history(bronze, "order_id", as_of)
     store = VersionedTables(spark, new_run_folder(spark, "bronze_retained"))
     return compact_bronze(spark, store, kept, "orders")
+
+
+def capture_record_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture health per topic: landed copies and re-sent changes.
+
+    A landed copy repeats a record at the same (topic, partition, offset); a
+    re-sent change repeats a change (same key, operation and log position) at
+    a new offset, as a capture restart does. Copies are dropped by Bronze;
+    re-sent changes are kept as their own rows, so they show up here.
+    """
+    use_utc(spark)
+    records = SourceTables(spark, data_dir).change_records()
+    meta = envelope_metadata(records)
+    per_record = records.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_copies"))
+    landed = per_record.groupBy(F.col("topic").alias("kafka_topic")).agg(
+        F.sum("_copies").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.sum(F.col("_copies") - 1).alias("landed_copies"),
+    )
+    changes = meta.groupBy("kafka_topic", "entity_id", "operation", "source_lsn").agg(
+        F.count(F.lit(1)).alias("_offsets")
+    )
+    resent = changes.groupBy("kafka_topic").agg(
+        F.sum(F.col("_offsets") - 1).alias("resent_changes"),
+        F.count_if(F.col("_offsets") > 1).alias("changes_resent"),
+    )
+    return landed.join(resent, "kafka_topic", "left").select(
+        "kafka_topic",
+        "records",
+        "distinct_records",
+        "landed_copies",
+        F.coalesce(F.col("resent_changes"), F.lit(0)).alias("resent_changes"),
+        F.coalesce(F.col("changes_resent"), F.lit(0)).alias("changes_resent"),
+    )

@@ -208,3 +208,19 @@ def unmapped_customer_countries(spark: SparkSession, data_dir: str) -> DataFrame
     return latest.filter(country_name(F.col("country")).isNull()).select(
         "customer_id", F.col("country").alias("raw_country")
     )
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day and status: how many orders ever reached that status.
+
+    Read from the status-transition fact, so an order counts once per status
+    it passed through, deletions included; orders whose events carry no date
+    (deletes) are counted on the day of their first dated transition.
+    """
+    t = RetailBuild(spark, data_dir).fct_order_status_transitions
+    day = t.groupBy("order_id").agg(F.min("order_date").alias("day"))
+    return (
+        t.join(day, "order_id", "left")
+        .groupBy(F.col("day").alias("order_date"), F.col("new_order_status").alias("order_status"))
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )

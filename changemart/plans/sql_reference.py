@@ -668,3 +668,41 @@ def _constraint_rows() -> str:
 
 
 QUERIES["check_source_constraints"] = _constraint_rows()
+
+QUERIES["capture_record_copies"] = f"""
+WITH per_record AS (
+  SELECT topic, "partition", "offset", count(*) AS copies FROM change_records
+  WHERE topic LIKE '{TOPIC_PREFIX}.%' GROUP BY 1, 2, 3
+),
+landed AS (
+  SELECT topic AS kafka_topic, sum(copies) AS records, count(*) AS distinct_records,
+    sum(copies - 1) AS landed_copies
+  FROM per_record GROUP BY 1
+),
+changes AS (
+  SELECT topic AS kafka_topic,
+    coalesce(
+      CAST(json_extract_string(value, '$.after.' || id_field) AS BIGINT),
+      CAST(json_extract_string(key, '$.' || id_field) AS BIGINT)) AS entity_id,
+    json_extract_string(value, '$.op') AS operation,
+    CAST(json_extract_string(value, '$.source.lsn') AS BIGINT) AS source_lsn,
+    count(*) AS offsets
+  FROM (SELECT DISTINCT * FROM change_records) r
+  JOIN (VALUES ('{TOPIC_PREFIX}.customers', 'customer_id'), ('{TOPIC_PREFIX}.products', 'product_id'),
+               ('{TOPIC_PREFIX}.orders', 'order_id'), ('{TOPIC_PREFIX}.order_items', 'order_item_id')) t(t_topic, id_field)
+    ON r.topic = t.t_topic
+  GROUP BY 1, 2, 3, 4
+)
+SELECT l.kafka_topic, l.records, l.distinct_records, l.landed_copies,
+  coalesce(sum(c.offsets - 1), 0) AS resent_changes, count(*) FILTER (WHERE c.offsets > 1) AS changes_resent
+FROM landed l LEFT JOIN changes c ON c.kafka_topic = l.kafka_topic
+GROUP BY 1, 2, 3, 4
+"""
+
+QUERIES["order_status_funnel"] = f"""WITH {_HISTORY},
+{_TRANSITIONS},
+first_day AS (SELECT order_id, min(order_date) AS day FROM fct_order_status_transitions GROUP BY 1)
+SELECT d.day AS order_date, t.new_order_status AS order_status, count(DISTINCT t.order_id) AS orders
+FROM fct_order_status_transitions t LEFT JOIN first_day d ON d.order_id = t.order_id
+GROUP BY 1, 2
+"""

@@ -65,6 +65,8 @@ JOBS = {
     "stream_fanout": stream_jobs.stream_fanout,
     "snapshot_backfill": snapshot_jobs.snapshot_backfill,
     "check_source_constraints": snapshot_jobs.check_source_constraints,
+    "capture_record_copies": bronze_jobs.capture_record_copies,
+    "order_status_funnel": reports.order_status_funnel,
 }
 
 
