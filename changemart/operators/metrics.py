@@ -208,10 +208,13 @@ def query_metrics(
         by_fact.setdefault(m.fact, []).append(m)
     parts = [aggregate_fact(model, f, ms, group_by) for f, ms in by_fact.items()]
     combined = parts[0]
+    if not names and len(parts) > 1:
+        # Each ungrouped part is one row; stack them and keep each metric's value.
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        combined = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
+        combined = combined.select(*[_fill(m) for m in needed])
+        parts = [combined]
     for other in parts[1:]:
-        if not names:
-            combined = combined.crossJoin(other)
-            continue
         cond = reduce(lambda a, b: a & b, [combined[n].eqNullSafe(other[n]) for n in names])
         joined = combined.join(other, cond, "full")
         combined = joined.select(

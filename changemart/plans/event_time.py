@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from changemart.operators.windows import (
     METRIC_COLUMNS,
-    WATERMARK_DELAY,
     WINDOW,
     order_metric_events as merge_events,
     trigger_watermarks,

@@ -706,3 +706,194 @@ SELECT d.day AS order_date, t.new_order_status AS order_status, count(DISTINCT t
 FROM fct_order_status_transitions t LEFT JOIN first_day d ON d.order_id = t.order_id
 GROUP BY 1, 2
 """
+
+
+def _current_only(entity: str) -> str:
+    """The current-state CTE alone (its staging CTE is defined elsewhere)."""
+    full = _current(entity)
+    return full[full.index(f"{entity}_current AS ("):]
+
+
+def _history_only() -> str:
+    return _HISTORY[_HISTORY.index("marked AS ("):]
+
+
+_ALL_MODELS = (
+    "WITH "
+    + ",\n".join(_stg(e) for e in ("customers", "products", "orders", "order_items"))
+    + ",\n"
+    + ",\n".join(_current_only(e) for e in ("customers", "products", "orders", "order_items"))
+    + f""",
+{_history_only()},
+{_DIM_CUSTOMERS},
+{_DIM_PRODUCTS},
+{_FCT_ORDERS},
+{_FCT_ORDER_ITEMS},
+{_TRANSITIONS},
+time_spine_daily AS (
+  SELECT CAST(d AS DATE) AS date_day
+  FROM range(DATE '2026-12-01' - INTERVAL 4 YEAR, DATE '2026-12-01' + INTERVAL 31 DAY, INTERVAL 1 DAY) t(d)
+)"""
+)
+
+# Model names as published, and the CTE holding each.
+_MODEL_CTE = {
+    "stg_customers_cdc": "stg_customers",
+    "stg_products_cdc": "stg_products",
+    "stg_orders_cdc": "stg_orders",
+    "stg_order_items_cdc": "stg_order_items",
+}
+
+_OPS = "'r', 'c', 'u', 'd'"
+_STATUSES = "'PLACED', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED'"
+_TYPES_LIST = "'initial_state', 'status_change', 'deletion'"
+
+# The declared checks: (layer, model, kind, column, accepted values or parent "model.column").
+DECLARED_CHECKS = [
+    ("staging", "stg_customers_cdc", "unique", "cdc_event_id", None),
+    ("staging", "stg_customers_cdc", "not_null", "cdc_event_id", None),
+    ("staging", "stg_customers_cdc", "not_null", "customer_id", None),
+    ("staging", "stg_customers_cdc", "not_null", "cdc_operation", None),
+    ("staging", "stg_customers_cdc", "accepted_values", "cdc_operation", _OPS),
+    ("staging", "stg_products_cdc", "unique", "cdc_event_id", None),
+    ("staging", "stg_products_cdc", "not_null", "cdc_event_id", None),
+    ("staging", "stg_products_cdc", "not_null", "product_id", None),
+    ("staging", "stg_products_cdc", "not_null", "cdc_operation", None),
+    ("staging", "stg_products_cdc", "accepted_values", "cdc_operation", _OPS),
+    ("staging", "stg_orders_cdc", "unique", "cdc_event_id", None),
+    ("staging", "stg_orders_cdc", "not_null", "cdc_event_id", None),
+    ("staging", "stg_orders_cdc", "not_null", "order_id", None),
+    ("staging", "stg_orders_cdc", "not_null", "customer_id", None),
+    ("staging", "stg_orders_cdc", "not_null", "cdc_operation", None),
+    ("staging", "stg_orders_cdc", "accepted_values", "cdc_operation", _OPS),
+    ("staging", "stg_orders_cdc", "relationships", "customer_id", "stg_customers_cdc.customer_id"),
+    ("staging", "stg_order_items_cdc", "unique", "cdc_event_id", None),
+    ("staging", "stg_order_items_cdc", "not_null", "cdc_event_id", None),
+    ("staging", "stg_order_items_cdc", "not_null", "order_item_id", None),
+    ("staging", "stg_order_items_cdc", "not_null", "order_id", None),
+    ("staging", "stg_order_items_cdc", "not_null", "product_id", None),
+    ("staging", "stg_order_items_cdc", "not_null", "cdc_operation", None),
+    ("staging", "stg_order_items_cdc", "accepted_values", "cdc_operation", _OPS),
+    ("staging", "stg_order_items_cdc", "relationships", "product_id", "stg_products_cdc.product_id"),
+    ("silver", "customers_current", "unique", "customer_id", None),
+    ("silver", "customers_current", "not_null", "customer_id", None),
+    ("silver", "products_current", "unique", "product_id", None),
+    ("silver", "products_current", "not_null", "product_id", None),
+    ("silver", "orders_current", "unique", "order_id", None),
+    ("silver", "orders_current", "not_null", "order_id", None),
+    ("silver", "orders_current", "not_null", "customer_id", None),
+    ("silver", "orders_current", "not_null", "status", None),
+    ("silver", "orders_current", "accepted_values", "status", _STATUSES),
+    ("silver", "orders_current", "relationships", "customer_id", "customers_current.customer_id"),
+    ("silver", "order_items_current", "unique", "order_item_id", None),
+    ("silver", "order_items_current", "not_null", "order_item_id", None),
+    ("silver", "order_items_current", "not_null", "order_id", None),
+    ("silver", "order_items_current", "not_null", "product_id", None),
+    ("silver", "order_items_current", "not_null", "quantity", None),
+    ("silver", "order_items_current", "not_null", "line_amount", None),
+    ("silver", "order_items_current", "relationships", "order_id", "orders_current.order_id"),
+    ("silver", "order_items_current", "relationships", "product_id", "products_current.product_id"),
+    ("silver", "order_status_history", "unique", "cdc_event_id", None),
+    ("silver", "order_status_history", "not_null", "cdc_event_id", None),
+    ("silver", "order_status_history", "not_null", "order_id", None),
+    ("silver", "order_status_history", "not_null", "order_status", None),
+    ("silver", "order_status_history", "not_null", "transition_type", None),
+    ("silver", "order_status_history", "not_null", "transition_sequence", None),
+    ("silver", "order_status_history", "accepted_values", "order_status", _STATUSES + ", 'DELETED'"),
+    ("silver", "order_status_history", "accepted_values", "transition_type", _TYPES_LIST),
+    ("gold", "dim_customers", "unique", "customer_id", None),
+    ("gold", "dim_customers", "not_null", "customer_id", None),
+    ("gold", "dim_customers", "not_null", "full_name", None),
+    ("gold", "dim_customers", "not_null", "country_name", None),
+    ("gold", "dim_products", "unique", "product_id", None),
+    ("gold", "dim_products", "not_null", "product_id", None),
+    ("gold", "dim_products", "not_null", "product_name", None),
+    ("gold", "dim_products", "not_null", "product_category", None),
+    ("gold", "dim_products", "not_null", "current_unit_price", None),
+    ("gold", "fct_orders", "unique", "order_id", None),
+    ("gold", "fct_orders", "not_null", "order_id", None),
+    ("gold", "fct_orders", "not_null", "customer_id", None),
+    ("gold", "fct_orders", "not_null", "order_date", None),
+    ("gold", "fct_orders", "not_null", "order_status", None),
+    ("gold", "fct_orders", "not_null", "order_amount", None),
+    ("gold", "fct_orders", "accepted_values", "order_status", _STATUSES),
+    ("gold", "fct_orders", "relationships", "customer_id", "dim_customers.customer_id"),
+    ("gold", "fct_order_items", "unique", "order_item_id", None),
+    ("gold", "fct_order_items", "not_null", "order_item_id", None),
+    ("gold", "fct_order_items", "not_null", "order_id", None),
+    ("gold", "fct_order_items", "not_null", "customer_id", None),
+    ("gold", "fct_order_items", "not_null", "product_id", None),
+    ("gold", "fct_order_items", "not_null", "order_date", None),
+    ("gold", "fct_order_items", "not_null", "order_status", None),
+    ("gold", "fct_order_items", "not_null", "quantity", None),
+    ("gold", "fct_order_items", "not_null", "unit_price", None),
+    ("gold", "fct_order_items", "not_null", "line_amount", None),
+    ("gold", "fct_order_items", "relationships", "order_id", "fct_orders.order_id"),
+    ("gold", "fct_order_items", "relationships", "customer_id", "dim_customers.customer_id"),
+    ("gold", "fct_order_items", "relationships", "product_id", "dim_products.product_id"),
+    ("gold", "fct_order_status_transitions", "unique", "order_status_transition_id", None),
+    ("gold", "fct_order_status_transitions", "not_null", "order_status_transition_id", None),
+    ("gold", "fct_order_status_transitions", "not_null", "order_id", None),
+    ("gold", "fct_order_status_transitions", "not_null", "customer_id", None),
+    ("gold", "fct_order_status_transitions", "not_null", "new_order_status", None),
+    ("gold", "fct_order_status_transitions", "not_null", "transition_sequence", None),
+    ("gold", "fct_order_status_transitions", "not_null", "transition_type", None),
+    ("gold", "fct_order_status_transitions", "not_null", "status_started_at", None),
+    ("gold", "fct_order_status_transitions", "accepted_values", "new_order_status", _STATUSES + ", 'DELETED'"),
+    ("gold", "fct_order_status_transitions", "accepted_values", "transition_type", _TYPES_LIST),
+    ("gold", "fct_order_status_transitions", "relationships", "customer_id", "dim_customers.customer_id"),
+    ("gold", "time_spine_daily", "unique", "date_day", None),
+    ("gold", "time_spine_daily", "not_null", "date_day", None),
+]
+
+# Not-null checks that skip deletes in the delete-tolerant variant, and the condition that keeps a row.
+_SKIP_DELETES = {
+    ("stg_orders_cdc", "customer_id"): "NOT coalesce(is_deleted, false)",
+    ("stg_order_items_cdc", "order_id"): "NOT coalesce(is_deleted, false)",
+    ("stg_order_items_cdc", "product_id"): "NOT coalesce(is_deleted, false)",
+    ("fct_order_status_transitions", "customer_id"): "coalesce(transition_type <> 'deletion', true)",
+}
+
+
+def _check_sql(model: str, kind: str, column: str, extra: str | None, tolerate_deletes: bool) -> str:
+    table = _MODEL_CTE.get(model, model)
+    head = f"SELECT '{model}' AS model, '{kind}' AS check_name, '{column}' AS column_name"
+    if kind == "not_null":
+        cond = f"{column} IS NULL"
+        if tolerate_deletes and (model, column) in _SKIP_DELETES:
+            cond += f" AND {_SKIP_DELETES[(model, column)]}"
+        return f"{head}, count(*) FILTER (WHERE {cond}) AS failures FROM {table}"
+    if kind == "unique":
+        return (
+            f"{head}, (SELECT count(*) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) > 1)) AS failures"
+        )
+    if kind == "accepted_values":
+        return (
+            f"{head}, count(DISTINCT {column}) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN ({extra})) "
+            f"AS failures FROM {table}"
+        )
+    parent, pcol = extra.split(".")
+    if tolerate_deletes and (model, column) == ("fct_order_status_transitions", "customer_id"):
+        parent, pcol = "stg_customers_cdc", "customer_id"
+    ptable = _MODEL_CTE.get(parent, parent)
+    return (
+        f"{head}, count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN "
+        f"(SELECT {pcol} FROM {ptable} WHERE {pcol} IS NOT NULL)) AS failures FROM {table}"
+    )
+
+
+def _suite_sql(layers: tuple[str, ...], tolerate_deletes: bool) -> str:
+    rows = [
+        _check_sql(model, kind, column, extra, tolerate_deletes)
+        for layer, model, kind, column, extra in DECLARED_CHECKS
+        if layer in layers
+    ]
+    body = "\nUNION ALL\n".join(f"({r})" for r in rows)
+    return f"{_ALL_MODELS}\nSELECT *, failures = 0 AS passed FROM (\n{body}\n) checks"
+
+
+QUERIES["staging_checks"] = _suite_sql(("staging",), False)
+QUERIES["silver_checks"] = _suite_sql(("silver",), False)
+QUERIES["gold_checks"] = _suite_sql(("gold",), False)
+QUERIES["delete_aware_checks"] = _suite_sql(("staging", "silver", "gold"), True)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.operators.quality import orphans
 from changemart.schemas import ENTITIES, EntitySpec
 
 # Foreign keys of the source schema: (name, child table, child column, parent table, parent column).
@@ -112,10 +111,6 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _violation(table: str, constraint: str, column: str, count: Column) -> tuple[str, str, str, Column]:
-    return (table, constraint, column, count)
-
-
 def source_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each declared constraint of the source database.
 
