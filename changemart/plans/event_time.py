@@ -23,6 +23,9 @@ from changemart.session import new_run_folder, use_utc
 from changemart.sources.records import decode_heartbeats, drop_copies
 from changemart.sources.tables import SourceTables
 from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC
+from changemart.tables.publish import VersionedTables
+
+WINDOW_TABLE = "order_metrics_5m"
 
 DEFAULT_TRIGGER_INTERVAL = "15 seconds"
 
@@ -68,24 +71,35 @@ def rebuild_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_metrics(_events(spark, data_dir))
 
 
-def replace_window_days(metrics: DataFrame, table_path: str) -> None:
-    """Overwrite only the days present in ``metrics`` in the window table."""
+def replace_window_days(store: VersionedTables, metrics: DataFrame) -> DataFrame:
+    """Publish a window table in which the days present in ``metrics`` are replaced.
+
+    Rows of other days are carried over from the published version; the
+    result is written as a new version and readers switch to it in one step,
+    so no published file is rewritten or removed. Returns the published rows.
+    """
+    fresh = metrics.withColumn("window_date", F.to_date("window_start"))
+    if store.published_version() is not None:
+        days = fresh.select("window_date").distinct()
+        kept = store.read(WINDOW_TABLE).join(days, "window_date", "left_anti")
+        fresh = kept.unionByName(fresh.select(*kept.columns))
+    version = store.new_version()
     (
-        metrics.withColumn("window_date", F.to_date("window_start"))
-        .repartition("window_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        fresh.repartitionByRange("window_date", "window_start")
+        .sortWithinPartitions("window_start")
+        .write.mode("errorifexists")
         .partitionBy("window_date")
-        .parquet(table_path)
+        .parquet(store.table_path(version, WINDOW_TABLE))
     )
+    store.publish(version)
+    return store.read(WINDOW_TABLE).select(*METRIC_COLUMNS)
 
 
 def order_metrics_5m_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the window table from the stored histories, replacing the rebuilt days."""
     use_utc(spark)
-    path = f"{new_run_folder(spark, 'order_metrics_5m_rebuild')}/table"
-    replace_window_days(rebuild_window_metrics(spark, data_dir), path)
-    return spark.read.parquet(path).select(*METRIC_COLUMNS)
+    store = VersionedTables(spark, new_run_folder(spark, "order_metrics_5m_rebuild"))
+    return replace_window_days(store, rebuild_window_metrics(spark, data_dir))
 
 
 def _batch_of(arrival: str, interval: str):

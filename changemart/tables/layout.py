@@ -20,14 +20,17 @@ def write_clustered(
     partition_col: str,
     cluster_by: list[str] | tuple[str, ...],
     unique_key: str | None = None,
-    mode: str = "overwrite",
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col`` and clustered by ``cluster_by``."""
+    """Write ``df`` as a new table at ``path``, partitioned and clustered.
+
+    The path must not exist yet: published tables are replaced by writing a
+    new version and switching readers, never by overwriting files in place.
+    """
     order = [partition_col, *cluster_by, *([unique_key] if unique_key else [])]
     (
         df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
         .sortWithinPartitions(*order)
-        .write.mode(mode)
+        .write.mode("errorifexists")
         .partitionBy(partition_col)
         .parquet(path)
     )

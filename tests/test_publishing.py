@@ -69,3 +69,20 @@ def test_fanout_restart_neither_loses_nor_repeats(spark, tmp_path, sf0001):
     counts = {k: spark.read.parquet(p).count() for k, p in first.items()}
     again = stream_jobs.run_fanout(spark, sf0001, folder)
     assert {k: spark.read.parquet(p).count() for k, p in again.items()} == counts
+
+
+def test_window_rebuild_replaces_only_rebuilt_days(spark, tmp_path, sf0001):
+    from changemart.plans import event_time
+
+    store = VersionedTables(spark, _root(tmp_path))
+    full = event_time.rebuild_window_metrics(spark, sf0001)
+    first = event_time.replace_window_days(store, full)
+    n = first.count()
+    one_day = full.filter(F.to_date("window_start") == F.lit("2026-11-10").cast("date")).withColumn(
+        "order_count", F.lit(-1).cast("bigint")
+    )
+    second = event_time.replace_window_days(store, one_day)
+    assert second.count() == n
+    changed = second.filter(F.col("order_count") == -1)
+    assert changed.count() == one_day.count() > 0
+    assert changed.filter(F.to_date("window_start") != F.lit("2026-11-10").cast("date")).count() == 0
