@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.schemas import ENTITIES
+from changemart.schemas import ENTITIES, RECORD_SCHEMA
 from changemart.session import new_run_folder, use_utc
 from changemart.sources import snapshot as snap
-from changemart.sources.encode import backfill_log, snapshot_records
+from changemart.sources.encode import backfill_records, snapshot_records
+from changemart.sources.records import decode_changes, drop_copies
 from changemart.sources.tables import SourceTables
 from changemart.tables.publish import VersionedTables
 
@@ -63,11 +64,44 @@ def snapshot_to_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return snapshot_records(t["orders"], ENTITIES["orders"], as_of)
 
 
+def append_backfill(
+    spark: SparkSession, snapshot: DataFrame, log_path: str, entity: str, as_of: str = DEFAULT_BACKFILL_AS_OF
+) -> None:
+    """Append snapshot reads for the keys missing from the change log stored at ``log_path``.
+
+    The new records are added as new files of the log; nothing in it is
+    rewritten, and a stream reading the log picks them up like any record.
+    """
+    log = spark.read.schema(RECORD_SCHEMA).parquet(log_path)
+    backfill_records(snapshot, log, ENTITIES[entity], as_of).write.mode("append").parquet(log_path)
+
+
+def backfilled_keys(log: DataFrame, entity: str) -> DataFrame:
+    """Key, operation, commit time and backfill flag of each record of an entity's log."""
+    spec = ENTITIES[entity]
+    bronze = decode_changes(drop_copies(log), spec)
+    return bronze.select(
+        spec.key,
+        "operation",
+        "source_event_at",
+        F.coalesce(F.col("source_snapshot") == "incremental", F.lit(False)).alias("is_backfill"),
+    )
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BACKFILL_AS_OF) -> DataFrame:
-    """The customers change log after backfilling snapshot reads for missing keys."""
+    """Backfill the customers change log with snapshot reads for customers it never names.
+
+    The customers topic's records are first written as a log of their own
+    under the shared root (the input extract is never modified); the backfill
+    is appended to that log, and the log is returned key by key.
+    """
     use_utc(spark)
     src = SourceTables(spark, data_dir)
-    return backfill_log(src.snapshot("customers"), src.change_records(), ENTITIES["customers"], as_of)
+    spec = ENTITIES["customers"]
+    log_path = f"{new_run_folder(spark, 'backfill')}/change_records"
+    src.change_records().filter(F.col("topic") == spec.topic()).write.mode("errorifexists").parquet(log_path)
+    append_backfill(spark, src.snapshot("customers"), log_path, "customers", as_of)
+    return backfilled_keys(spark.read.schema(RECORD_SCHEMA).parquet(log_path), "customers")
 
 
 REPLACE_SCHEMA = T.StructType(

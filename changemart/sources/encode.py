@@ -41,6 +41,7 @@ def snapshot_records(
     topic_prefix: str = DEFAULT_TOPIC_PREFIX,
     server: str = "shopdb",
     database: str = "shop",
+    snapshot_flag: str = "true",
 ) -> DataFrame:
     """Each snapshot row as a snapshot-read change record (``op = 'r'``).
 
@@ -54,7 +55,7 @@ def snapshot_records(
         F.lit("postgresql").alias("connector"),
         F.lit(server).alias("name"),
         F.lit(ms).cast("long").alias("ts_ms"),
-        F.lit("true").alias("snapshot"),
+        F.lit(snapshot_flag).alias("snapshot"),
         F.lit(database).alias("db"),
         F.lit("public").alias("schema"),
         F.lit(spec.name).alias("table"),
@@ -75,44 +76,38 @@ def snapshot_records(
     )
 
 
-def backfill_log(
+def backfill_records(
     snapshot: DataFrame,
-    records: DataFrame,
+    log: DataFrame,
     spec: EntitySpec,
     as_of: str | dt.datetime,
     topic_prefix: str = DEFAULT_TOPIC_PREFIX,
 ) -> DataFrame:
-    """An entity's change log after backfilling snapshot reads for keys it lacks.
+    """Snapshot reads, in the topic's record format, for snapshot keys the log never names.
 
-    Keys already named by a logged record keep only their logged changes (even
-    when their last change is a delete); every other snapshot key gets one
-    snapshot read at ``as_of``. Other topics are not touched.
+    Each record goes to the partition its key hashes to, at an offset above
+    the highest one already logged there (offsets may have gaps, never
+    repeats), and is marked ``source.snapshot = 'incremental'`` as a backfill.
+    Keys the log already names, deletes included, get no record.
     """
     topic = spec.topic(topic_prefix)
-    logged = records.filter(F.col("topic") == topic).dropDuplicates(list(RECORD_IDENTITY))
-    env = parse_json("value", T.StructType([
-        T.StructField("after", key_schema(spec.key)),
-        T.StructField("source", T.StructType([T.StructField("ts_ms", T.LongType())])),
-        T.StructField("op", T.StringType()),
-    ]))
-    keyed = logged.select(env.alias("e"), parse_json("key", key_schema(spec.key)).alias("k")).select(
-        F.coalesce(F.col(f"e.after.{spec.key}"), F.col(f"k.{spec.key}")).alias(spec.key),
-        F.col("e.op").alias("operation"),
-        epoch_ms_to_timestamp(F.col("e.source.ts_ms")).alias("source_event_at"),
-        F.lit(False).alias("is_backfill"),
+    logged = log.filter(F.col("topic") == topic)
+    image = T.StructType([T.StructField("after", key_schema(spec.key))])
+    named = logged.select(
+        F.coalesce(
+            parse_json("value", image).getField("after")[spec.key], parse_json("key", key_schema(spec.key))[spec.key]
+        ).alias(spec.key)
+    ).filter(F.col(spec.key).isNotNull())
+    missing = snapshot.filter(F.col(spec.key).isNotNull()).dropDuplicates([spec.key]).join(named, spec.key, "left_anti")
+    last = logged.groupBy("partition").agg(F.max("offset").alias("_last"))
+    partitions = max(1, last.count())
+    encoded = snapshot_records(missing, spec, as_of, topic_prefix, snapshot_flag="incremental")
+    placed = encoded.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    return placed.join(last, "partition", "left").select(
+        "key",
+        "value",
+        "topic",
+        "partition",
+        (F.coalesce(F.col("_last"), F.lit(-1)) + 1 + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
     )
-    moment = F.lit(epoch_ms(as_of)).cast("long")
-    missing = (
-        snapshot.select(spec.key)
-        .filter(F.col(spec.key).isNotNull())
-        .distinct()
-        .join(keyed.select(spec.key).filter(F.col(spec.key).isNotNull()), spec.key, "left_anti")
-        .select(
-            spec.key,
-            F.lit("r").alias("operation"),
-            epoch_ms_to_timestamp(moment).alias("source_event_at"),
-            F.lit(True).alias("is_backfill"),
-        )
-    )
-    return keyed.unionByName(missing)
-

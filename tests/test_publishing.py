@@ -86,3 +86,24 @@ def test_window_rebuild_replaces_only_rebuilt_days(spark, tmp_path, sf0001):
     changed = second.filter(F.col("order_count") == -1)
     assert changed.count() == one_day.count() > 0
     assert changed.filter(F.to_date("window_start") != F.lit("2026-11-10").cast("date")).count() == 0
+
+
+def test_backfill_appends_unique_snapshot_reads(spark, tmp_path, sf001):
+    from changemart.schemas import RECORD_SCHEMA
+    from changemart.sources.tables import SourceTables
+
+    src = SourceTables(spark, sf001)
+    log_path = os.path.join(_root(tmp_path), "change_records")
+    src.change_records().filter(F.col("topic") == "shopdb.public.customers").write.parquet(log_path)
+    before = spark.read.parquet(log_path).count()
+    snapshot_jobs.append_backfill(spark, src.snapshot("customers"), log_path, "customers")
+    log = spark.read.schema(RECORD_SCHEMA).parquet(log_path)
+    assert log.count() > before
+    distinct_rows = log.distinct().count()
+    assert log.select("topic", "partition", "offset").distinct().count() == distinct_rows
+    keys = snapshot_jobs.backfilled_keys(log, "customers")
+    assert {r.operation for r in keys.filter("is_backfill").collect()} == {"r"}
+    named = keys.select("customer_id").distinct().count()
+    assert named == keys.filter(~F.col("is_backfill")).select("customer_id").distinct().count() + keys.filter(
+        "is_backfill"
+    ).count()
