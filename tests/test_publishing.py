@@ -94,7 +94,8 @@ def test_backfill_appends_unique_snapshot_reads(spark, tmp_path, sf001):
 
     src = SourceTables(spark, sf001)
     log_path = os.path.join(_root(tmp_path), "change_records")
-    src.change_records().filter(F.col("topic") == "shopdb.public.customers").write.parquet(log_path)
+    live_only = F.get_json_object("value", "$.source.snapshot") == "false"
+    src.change_records().filter((F.col("topic") == "shopdb.public.customers") & live_only).write.parquet(log_path)
     before = spark.read.parquet(log_path).count()
     snapshot_jobs.append_backfill(spark, src.snapshot("customers"), log_path, "customers")
     log = spark.read.schema(RECORD_SCHEMA).parquet(log_path)
