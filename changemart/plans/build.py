@@ -96,7 +96,7 @@ class RetailBuild:
     @cached_property
     def wide_order_items_analytics(self) -> DataFrame:
         return gold.wide_order_items_analytics(
-            self.fct_order_items, self.fct_orders, self.dim_customers, self.dim_products
+            self.order_items_current, self.fct_orders, self.dim_customers, self.dim_products
         )
 
     @cached_property

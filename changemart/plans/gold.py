@@ -112,27 +112,32 @@ def fct_order_status_transitions(order_status_history: DataFrame) -> DataFrame:
 
 
 def wide_order_items_analytics(
-    fct_order_items: DataFrame,
+    order_items_current: DataFrame,
     fct_orders: DataFrame,
     dim_customers: DataFrame,
     dim_products: DataFrame,
 ) -> DataFrame:
     """Line-grain table joining line, order, customer and product (inner joins).
 
+    Its rows are the order-line fact's rows whose order, customer and product
+    are published. The line fact is current lines joined to current orders,
+    so the lines are joined to the order fact directly: current orders are
+    resolved once for both the line's order attributes and the order columns.
+
     All joins are many-to-one onto tables unique in their key. No side is
     forced to broadcast, since every side grows with the shop; adaptive
     execution switches a side to broadcast when its measured size allows and
     splits skewed keys (a marketplace customer) otherwise.
     """
-    li = fct_order_items.select(
+    li = order_items_current.select(
         "order_item_id",
         "order_id",
         "product_id",
         "quantity",
         F.col("unit_price").alias("product_unit_price"),
         "line_amount",
-        F.col("order_item_created_at").alias("line_item_created_at"),
-        F.col("order_item_updated_at").alias("line_item_updated_at"),
+        F.col("created_at").alias("line_item_created_at"),
+        F.col("updated_at").alias("line_item_updated_at"),
         F.col("ingested_at").alias("line_item_ingested_at"),
     )
     o = fct_orders.select(

@@ -101,7 +101,9 @@ def build_layer(
             "fct_orders": fo,
             "fct_order_items": foi,
             "fct_order_status_transitions": gold.fct_order_status_transitions(upstream["order_status_history"]),
-            "wide_order_items_analytics": gold.wide_order_items_analytics(foi, fo, dc, dp),
+            "wide_order_items_analytics": gold.wide_order_items_analytics(
+                upstream["order_items_current"], fo, dc, dp
+            ),
             "time_spine_daily": time_spine_daily(spark, spine_as_of),
         }
     raise ValueError(layer)
