@@ -27,18 +27,22 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_customers_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customers history: business columns, country name and change-data columns."""
     return RetailBuild(spark, data_dir).staged("customers")
 
 
 def stg_products_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged products history: business columns (raw category) and change-data columns."""
     return RetailBuild(spark, data_dir).staged("products")
 
 
 def stg_orders_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders history: business columns (raw status) and change-data columns."""
     return RetailBuild(spark, data_dir).staged("orders")
 
 
 def stg_order_items_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order-line history: business columns, line amount and change-data columns."""
     return RetailBuild(spark, data_dir).staged("order_items")
 
 
@@ -46,22 +50,27 @@ def stg_order_items_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers: the newest event per customer unless it is a delete."""
     return RetailBuild(spark, data_dir).customers_current
 
 
 def products_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products: the newest event per product unless it is a delete."""
     return RetailBuild(spark, data_dir).products_current
 
 
 def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders: the newest event per order unless it is a delete, status normalized."""
     return RetailBuild(spark, data_dir).orders_current
 
 
 def order_items_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines: the newest event per line unless it is a delete."""
     return RetailBuild(spark, data_dir).order_items_current
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's status timeline: one row per status change, with dwell seconds."""
     return RetailBuild(spark, data_dir).order_status_history
 
 
@@ -76,14 +85,17 @@ def current_state_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: one row per live customer with full name and country name."""
     return RetailBuild(spark, data_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: one row per live product with a cleaned category."""
     return RetailBuild(spark, data_dir).dim_products
 
 
 def order_value_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and value from the wide line-grain table, each order counted once."""
     return gold.order_value_from_wide(RetailBuild(spark, data_dir).wide_order_items_analytics)
 
 

@@ -25,6 +25,7 @@ def item_fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen order-grain metrics per customer country."""
     return query_metrics(_model(spark, data_dir), sm.ORDER_FACT_METRICS, [sm.COUNTRY])
 
 
@@ -36,14 +37,17 @@ def country_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six line-grain metrics per product category."""
     return query_metrics(_model(spark, data_dir), sm.ITEM_FACT_METRICS, [sm.CATEGORY])
 
 
 def item_metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six line-grain metrics per customer country."""
     return query_metrics(_model(spark, data_dir), sm.ITEM_FACT_METRICS, [sm.COUNTRY])
 
 
 def item_metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six line-grain metrics per order day."""
     return query_metrics(_model(spark, data_dir), sm.ITEM_FACT_METRICS, [sm.METRIC_DAY])
 
 
@@ -58,6 +62,7 @@ def item_metrics_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order metrics per order day."""
     return query_metrics(
         _model(spark, data_dir),
         [
@@ -76,6 +81,7 @@ def metrics_by_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order metrics per calendar month of the order date."""
     return query_metrics(
         _model(spark, data_dir),
         [
@@ -91,6 +97,7 @@ def metrics_by_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, distinct customers and gross value per current order status."""
     return query_metrics(
         _model(spark, data_dir),
         ["order_count", "distinct_customer_count", "gross_order_value"],
@@ -113,6 +120,7 @@ def filtered_metric_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_metrics_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order metrics per customer country and order day."""
     return query_metrics(
         _model(spark, data_dir),
         [
@@ -127,6 +135,7 @@ def order_metrics_by_country_day(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_metrics_by_customer_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order metrics per month in which the ordering customer signed up."""
     return query_metrics(
         _model(spark, data_dir),
         [

@@ -24,6 +24,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each snapshot table."""
     return snap.row_counts(_snapshots(spark, data_dir))
 
 
@@ -37,23 +38,28 @@ def check_row_counts(spark: SparkSession, data_dir: str, expected: dict[str, int
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan count of each of the three snapshot foreign keys (a NULL key is an orphan)."""
     return snap.referential_integrity(_snapshots(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows whose foreign key matches no parent, one row per offending child row."""
     return snap.orphan_rows(_snapshots(spark, data_dir))
 
 
 def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the snapshot breaking each declared constraint of the source database."""
     return snap.source_constraints(_snapshots(spark, data_dir))
 
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot orders whose total differs from their lines, with 0 or more than 6 lines, or a product twice."""
     t = _snapshots(spark, data_dir)
     return snap.order_totals(t["orders"], t["order_items"])
 
 
 def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by stored status, orders by number of lines, and lines by quantity."""
     t = _snapshots(spark, data_dir)
     return snap.profile(t["orders"], t["order_items"])
 

@@ -48,14 +48,17 @@ def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the customers topic into its append-only typed change history."""
     return _bronze(spark, data_dir, "customers")
 
 
 def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the products topic into its append-only typed change history."""
     return _bronze(spark, data_dir, "products")
 
 
 def bronze_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order items topic into its append-only typed change history, with line amounts."""
     return _bronze(spark, data_dir, "order_items")
 
 
