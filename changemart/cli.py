@@ -1,6 +1,6 @@
 """Run one named job from the command line.
 
-    spark-submit -m changemart.cli JOB DATA_DIR [--out PATH] [--show N]
+    spark-submit --py-files changemart.zip changemart/cli.py JOB DATA_DIR [--out PATH] [--show N]
     python -m changemart.cli --list
 
 A job is any public function of the job modules taking (spark, data_dir).

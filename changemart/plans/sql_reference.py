@@ -69,6 +69,8 @@ def _log(entity: str) -> str:
             )
         elif typ == "VARCHAR":
             fields.append(f"{raw} AS {name}")
+        elif typ == "TIMESTAMPTZ":
+            fields.append(f"timezone('UTC', CAST({raw} AS TIMESTAMPTZ)) AS {name}")
         else:
             fields.append(f"CAST({raw} AS {typ}) AS {name}")
     if entity == "order_items":
@@ -85,7 +87,8 @@ def _log(entity: str) -> str:
     json_extract_string(value, '$.source.snapshot') AS source_snapshot,
     CAST(json_extract_string(value, '$.source.lsn') AS BIGINT) AS source_lsn,
     epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at,
-    topic AS kafka_topic, "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp,
+    topic AS kafka_topic, "partition" AS kafka_partition, "offset" AS kafka_offset,
+    timezone('UTC', "timestamp") AS kafka_timestamp,
     CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)
       - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS processing_latency_ms
   FROM (SELECT DISTINCT * FROM change_records) r
@@ -175,20 +178,20 @@ order_status_history AS (
 
 _DIM_CUSTOMERS = """dim_customers AS (
   SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name, email, country_name,
-    CAST(timezone('UTC', created_at) AS DATE) AS customer_since_date, created_at AS customer_created_at,
+    CAST(created_at AS DATE) AS customer_since_date, created_at AS customer_created_at,
     updated_at AS customer_updated_at, last_changed_at AS source_last_changed_at
   FROM customers_current
 )"""
 
 _DIM_PRODUCTS = f"""dim_products AS (
   SELECT product_id, product_name, {_clean('category')} AS product_category, unit_price AS current_unit_price,
-    CAST(timezone('UTC', created_at) AS DATE) AS product_created_date, created_at AS product_created_at,
+    CAST(created_at AS DATE) AS product_created_date, created_at AS product_created_at,
     updated_at AS product_updated_at, last_changed_at AS source_last_changed_at
   FROM products_current
 )"""
 
 _FCT_ORDERS = """fct_orders AS (
-  SELECT order_id, customer_id, CAST(timezone('UTC', order_date) AS DATE) AS order_date, order_date AS order_placed_at,
+  SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, order_date AS order_placed_at,
     status AS order_status, total_amount AS order_amount, status = 'CANCELLED' AS is_cancelled,
     status = 'DELIVERED' AS is_delivered, created_at AS order_created_at, updated_at AS order_updated_at,
     last_changed_at AS source_last_changed_at
@@ -197,7 +200,7 @@ _FCT_ORDERS = """fct_orders AS (
 
 _FCT_ORDER_ITEMS = """fct_order_items AS (
   SELECT l.order_item_id, l.order_id, o.customer_id, l.product_id,
-    CAST(timezone('UTC', o.order_date) AS DATE) AS order_date, o.order_date AS order_placed_at,
+    CAST(o.order_date AS DATE) AS order_date, o.order_date AS order_placed_at,
     o.status AS order_status, l.quantity, l.unit_price, l.line_amount,
     l.created_at AS order_item_created_at, l.updated_at AS order_item_updated_at,
     l.last_changed_at AS source_last_changed_at
@@ -206,7 +209,7 @@ _FCT_ORDER_ITEMS = """fct_order_items AS (
 
 _TRANSITIONS = """fct_order_status_transitions AS (
   SELECT cdc_event_id AS order_status_transition_id, order_id, customer_id,
-    CAST(timezone('UTC', order_date) AS DATE) AS order_date, order_date AS order_placed_at,
+    CAST(order_date AS DATE) AS order_date, order_date AS order_placed_at,
     previous_status AS previous_order_status, order_status AS new_order_status, transition_sequence,
     transition_type, previous_status_started_at, status_started_at, seconds_in_previous_status,
     total_amount AS order_amount, created_at AS order_created_at, updated_at AS order_updated_at,
@@ -217,7 +220,7 @@ _TRANSITIONS = """fct_order_status_transitions AS (
 _WIDE = """wide AS (
   SELECT o.order_id, o.customer_id, c.full_name AS customer_full_name, c.email, c.country_name,
     c.customer_created_at, c.customer_updated_at, o.order_date,
-    strftime(timezone('UTC', o.order_placed_at), '%H:%M:%S.%f') AS order_time, o.order_placed_at,
+    strftime(o.order_placed_at, '%H:%M:%S.%f') AS order_time, o.order_placed_at,
     o.order_status, o.order_amount AS total_amount, o.is_cancelled, o.is_delivered, o.order_created_at,
     o.order_updated_at, i.order_item_id, i.quantity, i.unit_price AS product_unit_price, i.line_amount,
     i.order_item_created_at AS line_item_created_at, i.order_item_updated_at AS line_item_updated_at,
@@ -498,7 +501,7 @@ SELECT 'quantity', CAST(quantity AS VARCHAR), count(*) FROM shop_order_items GRO
 _HEARTBEATS = """heartbeats AS (
   SELECT CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS ts_ms,
     epoch_ms(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)) AS heartbeat_event_at,
-    "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp
+    "partition" AS kafka_partition, "offset" AS kafka_offset, timezone('UTC', "timestamp") AS kafka_timestamp
   FROM (SELECT DISTINCT * FROM heartbeat_records) h
 )"""
 QUERIES["heartbeat_decode"] = f"WITH {_HEARTBEATS}\nSELECT * FROM heartbeats"
@@ -562,6 +565,8 @@ def _bronze_sql(entity: str) -> str:
             )
         elif typ == "VARCHAR":
             fields.append(f"{raw} AS {name}")
+        elif typ == "TIMESTAMPTZ":
+            fields.append(f"timezone('UTC', CAST({raw} AS TIMESTAMPTZ)) AS {name}")
         else:
             fields.append(f"CAST({raw} AS {typ}) AS {name}")
         if entity == "order_items" and name == "unit_price":
@@ -591,7 +596,7 @@ def _bronze_sql(entity: str) -> str:
         "epoch_ms(CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) AS source_event_at",
         "epoch_ms(CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)) AS debezium_processed_at",
         'topic AS kafka_topic', '"partition" AS kafka_partition', '"offset" AS kafka_offset',
-        '"timestamp" AS kafka_timestamp',
+        "timezone('UTC', \"timestamp\") AS kafka_timestamp",
         "CAST(json_extract_string(value, '$.ts_ms') AS BIGINT)"
         " - CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS processing_latency_ms",
     ]
