@@ -63,6 +63,17 @@ def delete_aware_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checks_report(spark, data_dir, LAYERS, True)
 
 
+def _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes):
+    version = store.new_version()
+    built = build_layer(layer, spark, data_dir, upstream)
+    written = write_layer(spark, built, f"{store.root}/versions/{version}")
+    checks = LAYER_CHECKS[layer]()
+    if tolerate_deletes:
+        checks = delete_aware(checks)
+    rows = run_checks({**upstream, **written}, checks).collect()
+    return version, written, rows
+
+
 def gated_refresh_into(
     spark: SparkSession,
     data_dir: str,
@@ -74,31 +85,26 @@ def gated_refresh_into(
 
     Each layer is written in full as a new version beside the published one and
     checked there; only when all its checks pass is it published (readers switch
-    in one step). The first failing layer stops the build: later layers are
-    neither built nor checked, and every published layer stays as it was. A
-    layer whose build raises is retried once after ``retry_delay_s``; a layer
-    whose checks fail is not rebuilt, because the same pinned inputs give the
-    same rows. Returns one report row per check run.
+    in one step). A layer that raises or fails a check is built and checked once
+    more after ``retry_delay_s``: the change history keeps growing while the
+    streams run, and its sinks commit independently, so a child seen before its
+    parent can pass a minute later. If it fails again, later layers are neither
+    built nor checked, and every published layer stays as it was. Returns one
+    report row per check run (the last attempt's, for a retried layer).
     """
     use_utc(spark)
     reports: list[tuple] = []
     upstream: dict[str, DataFrame] = {}
     for layer in LAYERS:
         store = VersionedTables(spark, f"{output_root}/{layer}")
-        for attempt in (1, 2):
-            try:
-                version = store.new_version()
-                built = build_layer(layer, spark, data_dir, upstream)
-                written = write_layer(spark, built, f"{store.root}/versions/{version}")
-                checks = LAYER_CHECKS[layer]()
-                if tolerate_deletes:
-                    checks = delete_aware(checks)
-                rows = run_checks({**upstream, **written}, checks).collect()
-                break
-            except Exception:
-                if attempt == 2:
-                    raise
-                time.sleep(retry_delay_s)
+        try:
+            version, written, rows = _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes)
+            failed = not all(r.passed for r in rows)
+        except Exception:
+            failed, rows = True, None
+        if failed:
+            time.sleep(retry_delay_s)
+            version, written, rows = _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes)
         reports += [(layer, r.model, r.check_name, r.column_name, r.failures, r.passed) for r in rows]
         if not all(r.passed for r in rows):
             break
