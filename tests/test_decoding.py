@@ -49,6 +49,7 @@ def test_insert_and_delete(spark, tmp_path):
 
 
 def test_malformed_value_fails_the_job(spark, tmp_path):
+    # A deliberately broken envelope, made up for the test.
     folder = _folder(spark, tmp_path, [INSERT, "{oops"])
     with pytest.raises(Exception, match="(?i)malformed|json"):
         jobs.stg_orders_cdc(spark, folder).collect()

@@ -1,4 +1,7 @@
-"""Star schema joins and the named metrics on a small hand-built shop."""
+"""Star schema joins and the named metrics on a small hand-built shop.
+
+Customers, products, orders and amounts are all made up for the tests.
+"""
 
 from __future__ import annotations
 
