@@ -233,3 +233,57 @@ def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("day").alias("order_date"), F.col("new_order_status").alias("order_status"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price timeline: one row per price change, with the previous price and its duration.
+
+    Uses the same per-key operators as the order status timeline: live events
+    with a price are ordered by commit time, a price equal to the one before
+    is collapsed, and the kept rows are numbered with their predecessor's
+    price and start time.
+    """
+    from changemart.functions.dates import seconds_between
+    from changemart.operators.state import drop_landed_copies, keep_changes, timeline
+
+    staged = RetailBuild(spark, data_dir).staged("products", drop_copies=False)
+    events = drop_landed_copies(staged, "product_id").filter(
+        ~F.coalesce(F.col("is_deleted"), F.lit(False)) & F.col("unit_price").isNotNull()
+    )
+    kept = keep_changes(events, "product_id", F.col("unit_price"), "price")
+    rows = timeline(kept, "product_id", "price", "source_event_at")
+    return rows.select(
+        "product_id",
+        "product_name",
+        F.col("previous_price").alias("previous_unit_price"),
+        F.col("price").alias("unit_price"),
+        F.col("transition_sequence").alias("price_sequence"),
+        F.col("previous_started_at").alias("previous_price_started_at"),
+        F.col("source_event_at").alias("price_started_at"),
+        seconds_between(F.col("previous_started_at"), F.col("source_event_at")).alias("seconds_at_previous_price"),
+        F.try_divide(
+            (F.col("price") - F.col("previous_price")).cast("double"), F.col("previous_price").cast("double")
+        ).alias("price_change_ratio"),
+    )
+
+
+def current_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders whose total differs from the sum of their current lines, or that have none.
+
+    Lines are summed per order first (a partial aggregate), so the join moves
+    one row per order.
+    """
+    build = RetailBuild(spark, data_dir)
+    lines = build.order_items_current.groupBy("order_id").agg(
+        F.sum("line_amount").alias("line_total"), F.count(F.lit(1)).alias("line_count")
+    )
+    joined = build.orders_current.select("order_id", "total_amount").join(lines, "order_id", "left")
+    out = joined.select(
+        "order_id",
+        "total_amount",
+        F.coalesce(F.col("line_total"), F.lit(0)).cast("decimal(38,2)").alias("line_total"),
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"),
+    )
+    return out.filter(
+        (F.col("line_count") == 0) | ~F.coalesce(F.col("total_amount") == F.col("line_total"), F.lit(False))
+    )

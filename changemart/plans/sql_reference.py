@@ -902,3 +902,35 @@ QUERIES["staging_checks"] = _suite_sql(("staging",), False)
 QUERIES["silver_checks"] = _suite_sql(("silver",), False)
 QUERIES["gold_checks"] = _suite_sql(("gold",), False)
 QUERIES["delete_aware_checks"] = _suite_sql(("staging", "silver", "gold"), True)
+
+QUERIES["product_price_history"] = f"""WITH {_stg('products')},
+live AS (
+  SELECT * FROM stg_products WHERE NOT coalesce(is_deleted, false) AND unit_price IS NOT NULL
+),
+with_prev AS (
+  SELECT *, lag(unit_price) OVER (PARTITION BY product_id
+    ORDER BY source_event_at ASC NULLS FIRST, source_lsn ASC NULLS FIRST, kafka_offset ASC NULLS FIRST) AS prev_price
+  FROM live
+),
+kept AS (SELECT * FROM with_prev WHERE prev_price IS NULL OR prev_price <> unit_price)
+SELECT product_id, product_name,
+  lag(unit_price) OVER w AS previous_unit_price, unit_price,
+  CAST(row_number() OVER w AS INTEGER) AS price_sequence,
+  lag(source_event_at) OVER w AS previous_price_started_at,
+  source_event_at AS price_started_at,
+  date_sub('second', lag(source_event_at) OVER w, source_event_at) AS seconds_at_previous_price,
+  CAST(unit_price - lag(unit_price) OVER w AS DOUBLE) / nullif(CAST(lag(unit_price) OVER w AS DOUBLE), 0)
+    AS price_change_ratio
+FROM kept
+WINDOW w AS (PARTITION BY product_id
+  ORDER BY source_event_at ASC NULLS FIRST, source_lsn ASC NULLS FIRST, kafka_offset ASC NULLS FIRST)
+"""
+
+QUERIES["current_order_totals"] = f"""WITH {_current('orders')},
+{_current('order_items')},
+lines AS (SELECT order_id, sum(line_amount) AS line_total, count(*) AS line_count FROM order_items_current GROUP BY 1)
+SELECT o.order_id, o.total_amount, coalesce(l.line_total, 0) AS line_total, coalesce(l.line_count, 0) AS line_count
+FROM orders_current o LEFT JOIN lines l ON l.order_id = o.order_id
+WHERE coalesce(l.line_count, 0) = 0 OR o.total_amount IS NULL OR l.line_total IS NULL
+   OR o.total_amount <> l.line_total
+"""

@@ -67,6 +67,8 @@ JOBS = {
     "check_source_constraints": snapshot_jobs.check_source_constraints,
     "capture_record_copies": bronze_jobs.capture_record_copies,
     "order_status_funnel": reports.order_status_funnel,
+    "product_price_history": reports.product_price_history,
+    "current_order_totals": reports.current_order_totals,
     "staging_checks": refresh.staging_checks,
     "silver_checks": refresh.silver_checks,
     "gold_checks": refresh.gold_checks,
