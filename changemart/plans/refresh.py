@@ -66,7 +66,7 @@ def delete_aware_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes):
     version = store.new_version()
     built = build_layer(layer, spark, data_dir, upstream)
-    written = write_layer(spark, built, f"{store.root}/versions/{version}")
+    written = write_layer(spark, built, store.version_path(version))
     checks = LAYER_CHECKS[layer]()
     if tolerate_deletes:
         checks = delete_aware(checks)
@@ -116,3 +116,24 @@ def gated_refresh_into(
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled build into a fresh output folder under the shared root."""
     return gated_refresh_into(spark, data_dir, new_run_folder(spark, "refresh"))
+
+
+def published_layer(spark: SparkSession, output_root: str, layer: str) -> dict[str, DataFrame]:
+    """The tables of a layer as last published by a gated build into ``output_root``."""
+    from changemart.plans.layers import LAYER_MODELS
+
+    store = VersionedTables(spark, f"{output_root}/{layer}")
+    return {name: store.read(name) for name in LAYER_MODELS[layer]}
+
+
+def published_model(spark: SparkSession, output_root: str):
+    """The semantic model over the published star schema.
+
+    Reports built on it scan the partitioned, clustered Gold tables, so a
+    filter on the order date prunes whole daily partitions.
+    """
+    from changemart.plans.semantic import retail_model
+
+    use_utc(spark)
+    gold = published_layer(spark, output_root, "gold")
+    return retail_model(gold["fct_orders"], gold["fct_order_items"], gold["dim_customers"], gold["dim_products"])

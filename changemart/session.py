@@ -49,3 +49,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """Return a fresh folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+# Settings for large clusters. Adaptive execution sizes shuffle partitions from
+# the measured data, switches joins to broadcast only after measuring a side,
+# and splits skewed join partitions; RocksDB keeps streaming state off the heap.
+SCALE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}

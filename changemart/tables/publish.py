@@ -44,8 +44,12 @@ class VersionedTables:
         """Name of a fresh, unpublished version folder."""
         return uuid.uuid4().hex
 
+    def version_path(self, version: str) -> str:
+        """Folder holding every table of one version."""
+        return f"{self.root}/versions/{version}"
+
     def table_path(self, version: str, table: str) -> str:
-        return f"{self.root}/versions/{version}/{table}"
+        return f"{self.version_path(version)}/{table}"
 
     def publish(self, version: str) -> None:
         """Make ``version`` the one readers see, in one step."""

@@ -108,3 +108,22 @@ def test_backfill_appends_unique_snapshot_reads(spark, tmp_path, sf001):
     assert named == keys.filter(~F.col("is_backfill")).select("customer_id").distinct().count() + keys.filter(
         "is_backfill"
     ).count()
+
+
+def test_reports_from_the_published_star(spark, tmp_path, sf001):
+    from changemart.operators.metrics import query_metrics
+    from changemart.plans import reports
+    from changemart.plans.layers import LAYERS, build_layer, write_layer
+    from changemart.plans import semantic as sm
+
+    root = _root(tmp_path)
+    tables = {}
+    for layer in LAYERS:
+        store = VersionedTables(spark, f"{root}/{layer}")
+        version = store.new_version()
+        tables.update(write_layer(spark, build_layer(layer, spark, sf001, tables), store.version_path(version)))
+        store.publish(version)
+    model = refresh.published_model(spark, root)
+    got = query_metrics(model, ["order_count", "gross_order_value", "cancellation_rate"], [sm.COUNTRY])
+    want = reports.country_order_summary(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
