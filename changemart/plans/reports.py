@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changemart.functions.cdc import is_delete
+from changemart.functions.dates import seconds_between
+from changemart.functions.text import ORDER_STATUSES, country_name
 from changemart.operators.metrics import query_metrics
+from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.plans import semantic as sm
 from changemart.plans.build import RetailBuild
 
@@ -183,8 +187,6 @@ def transition_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current order statuses outside the accepted five, with their order counts."""
-    from changemart.functions.text import ORDER_STATUSES
-
     oc = RetailBuild(spark, data_dir).orders_current
     return (
         oc.filter(F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES))
@@ -208,10 +210,6 @@ def unmapped_customer_countries(spark: SparkSession, data_dir: str) -> DataFrame
     Ranks the customers' Bronze rows exactly as current state does, so the raw
     code comes from the same latest event without a join back to Bronze.
     """
-    from changemart.functions.cdc import is_delete
-    from changemart.functions.text import country_name
-    from changemart.operators.state import latest_per_key
-
     bronze = RetailBuild(spark, data_dir).bronze("customers", drop_copies=False)
     latest = latest_per_key(bronze.withColumn("is_deleted", is_delete(F.col("operation"))), "customer_id")
     return latest.filter(country_name(F.col("country")).isNull()).select(
@@ -243,9 +241,6 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     is collapsed, and the kept rows are numbered with their predecessor's
     price and start time.
     """
-    from changemart.functions.dates import seconds_between
-    from changemart.operators.state import drop_landed_copies, keep_changes, timeline
-
     staged = RetailBuild(spark, data_dir).staged("products", drop_copies=False)
     events = drop_landed_copies(staged, "product_id").filter(
         ~F.coalesce(F.col("is_deleted"), F.lit(False)) & F.col("unit_price").isNotNull()

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.functions.cdc import epoch_ms_to_timestamp
 from changemart.schemas import DEFAULT_TOPIC_PREFIX, EntitySpec, key_schema
-from changemart.sources.records import RECORD_IDENTITY, parse_json
+from changemart.sources.records import parse_json
 
 # Wire formats of the capture connector: ISO-8601 UTC with microseconds, and
 # decimals as strings with their declared scale.
