@@ -20,7 +20,7 @@ from changemart.operators.windows import (
 )
 from changemart.plans.build import RetailBuild
 from changemart.session import new_run_folder, use_utc
-from changemart.sources.records import decode_heartbeats, drop_copies
+from changemart.sources.records import decode_heartbeats
 from changemart.sources.tables import SourceTables
 from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC
 from changemart.tables.publish import VersionedTables
@@ -31,8 +31,14 @@ DEFAULT_TRIGGER_INTERVAL = "15 seconds"
 
 
 def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded heartbeats, one per record.
+
+    Copies are removed after decoding: every decoded column is fixed-width, so
+    Spark hash-aggregates them instead of sorting the raw JSON text.
+    """
     records = SourceTables(spark, data_dir).heartbeat_records()
-    return decode_heartbeats(drop_copies(records.filter(F.col("topic") == DEFAULT_HEARTBEAT_TOPIC)))
+    decoded = decode_heartbeats(records.filter(F.col("topic") == DEFAULT_HEARTBEAT_TOPIC))
+    return decoded.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def _events(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
@@ -84,15 +90,17 @@ def replace_window_days(store: VersionedTables, metrics: DataFrame) -> DataFrame
         kept = store.read(WINDOW_TABLE).join(days, "window_date", "left_anti")
         fresh = kept.unionByName(fresh.select(*kept.columns))
     version = store.new_version()
+    path = store.table_path(version, WINDOW_TABLE)
+    # One row per five minutes: a day is small, so each day is written by one task.
     (
-        fresh.repartitionByRange("window_date", "window_start")
+        fresh.repartition("window_date")
         .sortWithinPartitions("window_start")
         .write.mode("errorifexists")
         .partitionBy("window_date")
-        .parquet(store.table_path(version, WINDOW_TABLE))
+        .parquet(path)
     )
     store.publish(version)
-    return store.read(WINDOW_TABLE).select(*METRIC_COLUMNS)
+    return metrics.sparkSession.read.parquet(path).select(*METRIC_COLUMNS)
 
 
 def order_metrics_5m_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,11 @@ def bronze_stream(
 def heartbeat_stream(
     records: DataFrame, topic: str = DEFAULT_HEARTBEAT_TOPIC, dedup_horizon: str = DEDUP_HORIZON
 ) -> DataFrame:
-    once = (
-        records.filter(F.col("topic") == topic)
-        .withWatermark("timestamp", dedup_horizon)
-        .dropDuplicatesWithinWatermark(list(RECORD_IDENTITY))
+    """Decoded heartbeats, one per record; copies are removed on the small decoded rows."""
+    decoded = decode_heartbeats(records.filter(F.col("topic") == topic))
+    return decoded.withWatermark("kafka_timestamp", dedup_horizon).dropDuplicatesWithinWatermark(
+        ["kafka_partition", "kafka_offset"]
     )
-    return decode_heartbeats(once)
 
 
 def order_metrics_stream(
