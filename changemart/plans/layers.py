@@ -109,9 +109,13 @@ def build_layer(
     raise ValueError(layer)
 
 
-def write_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
-    """Write one table in full with its layout and return the written rows."""
-    layout = LAYOUTS.get(name)
+def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, with_layout: bool = True) -> DataFrame:
+    """Write one table in full and return the written rows.
+
+    ``with_layout=False`` writes plain Parquet, for scratch copies that only
+    cut lineage (checks read them once) and need no clustering.
+    """
+    layout = LAYOUTS.get(name) if with_layout else None
     if layout is None:
         df.write.mode("errorifexists").parquet(path)
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -125,12 +129,17 @@ def write_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> Dat
     return read_partitioned(spark, path, df.schema, df.columns)
 
 
-def write_layer(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_layer(
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, with_layout: bool = True
+) -> dict[str, DataFrame]:
     """Write a layer's tables, each as its own Spark job, submitted together.
 
     The tables of one layer do not depend on each other, so their jobs run
     side by side and share the cluster instead of queueing one after another.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = {name: pool.submit(write_table, spark, name, df, f"{folder}/{name}") for name, df in tables.items()}
+        futures = {
+            name: pool.submit(write_table, spark, name, df, f"{folder}/{name}", with_layout)
+            for name, df in tables.items()
+        }
         return {name: f.result() for name, f in futures.items()}

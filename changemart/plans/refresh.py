@@ -29,7 +29,7 @@ def _written_layers(spark: SparkSession, data_dir: str, layers: tuple[str, ...],
     tables: dict[str, DataFrame] = {}
     for layer in layers:
         built = build_layer(layer, spark, data_dir, tables)
-        tables.update(write_layer(spark, built, f"{folder}/{layer}"))
+        tables.update(write_layer(spark, built, f"{folder}/{layer}", with_layout=False))
     return tables
 
 
