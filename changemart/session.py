@@ -41,9 +41,10 @@ def shared_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its tables"
         )
     root = tempfile.mkdtemp(prefix="changemart-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    if spark.conf.isModifiable(CHECKPOINT_CONF):
+        spark.conf.set(CHECKPOINT_CONF, root)
+    return (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
