@@ -37,3 +37,8 @@ def is_delete(op: Column) -> Column:
 def processing_latency_ms(envelope_ts_ms: Column, source_ts_ms: Column) -> Column:
     """Capture lag: when the connector saw the change minus its commit time."""
     return envelope_ts_ms - source_ts_ms
+
+
+def processing_time(at=None) -> Column:
+    """Wall-clock time of processing, or a fixed moment so that a rerun repeats exactly."""
+    return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changemart.functions.cdc import processing_time
 from changemart.schemas import AMOUNT
 
 WINDOW = "5 minutes"
@@ -73,8 +74,11 @@ def window_aggregates(event_at: str = "source_event_at", streaming: bool = True)
     ]
 
 
-def window_metrics(events: DataFrame) -> DataFrame:
-    """One row per five-minute window [start, start + 5 min) holding any event."""
+def window_metrics(events: DataFrame, generated_at=None) -> DataFrame:
+    """One row per five-minute window [start, start + 5 min) holding any event.
+
+    ``generated_at`` fixes the emission time (default: the wall clock).
+    """
     grouped = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(*window_aggregates(streaming=False))
     return grouped.select(
         F.col("w.start").alias("window_start"),
@@ -84,7 +88,7 @@ def window_metrics(events: DataFrame) -> DataFrame:
         "average_order_value",
         "unique_customers",
         "watermark_advanced_at",
-        F.current_timestamp().alias("metric_generated_at"),
+        processing_time(generated_at).alias("metric_generated_at"),
     )
 
 

@@ -19,6 +19,7 @@ def bronze_history(
     entity: str,
     drop_copies: bool = True,
     topic_prefix: str = DEFAULT_TOPIC_PREFIX,
+    ingested_at=None,
 ) -> DataFrame:
     """One entity's Bronze rows, one per record.
 
@@ -26,5 +27,5 @@ def bronze_history(
     not see them (latest-per-key), which saves the ordering pass.
     """
     spec = ENTITIES[entity]
-    decoded = decode_changes(records, spec, topic_prefix)
+    decoded = decode_changes(records, spec, topic_prefix, ingested_at)
     return drop_landed_copies(decoded, spec.key) if drop_copies else decoded

@@ -34,8 +34,11 @@ class RetailBuild:
         data_dir: str,
         topic_prefix: str = DEFAULT_TOPIC_PREFIX,
         spine_as_of: str = DEFAULT_SPINE_AS_OF,
+        ingested_at=None,
     ):
+        """``ingested_at`` fixes every processing-time column, so a rebuild repeats exactly."""
         self.spark = use_utc(spark)
+        self.ingested_at = ingested_at
         self.tables = SourceTables(spark, data_dir)
         self.topic_prefix = topic_prefix
         self.spine_as_of = spine_as_of
@@ -45,13 +48,13 @@ class RetailBuild:
         return self.tables.change_records()
 
     def bronze(self, entity: str, drop_copies: bool = True) -> DataFrame:
-        return bronze_history(self.records, entity, drop_copies, self.topic_prefix)
+        return bronze_history(self.records, entity, drop_copies, self.topic_prefix, self.ingested_at)
 
     def staged(self, entity: str, drop_copies: bool = True) -> DataFrame:
         return stage(self.bronze(entity, drop_copies), entity)
 
     def current(self, entity: str) -> DataFrame:
-        return silver.current_state(self.staged(entity, drop_copies=False), entity)
+        return silver.current_state(self.staged(entity, drop_copies=False), entity, self.ingested_at)
 
     @cached_property
     def customers_current(self) -> DataFrame:
@@ -71,7 +74,7 @@ class RetailBuild:
 
     @cached_property
     def order_status_history(self) -> DataFrame:
-        return silver.order_status_history(self.staged("orders", drop_copies=False))
+        return silver.order_status_history(self.staged("orders", drop_copies=False), ingested_at=self.ingested_at)
 
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -7,20 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changemart.functions.cdc import processing_time
 from changemart.functions.dates import seconds_between
 from changemart.functions.text import history_status, normalize_order_status, transition_type
 from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.schemas import CURRENT_LINEAGE_COLUMNS, ENTITIES
 
 
-def _lineage() -> dict:
+def _lineage(ingested_at=None) -> dict:
     return {
         "latest_cdc_event_id": F.col("cdc_event_id"),
         "latest_cdc_operation_code": F.col("cdc_operation"),
         "latest_cdc_operation_name": F.col("cdc_operation_name"),
         "latest_source_lsn": F.col("source_lsn"),
         "last_changed_at": F.col("source_event_at"),
-        "ingested_at": F.current_timestamp(),
+        "ingested_at": processing_time(ingested_at),
     }
 
 
@@ -35,7 +36,7 @@ def current_columns(entity: str) -> list[str]:
     return [*business, *CURRENT_LINEAGE_COLUMNS]
 
 
-def current_state(staged: DataFrame, entity: str) -> DataFrame:
+def current_state(staged: DataFrame, entity: str, ingested_at=None) -> DataFrame:
     """Latest live row per key of an entity's staged history.
 
     Orders get their status normalized. Staged rows may still hold landed
@@ -43,7 +44,7 @@ def current_state(staged: DataFrame, entity: str) -> DataFrame:
     """
     spec = ENTITIES[entity]
     latest = latest_per_key(staged, spec.key)
-    derived = _lineage()
+    derived = _lineage(ingested_at)
     if entity == "orders":
         derived["status"] = normalize_order_status(F.col("status"))
     return latest.select(*[derived.get(c, F.col(c)).alias(c) for c in current_columns(entity)])
@@ -78,7 +79,7 @@ HISTORY_COLUMNS = [
 ]
 
 
-def order_status_history(staged_orders: DataFrame, copies_removed: bool = False) -> DataFrame:
+def order_status_history(staged_orders: DataFrame, copies_removed: bool = False, ingested_at=None) -> DataFrame:
     """One row per status change of each order, deletes shown as DELETED.
 
     Copies are removed, repeats collapsed and the timeline numbered over one
@@ -100,6 +101,6 @@ def order_status_history(staged_orders: DataFrame, copies_removed: bool = False)
         "transition_type": transition_type(F.col("previous_order_status"), F.col("is_deleted")),
         "cdc_event_id": F.md5(F.col("cdc_event_id")),
         "cdc_operation_code": F.col("cdc_operation"),
-        "ingested_at": F.current_timestamp(),
+        "ingested_at": processing_time(ingested_at),
     }
     return rows.select(*[derived.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])

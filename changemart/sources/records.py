@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.functions.cdc import cdc_event_id, epoch_ms_to_timestamp, processing_latency_ms
+from changemart.functions.cdc import cdc_event_id, epoch_ms_to_timestamp, processing_latency_ms, processing_time
 from changemart.schemas import (
     AMOUNT,
     BRONZE_METADATA_COLUMNS,
@@ -35,7 +35,7 @@ def parse_json(c: str | Column, schema: T.StructType) -> Column:
     return F.from_json(c, schema, FAILFAST)
 
 
-def _metadata(env: str, rec: dict[str, Column]) -> dict[str, Column]:
+def _metadata(env: str, rec: dict[str, Column], ingested_at=None) -> dict[str, Column]:
     s = f"{env}.source"
     t = f"{env}.transaction"
     return {
@@ -67,7 +67,7 @@ def _metadata(env: str, rec: dict[str, Column]) -> dict[str, Column]:
         "kafka_partition": rec["partition"],
         "kafka_offset": rec["offset"],
         "kafka_timestamp": rec["timestamp"],
-        "ingested_at": F.current_timestamp(),
+        "ingested_at": processing_time(ingested_at),
         "processing_latency_ms": processing_latency_ms(
             F.col(f"{env}.ts_ms"), F.col(f"{s}.ts_ms")
         ),
@@ -89,12 +89,13 @@ def bronze_columns(spec: EntitySpec) -> list[str]:
 
 
 def decode_changes(
-    records: DataFrame, spec: EntitySpec, topic_prefix: str = DEFAULT_TOPIC_PREFIX
+    records: DataFrame, spec: EntitySpec, topic_prefix: str = DEFAULT_TOPIC_PREFIX, ingested_at=None
 ) -> DataFrame:
     """Typed Bronze rows for one entity's topic, one per input record.
 
     The key column comes from the row image, or from the message key when the
     image is NULL (a delete); every other business column is NULL on a delete.
+    ``ingested_at`` fixes the ingest time (default: the wall clock).
     """
     env = "_envelope"
     parsed = records.filter(F.col("topic") == spec.topic(topic_prefix)).select(
@@ -115,7 +116,7 @@ def decode_changes(
         cols[name] = F.coalesce(after, F.col(f"_key.{name}")) if name == spec.key else after
     if spec.name == "order_items":
         cols["line_amount"] = line_amount(F.col(f"{env}.after.quantity"), F.col(f"{env}.after.unit_price"))
-    cols.update(_metadata(env, rec))
+    cols.update(_metadata(env, rec, ingested_at))
     return parsed.select(*[cols[c].alias(c) for c in bronze_columns(spec)])
 
 

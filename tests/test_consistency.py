@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +146,13 @@ def test_late_report_matches_rebuild_totals(spark, folder):
 def test_stg_and_current_columns(spark, folder):
     assert jobs.stg_customers_cdc(spark, folder).columns[4] == "country_name"
     assert jobs.order_items_current(spark, folder).columns[5] == "line_amount"
+
+
+def test_fixed_clock_makes_rebuilds_repeat(spark, folder):
+    moment = "2026-12-01T06:00:00Z"
+    first = RetailBuild(spark, folder, ingested_at=moment)
+    second = RetailBuild(spark, folder, ingested_at=moment)
+    for name in ("fct_order_items", "order_status_history", "dim_customers"):
+        a, b = getattr(first, name), getattr(second, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert {r[0] for r in a.select("ingested_at").distinct().collect()} == {dt.datetime(2026, 12, 1, 6, 0)}
