@@ -77,18 +77,25 @@ def build_layer(
     data_dir: str,
     upstream: dict[str, DataFrame],
     spine_as_of: str = DEFAULT_SPINE_AS_OF,
+    ingested_at=None,
 ) -> dict[str, DataFrame]:
-    """The lazy tables of one layer, from the written tables of the layers before it."""
+    """The lazy tables of one layer, from the written tables of the layers before it.
+
+    ``ingested_at`` fixes the processing-time columns (default: the wall clock).
+    """
     if layer == "staging":
-        build = RetailBuild(spark, data_dir)
+        build = RetailBuild(spark, data_dir, ingested_at=ingested_at)
         return {m: build.staged(e) for m, e in STAGED_ENTITY.items()}
     if layer == "silver":
+        at = ingested_at
         return {
-            "customers_current": silver.current_state(upstream["stg_customers_cdc"], "customers"),
-            "products_current": silver.current_state(upstream["stg_products_cdc"], "products"),
-            "orders_current": silver.current_state(upstream["stg_orders_cdc"], "orders"),
-            "order_items_current": silver.current_state(upstream["stg_order_items_cdc"], "order_items"),
-            "order_status_history": silver.order_status_history(upstream["stg_orders_cdc"], copies_removed=True),
+            "customers_current": silver.current_state(upstream["stg_customers_cdc"], "customers", at),
+            "products_current": silver.current_state(upstream["stg_products_cdc"], "products", at),
+            "orders_current": silver.current_state(upstream["stg_orders_cdc"], "orders", at),
+            "order_items_current": silver.current_state(upstream["stg_order_items_cdc"], "order_items", at),
+            "order_status_history": silver.order_status_history(
+                upstream["stg_orders_cdc"], copies_removed=True, ingested_at=at
+            ),
         }
     if layer == "gold":
         fo = gold.fct_orders(upstream["orders_current"])

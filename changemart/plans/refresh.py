@@ -63,9 +63,9 @@ def delete_aware_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checks_report(spark, data_dir, LAYERS, True)
 
 
-def _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes):
+def _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes, ingested_at=None):
     version = store.new_version()
-    built = build_layer(layer, spark, data_dir, upstream)
+    built = build_layer(layer, spark, data_dir, upstream, ingested_at=ingested_at)
     written = write_layer(spark, built, store.version_path(version))
     checks = LAYER_CHECKS[layer]()
     if tolerate_deletes:
@@ -80,6 +80,7 @@ def gated_refresh_into(
     output_root: str,
     retry_delay_s: float = 60.0,
     tolerate_deletes: bool = True,
+    ingested_at=None,
 ) -> DataFrame:
     """Build, check and publish staging, Silver and Gold in order.
 
@@ -91,6 +92,7 @@ def gated_refresh_into(
     parent can pass a minute later. If it fails again, later layers are neither
     built nor checked, and every published layer stays as it was. Returns one
     report row per check run (the last attempt's, for a retried layer).
+    ``ingested_at`` fixes the processing-time columns of every layer.
     """
     use_utc(spark)
     reports: list[tuple] = []
@@ -98,13 +100,17 @@ def gated_refresh_into(
     for layer in LAYERS:
         store = VersionedTables(spark, f"{output_root}/{layer}")
         try:
-            version, written, rows = _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes)
+            version, written, rows = _build_and_check(
+                spark, data_dir, layer, store, upstream, tolerate_deletes, ingested_at
+            )
             failed = not all(r.passed for r in rows)
         except Exception:
             failed, rows = True, None
         if failed:
             time.sleep(retry_delay_s)
-            version, written, rows = _build_and_check(spark, data_dir, layer, store, upstream, tolerate_deletes)
+            version, written, rows = _build_and_check(
+                spark, data_dir, layer, store, upstream, tolerate_deletes, ingested_at
+            )
         reports += [(layer, r.model, r.check_name, r.column_name, r.failures, r.passed) for r in rows]
         if not all(r.passed for r in rows):
             break
