@@ -156,3 +156,26 @@ def test_fixed_clock_makes_rebuilds_repeat(spark, folder):
         a, b = getattr(first, name), getattr(second, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
         assert {r[0] for r in a.select("ingested_at").distinct().collect()} == {dt.datetime(2026, 12, 1, 6, 0)}
+
+
+def test_snapshot_records_wire_format(spark, folder):
+    import json
+    import re
+
+    rows = snapshot_jobs.snapshot_to_changes(spark, folder).collect()
+    snapshot = snapshot_jobs._snapshots(spark, folder)["orders"]
+    assert len(rows) == snapshot.count()
+    six_digits = re.compile(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z$")
+    for r in rows[:500]:
+        key, value = json.loads(r.key), json.loads(r.value)
+        assert r.topic == "shopdb.public.orders" and list(key) == ["order_id"]
+        assert value["op"] == "r" and value["before"] is None and value["transaction"] is None
+        assert value["source"]["snapshot"] == "true" and value["source"]["table"] == "orders"
+        assert value["source"]["ts_ms"] == 1793491200000
+        after = value["after"]
+        assert set(after) == {"order_id", "customer_id", "order_date", "status", "total_amount", "created_at",
+                              "updated_at"}
+        assert after["order_id"] == key["order_id"]
+        assert after["total_amount"] is None or re.fullmatch(r"-?\d+\.\d\d", after["total_amount"])
+        for c in ("order_date", "created_at", "updated_at"):
+            assert after[c] is None or six_digits.match(after[c])
