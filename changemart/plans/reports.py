@@ -282,3 +282,30 @@ def current_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(
         (F.col("line_count") == 0) | ~F.coalesce(F.col("total_amount") == F.col("line_total"), F.lit(False))
     )
+
+
+def customer_order_recency(spark: SparkSession, data_dir: str, as_of: str = "2026-12-01") -> DataFrame:
+    """Per customer with current orders: order count and value, first and last order day, days since the last.
+
+    Orders are aggregated per customer first (a customer with a large share
+    of orders collapses in the map-side partial aggregate), then joined to the
+    customer dimension for the country; customers no longer in it keep a NULL
+    country.
+    """
+    build = RetailBuild(spark, data_dir)
+    per_customer = build.fct_orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)").alias("order_value"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    countries = build.dim_customers.select("customer_id", "country_name")
+    return per_customer.join(countries, "customer_id", "left").select(
+        "customer_id",
+        "country_name",
+        "order_count",
+        "order_value",
+        "first_order_date",
+        "last_order_date",
+        F.datediff(F.lit(as_of).cast("date"), F.col("last_order_date")).alias("days_since_last_order"),
+    )

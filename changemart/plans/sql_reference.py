@@ -934,3 +934,13 @@ FROM orders_current o LEFT JOIN lines l ON l.order_id = o.order_id
 WHERE coalesce(l.line_count, 0) = 0 OR o.total_amount IS NULL OR l.line_total IS NULL
    OR o.total_amount <> l.line_total
 """
+
+QUERIES["customer_order_recency"] = f"""{_STAR}
+SELECT f.customer_id, any_value(c.country_name) AS country_name, count(*) AS order_count,
+  coalesce(sum(f.order_amount), 0) AS order_value, min(f.order_date) AS first_order_date,
+  max(f.order_date) AS last_order_date,
+  CAST(date_diff('day', max(f.order_date), DATE '2026-12-01') AS INTEGER) AS days_since_last_order
+FROM fct_orders f LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
+WHERE f.customer_id IS NOT NULL
+GROUP BY f.customer_id
+"""

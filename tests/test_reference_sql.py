@@ -69,6 +69,7 @@ JOBS = {
     "order_status_funnel": reports.order_status_funnel,
     "product_price_history": reports.product_price_history,
     "current_order_totals": reports.current_order_totals,
+    "customer_order_recency": reports.customer_order_recency,
     "staging_checks": refresh.staging_checks,
     "silver_checks": refresh.silver_checks,
     "gold_checks": refresh.gold_checks,
