@@ -75,7 +75,7 @@ def measures(text: Column) -> Column:
             lambda x: F.struct(
                 F.size(x["words"]).cast("long").alias("n_words"),
                 F.length(F.array_join(x["words"], "")).cast("long").alias("word_chars"),
-                (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+                F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                 F.size(x["lines"]).cast("long").alias("n_lines"),
                 (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
                 repeated_words(x["words"]).cast("long").alias("n_repeat_words"),

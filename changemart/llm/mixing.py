@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemart.llm.sharding import group_key
-from changemart.llm.steps import SPACE_PATTERN, hash_bin, running_total, word_count, written
+from changemart.llm.steps import hash_bin, running_total, word_count, written
 
 #: Weights dealt to the sources in turn, by name.
 WEIGHTS = (3, 1, 2)
@@ -112,11 +112,14 @@ def mixed(
     kept = docs.columns if keep is None else keep
     size = word_count(F.col(text_col))
     shuffled = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    keyed = docs.select(
-        F.struct(*(F.col(c) for c in kept)).alias("_row"),
-        group_key(F.col(source_col)).alias("_source"),
-        size.alias("_size"),
-        shuffled.alias("_shuffled"),
+    keyed = written(
+        docs.select(
+            F.struct(*(F.col(c) for c in kept)).alias("_row"),
+            group_key(F.col(source_col)).alias("_source"),
+            size.alias("_size"),
+            shuffled.alias("_shuffled"),
+        ),
+        "mixing",
     )
     sizes = written(keyed.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("_rows")), "mixing")
     total = sizes.agg(F.sum("_rows")).first()[0] or 0
@@ -151,7 +154,7 @@ def take(mixture: DataFrame, text_col: str = "text") -> DataFrame:
     """
     uses = F.expr("taken div greatest(size, 1)")
     part = F.expr("taken % greatest(size, 1)")
-    pieces = F.split(F.ltrim(F.col(text_col)), rf"(?<={SPACE_PATTERN[:-1]})(?={SPACE_PATTERN[:-1].replace('[', '[^')})")
+    pieces = F.split(F.ltrim(F.col(text_col)), r"(?<=\s)(?=\S)")
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_part").cast("int")), "")
     columns = [c for c in mixture.columns if c not in ("size", "source_size", "target", "taken")]
     return (

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from changemart.session import new_run_folder
 
-#: ASCII white space, and a word: a run of anything else.
+#: ASCII white space, and a word: a run of anything else. In Spark's patterns \s and \S mean just that.
 SPACES = " \t\n\x0b\x0c\r"
-SPACE_PATTERN = r"[\x20\x09-\x0D]+"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SPACE_PATTERN = r"\s+"
+WORD_PATTERN = r"\S+"
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
