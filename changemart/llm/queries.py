@@ -6,13 +6,20 @@ document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.llm import host_rules, mixing, sharding, simhash, syncmers
+from changemart.llm import host_rules, mixing, piece_encoding, quality_model, sharding, simhash, syncmers, token_files
 from changemart.session import use_utc
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_utc(spark).read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
@@ -22,6 +29,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, data_dir), most=4, shingle_words=4)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from the labelled ones."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    scored = quality_model.quality_scores(documents(spark, data_dir), labels)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules, for documents and their hosts."""
     return host_rules.quality_verdicts(documents(spark, data_dir))
@@ -41,6 +55,25 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixed(documents(spark, data_dir), keep=["doc_id", "source"])
 
 
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids and report what the files hold for each."""
+    files = token_files.write_token_files(documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text they decode to."""
+    rows = piece_encoding.encoded(documents(spark, data_dir), tokenizer_path("piece_bpe_32k.model"))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, with their likeness."""
     return syncmers.edited_fingerprints(documents(spark, data_dir))
