@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.llm import host_rules, mixing, piece_encoding, quality_model, sharding, simhash, syncmers, token_files
+from changemart.llm import host_rules, mixing, personal_data, piece_encoding, quality_model, sharding, simhash, syncmers, token_files
 from changemart.session import use_utc
 
 
@@ -41,6 +41,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_rules.quality_verdicts(documents(spark, data_dir))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts of what passes the checks."""
+    found = personal_data.personal_data(documents(spark, data_dir))
+    count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(personal_data.span_list("checked"), 256).alias("base_sha256"),
+        personal_data.span_list("spans").alias("spans"),
+    )
+
+
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, each shard with the mixture of the whole."""
     dealt = sharding.interleaved_shards(documents(spark, data_dir), shards=16)
