@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -36,6 +35,8 @@ HEAD = np.dtype([("smallest", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 SEGMENT = 1 << 18
 #: Pieces of text whose ids a worker remembers at a time.
 REMEMBERED = 600_000
+#: Words that are encoded as one text.
+TOGETHER = 100
 
 # White space as Unicode defines it. The tokenizer never joins two of these pieces:
 # one space goes with the word behind it, other white space stands alone.
@@ -55,22 +56,28 @@ class Encoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.known: dict[str, bytes] = {}
+        # A byte-level token has one character for each byte of text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces. Words with their space are encoded as one text and told apart by place, which is faster."""
+        """Encode new pieces. Words with their space are encoded many at a time and told apart by their bytes."""
         words = [x for x in pieces if len(x) > 1 and x[0] == " " and x[1] not in WHITE]
-        rest = set(pieces).difference(words)
-        self.known.update(zip(rest, self._encode(list(rest))))
-        for i in range(0, len(words), 1000):
-            some = words[i : i + 1000]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ids, starts = np.array(found.ids, "<u4").tobytes(), [a for a, _ in found.offsets]
-            ends = [4 * bisect_left(starts, at) for at in accumulate(map(len, some))]
-            self.known.update((x, ids[a:b]) for x, a, b in zip(some, [0, *ends], ends))
+        rest = list(set(pieces).difference(words))
+        self.known.update(zip(rest, self._encode(rest)))
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for some, found in zip(groups, self._encode(list(map("".join, groups)))):
+            ends = np.cumsum(self.sizes[np.frombuffer(found, "<u4")])
+            places = np.searchsorted(ends, np.cumsum([len(x.encode()) for x in some])) * 4 + 4
+            start = 0
+            for word, end in zip(some, places.tolist()):
+                self.known[word] = found[start:end]
+                start = end
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
