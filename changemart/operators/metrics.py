@@ -117,12 +117,16 @@ def _partial_columns(m: Metric) -> list[Column]:
 def _average(total: Column, n: Column) -> Column:
     """Mean of a 2-place decimal, rounded half up to 9 places; NULL when nothing was averaged.
 
-    The sum is narrowed to DECIMAL(18,2) so that Spark divides at scale 22;
-    rounding that quotient to 9 places then equals rounding the exact mean
-    for groups of up to 10^11 rows. A sum beyond 10^16 raises instead of
-    rounding silently.
+    Whole hundredths are divided first and their remainder apart, so the mean is
+    exact for any sum that a decimal can hold.
     """
-    return F.try_divide(total.cast("decimal(18,2)"), n.cast("decimal(20,0)")).cast("decimal(38,9)")
+    rows = F.nullif(n.cast("decimal(20,0)"), F.lit(0))
+    cents = (total.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
+    rest = (cents % rows).cast("decimal(20,0)")
+    whole = ((cents - rest) / rows).cast("decimal(31,0)")
+    hundredth = F.lit("0.01").cast("decimal(2,2)")
+    part = (rest / rows).cast("decimal(9,7)") * hundredth
+    return ((whole * hundredth).cast("decimal(37,9)") + part).cast("decimal(38,9)")
 
 
 def _final_column(m: Metric, pre_aggregated: bool) -> Column:

@@ -1,6 +1,6 @@
 """Bronze history in batch: the decoded change log of each entity.
 
-The streaming ingest (:mod:`changemart.streaming.bronze`) writes the same rows
+The streaming ingest (:mod:`changemart.streaming.queries`) writes the same rows
 continuously; this module derives them from landed records in one batch, for
 rebuilds and for jobs that start from the raw topic extract.
 """

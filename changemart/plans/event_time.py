@@ -1,9 +1,7 @@
-"""Batch jobs over event time: merged window events, window rebuilds, lateness and idleness.
+"""Batch jobs over event time: merged window events, and window rebuilds.
 
 The stream closes each five-minute window once the watermark passes it. These
-jobs recompute the same windows from the stored histories, and model the
-stream's micro-batches (cut by arrival time) to show which events it left out
-and which input closed each window.
+jobs recompute the same windows from the stored histories.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from changemart.operators.windows import (
     METRIC_COLUMNS,
     WINDOW,
     order_metric_events as merge_events,
-    trigger_watermarks,
     window_metrics,
 )
 from changemart.plans.build import RetailBuild
@@ -27,8 +24,6 @@ from changemart.tables.publish import VersionedTables
 
 WINDOW_TABLE = "order_metrics_5m"
 
-DEFAULT_TRIGGER_INTERVAL = "15 seconds"
-
 
 def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded heartbeats, one per record.
@@ -41,28 +36,10 @@ def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def _events(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
-    build = RetailBuild(spark, data_dir)
-    orders = build.bronze("orders", drop_copies=False)
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = RetailBuild(spark, data_dir).bronze("orders", drop_copies=False)
     orders = orders.dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
-    beats = _heartbeats(spark, data_dir)
-    if not with_arrival:
-        return merge_events(orders, beats)
-    o = orders.select(
-        F.lit("order").alias("event_kind"),
-        "operation",
-        "customer_id",
-        "total_amount",
-        "source_event_at",
-        F.col("kafka_timestamp").alias("arrived_at"),
-        "cdc_event_id",
-    )
-    b = beats.select(
-        F.lit("heartbeat").alias("event_kind"),
-        F.col("heartbeat_event_at").alias("source_event_at"),
-        F.col("kafka_timestamp").alias("arrived_at"),
-    )
-    return o.unionByName(b, allowMissingColumns=True)
+    return merge_events(orders, _heartbeats(spark, data_dir))
 
 
 def order_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,84 +85,3 @@ def order_metrics_5m_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     store = VersionedTables(spark, new_run_folder(spark, "order_metrics_5m_rebuild"))
     return replace_window_days(store, rebuild_window_metrics(spark, data_dir))
-
-
-def _batch_of(arrival: str, interval: str):
-    return F.window(F.col(arrival), interval).start
-
-
-def late_event_handling(
-    spark: SparkSession, data_dir: str, trigger_interval: str = DEFAULT_TRIGGER_INTERVAL
-) -> DataFrame:
-    """Per window: the order events a stream triggered every ``trigger_interval`` leaves out.
-
-    Records are replayed in arrival order, cut into micro-batches; an order
-    event is late when its window had already closed under the watermark its
-    batch ran with. Late events are left out of the streamed metrics but are
-    still in the change history (Bronze keeps no watermark on commit time).
-    Columns give each window's rebuilt and streamed new-order counts and
-    revenue, and how many of its order events were late.
-    """
-    use_utc(spark)
-    events = _events(spark, data_dir, with_arrival=True)
-    marks = trigger_watermarks(events, "arrived_at", trigger_interval)
-    tagged = (
-        events.withColumn("batch_start", _batch_of("arrived_at", trigger_interval))
-        .join(marks.select("batch_start", "watermark_before"), "batch_start")
-        .withColumn("_w", F.window("source_event_at", WINDOW))
-        .withColumn("is_late", F.coalesce(F.col("_w.end") <= F.col("watermark_before"), F.lit(False)))
-    )
-    is_order = F.col("event_kind") == "order"
-    new = is_order & (F.col("operation") == "c")
-    on_time = ~F.col("is_late")
-    amount = F.col("total_amount")
-    return tagged.groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).agg(
-        F.count_if(is_order).alias("order_events"),
-        F.count_if(is_order & F.col("is_late")).alias("late_order_events"),
-        F.count_if(new).alias("rebuilt_order_count"),
-        F.count_if(new & on_time).alias("streamed_order_count"),
-        F.coalesce(F.sum(F.when(new, amount)), F.lit(0)).cast("decimal(31,2)").alias("rebuilt_gross_revenue"),
-        F.coalesce(F.sum(F.when(new & on_time, amount)), F.lit(0)).cast("decimal(31,2)").alias(
-            "streamed_gross_revenue"
-        ),
-        F.count_if(is_order & F.col("is_late") & F.col("cdc_event_id").isNotNull()).alias("late_events_in_history"),
-    )
-
-
-def idle_source_progress(
-    spark: SparkSession, data_dir: str, trigger_interval: str = DEFAULT_TRIGGER_INTERVAL
-) -> DataFrame:
-    """Per window: what it held and which input's event time closed it.
-
-    With one watermark over orders and heartbeats together, a window with no
-    orders still closes when heartbeats move event time past its end. For each
-    window, ``closed_after_batch`` is the arrival batch after which the stream
-    emits it and ``closed_by`` the kind of event holding that batch's latest
-    event time; both are NULL for windows still open at the end of the input.
-    """
-    use_utc(spark)
-    events = _events(spark, data_dir, with_arrival=True)
-    windows = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(
-        F.count_if(F.col("event_kind") == "order").alias("order_events"),
-        F.count_if(F.col("event_kind") == "heartbeat").alias("heartbeat_events"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_events", "heartbeat_events")
-    marks = trigger_watermarks(events, "arrived_at", trigger_interval)
-    step = 300
-    before = F.unix_seconds(F.col("watermark_before"))
-    after = F.unix_seconds(F.col("watermark_after"))
-    first_end = F.coalesce(
-        F.floor(before / step) * step + step, F.floor(F.unix_seconds(F.col("min_event_at")) / step) * step + step
-    )
-    last_end = F.floor(after / step) * step
-    closes = marks.filter(last_end >= first_end).select(
-        "batch_start",
-        "advanced_by",
-        F.explode(F.sequence(first_end.cast("long"), last_end.cast("long"), F.lit(step).cast("long"))).alias("_end"),
-    ).select(
-        F.timestamp_seconds("_end").alias("window_end"),
-        F.col("batch_start").alias("closed_after_batch"),
-        F.col("advanced_by").alias("closed_by"),
-    )
-    return windows.join(closes, "window_end", "left").select(
-        "window_start", "window_end", "order_events", "heartbeat_events", "closed_after_batch", "closed_by"
-    )

@@ -45,7 +45,7 @@ def validate(model: SemanticModel) -> DataFrame:
     parts: list[DataFrame] = []
 
     def failed(kind: str, name: str, table: str, err: Exception) -> DataFrame:
-        return spark.createDataFrame([(kind, name, table, False, None, str(err)[:500])], REPORT_SCHEMA)
+        return spark.createDataFrame([(kind, name, table, False, None, str(err))], REPORT_SCHEMA)
 
     for table, (entity, key) in PRIMARY_ENTITIES.items():
         df = tables[table]

@@ -31,8 +31,20 @@ RECORD_IDENTITY = ("topic", "partition", "offset")
 
 
 def parse_json(c: str | Column, schema: T.StructType) -> Column:
-    """Parse JSON text with a declared schema; malformed text raises."""
-    return F.from_json(c, schema, FAILFAST)
+    """Parse one JSON object with a declared schema; anything else raises. NULL stays NULL.
+
+    The parser itself accepts an empty text and ignores what follows an object. As
+    the only element of an array, neither passes.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), FAILFAST)
+    only = F.transform(
+        F.array(parsed),
+        lambda x: F.when(x.isNull() | (F.size(x) == 1), F.get(x, F.lit(0))).otherwise(
+            F.raise_error(F.lit("a record's key or value is not one JSON object"))
+        ),
+    )
+    return F.get(only, F.lit(0))
 
 
 def _metadata(env: str, rec: dict[str, Column], ingested_at=None) -> dict[str, Column]:

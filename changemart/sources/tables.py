@@ -6,8 +6,6 @@ the four snapshot tables, the landed change records and the landed heartbeats.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ from changemart.schemas import ENTITIES, RECORD_SCHEMA
 
 CHANGE_RECORDS = "change_records"
 HEARTBEAT_RECORDS = "heartbeat_records"
+#: Session setting: tasks that decode raw records.
+RECORD_PARTITIONS = "spark.changemart.recordPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,17 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(records: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Deal raw records to as many tasks as the session asks for, before they are decoded.
 
-    JSON decoding is the costly step of every job. An extract stored as a few
-    unsplittable files (one row group each) would decode in a few tasks, so
-    such a scan is redistributed round-robin first. A large extract already
-    scans in many splits and is returned unchanged, without a shuffle.
+    Off unless ``RECORD_PARTITIONS`` is set. It is of use for an extract of a few
+    files that cannot be split, which would otherwise be decoded in a few tasks.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores)
+    partitions = records.sparkSession.conf.get(RECORD_PARTITIONS, None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 class SourceTables:
@@ -61,15 +57,11 @@ class SourceTables:
     def stream(self, name: str) -> DataFrame:
         """The named record table as a file stream.
 
-        A table stored as a folder of files is streamed as that folder, so new
-        files landing in it are picked up; a table stored as one file is
-        streamed from the data folder, filtered to that file's name.
+        The table may be one file or a folder, in which new files are picked up.
+        A file stream takes a plain path for a folder; given a pattern, here one
+        that matches just the table's name, it looks at what it finds.
         """
-        path = self.path(name)
-        reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        if "://" in path or os.path.isdir(path):
-            return reader.parquet(path)
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.data_dir)
+        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(f"{self.path(name)[:-1]}[{self.path(name)[-1]}]")
 
 
 def kafka_records(

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.operators.windows import METRIC_COLUMNS
+from changemart.operators.windows import METRIC_COLUMNS, WINDOW
+from changemart.plans.event_time import order_metric_events, rebuild_window_metrics
 from changemart.session import new_run_folder, use_utc
 from changemart.sources.tables import CHANGE_RECORDS, HEARTBEAT_RECORDS, SourceTables
 from changemart.streaming.queries import (
@@ -24,6 +25,7 @@ from changemart.streaming.queries import (
     finish,
     heartbeat_stream,
     order_metrics_stream,
+    start_history_sink,
     start_parquet_sink,
 )
 
@@ -35,11 +37,11 @@ def _bronze(spark: SparkSession, data_dir: str, entity: str, trigger: dict | Non
     use_utc(spark)
     folder = new_run_folder(spark, f"bronze_{entity}")
     stream = bronze_stream(SourceTables(spark, data_dir).stream(CHANGE_RECORDS), entity)
-    q = start_parquet_sink(
-        stream, f"{folder}/table", f"{folder}/_checkpoint", "source_event_date", trigger or CATCH_UP_TRIGGER
+    q = start_history_sink(
+        stream, f"{folder}/table", f"{folder}/_checkpoint", "source_event_date", trigger=trigger or CATCH_UP_TRIGGER
     )
     finish([q])
-    return spark.read.parquet(f"{folder}/table").select(*bronze_output_columns(entity))
+    return spark.read.schema(stream.schema).parquet(f"{folder}/table").select(*bronze_output_columns(entity))
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,10 @@ def heartbeat_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     folder = new_run_folder(spark, "heartbeats")
     stream = heartbeat_stream(SourceTables(spark, data_dir).stream(HEARTBEAT_RECORDS))
-    q = start_parquet_sink(stream, f"{folder}/table", f"{folder}/_checkpoint", None, CATCH_UP_TRIGGER)
+    q = start_history_sink(
+        stream, f"{folder}/table", f"{folder}/_checkpoint", "heartbeat_date",
+        identity=("kafka_partition", "kafka_offset"), trigger=CATCH_UP_TRIGGER,
+    )
     finish([q])
     return spark.read.parquet(f"{folder}/table").select(*HEARTBEAT_COLUMNS)
 
@@ -85,6 +90,32 @@ def order_metrics_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table").select(*METRIC_COLUMNS)
 
 
+def late_event_handling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, the new orders in the history and those the stream counted.
+
+    The stream leaves out orders that arrive after their window has closed; the
+    history keeps them. Windows that are still open have no streamed count yet.
+    """
+    streamed = order_metrics_5m(spark, data_dir).select("window_start", F.col("order_count").alias("streamed_order_count"))
+    rebuilt = rebuild_window_metrics(spark, data_dir).select(
+        "window_start", "window_end", F.col("order_count").alias("rebuilt_order_count")
+    )
+    return rebuilt.join(streamed, "window_start", "left").select(
+        "window_start", "window_end", "rebuilt_order_count", "streamed_order_count",
+        (F.col("rebuilt_order_count") - F.col("streamed_order_count")).alias("late_order_count"),
+    )
+
+
+def idle_source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows the stream closed although no order arrived in them, on heartbeats alone."""
+    kinds = order_metric_events(spark, data_dir).groupBy(F.window("source_event_at", WINDOW).start.alias("window_start")).agg(
+        F.count_if(F.col("event_kind") == "order").alias("order_events"),
+        F.count_if(F.col("event_kind") == "heartbeat").alias("heartbeat_events"),
+    )
+    closed = order_metrics_5m(spark, data_dir).select("window_start", "window_end", "watermark_advanced_at")
+    return closed.join(kinds.filter("order_events = 0"), "window_start")
+
+
 def run_fanout(spark: SparkSession, data_dir: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
     """Start the five sinks of the real-time job, each with its own checkpoint.
 
@@ -101,8 +132,8 @@ def run_fanout(spark: SparkSession, data_dir: str, folder: str, trigger: dict |
         sink = f"bronze_{entity}"
         stream = bronze_stream(src.stream(CHANGE_RECORDS), entity)
         queries.append(
-            start_parquet_sink(
-                stream, f"{folder}/{sink}", f"{folder}/_checkpoints/{sink}", "source_event_date", trigger
+            start_history_sink(
+                stream, f"{folder}/{sink}", f"{folder}/_checkpoints/{sink}", "source_event_date", trigger=trigger
             )
         )
         paths[sink] = f"{folder}/{sink}"

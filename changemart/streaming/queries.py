@@ -1,10 +1,10 @@
 """Streaming DataFrames for the real-time job, and helpers to start and finish them.
 
 Record copies (same topic, partition and offset) are removed with bounded
-state. Bronze streams keep each record identity for a dedup horizon of broker
-arrival time, which rises within a partition, so a change committed long ago
-but delivered late is never dropped. The window-metric stream keeps it per
-five-minute window, and forgets it when the window closes.
+state. Histories keep no streaming state at all: each micro-batch is compared
+with the stored rows of the days it touches, so a record is appended once however
+late it or its copy arrives. The window-metric stream keeps identities per
+five-minute window, and forgets them when the window closes.
 """
 
 from __future__ import annotations
@@ -12,36 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from changemart.operators.windows import WATERMARK_DELAY, WINDOW, window_aggregates
 from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC, DEFAULT_TOPIC_PREFIX, ENTITIES
-from changemart.sources.records import RECORD_IDENTITY, bronze_columns, decode_changes, decode_heartbeats
+from changemart.sources.records import bronze_columns, decode_changes, decode_heartbeats
 
-DEDUP_HORIZON = "24 hours"
+#: What tells decoded records apart.
+STORED_IDENTITY = ("kafka_topic", "kafka_partition", "kafka_offset")
 PRODUCTION_TRIGGER = {"processingTime": "15 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
 
 
-def bronze_stream(
-    records: DataFrame, entity: str, topic_prefix: str = DEFAULT_TOPIC_PREFIX, dedup_horizon: str = DEDUP_HORIZON
-) -> DataFrame:
-    """An entity's typed change rows, one per record, plus the date partition column."""
+def bronze_stream(records: DataFrame, entity: str, topic_prefix: str = DEFAULT_TOPIC_PREFIX) -> DataFrame:
+    """An entity's typed change rows plus the date partition column; copies go when it is appended."""
     spec = ENTITIES[entity]
     own = records.filter(F.col("topic") == spec.topic(topic_prefix))
-    once = own.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(list(RECORD_IDENTITY))
-    return decode_changes(once, spec, topic_prefix).withColumn(
-        "source_event_date", F.to_date("source_event_at")
-    )
+    return decode_changes(own, spec, topic_prefix).withColumn("source_event_date", F.to_date("source_event_at"))
 
 
-def heartbeat_stream(
-    records: DataFrame, topic: str = DEFAULT_HEARTBEAT_TOPIC, dedup_horizon: str = DEDUP_HORIZON
-) -> DataFrame:
-    """Decoded heartbeats, one per record; copies are removed on the small decoded rows."""
+def heartbeat_stream(records: DataFrame, topic: str = DEFAULT_HEARTBEAT_TOPIC) -> DataFrame:
+    """Decoded heartbeats plus the date partition column; copies go when they are appended."""
     decoded = decode_heartbeats(records.filter(F.col("topic") == topic))
-    return decoded.withWatermark("kafka_timestamp", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["kafka_partition", "kafka_offset"]
-    )
+    return decoded.withColumn("heartbeat_date", F.to_date("heartbeat_event_at"))
 
 
 def order_metrics_stream(
@@ -117,13 +110,54 @@ def start_parquet_sink(
     return writer.trigger(**(trigger or PRODUCTION_TRIGGER)).start(path)
 
 
+def start_history_sink(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    day: str,
+    identity: tuple[str, ...] = STORED_IDENTITY,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Append every record of a stream to a Parquet table once, partitioned by the column ``day``.
+
+    Copies carry the same commit time, so they fall on the same day: a micro-batch
+    needs comparing only with the stored rows of its own days. The same comparison
+    makes a batch that is run again after a failure append just what is missing.
+    """
+    schema = df.schema
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = batch.dropDuplicates(list(identity))
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        if not days:
+            return
+        try:
+            stored = batch.sparkSession.read.schema(schema).parquet(path)
+        except AnalysisException:  # the first batch finds no table
+            stored = None
+        if stored is not None:
+            same_days = F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() & F.lit(None in days))
+            rows = rows.join(stored.filter(same_days).select(*identity), list(identity), "left_anti")
+        rows.select(*schema.names).write.mode("append").partitionBy(day).parquet(path)
+
+    writer = df.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**(trigger or PRODUCTION_TRIGGER)).start()
+
+
 def finish(queries: list[StreamingQuery]) -> None:
-    """Wait for catch-up queries to end; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until all queries have ended; if one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            for q in list(running):
+                if q.awaitTermination(1):  # raises what the query failed with
+                    running.remove(q)
+    finally:
+        for q in running:
+            q.stop()
 
 
 def bronze_output_columns(entity: str) -> list[str]:

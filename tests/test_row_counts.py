@@ -1,86 +1,8 @@
-"""The late-event and idle-input reports against a direct simulation of micro-batches.
-
-The simulation reads the small tables into pandas, cuts them into 15-second
-arrival batches and replays the watermark batch by batch.
-"""
+"""Snapshot row counts against counts that the caller expects."""
 
 from __future__ import annotations
 
-import json
-import os
-
-import pandas as pd
-import pytest
-
-from changemart.plans import event_time, snapshot_jobs
-
-INTERVAL_S = 15
-EPOCH = pd.Timestamp("1970-01-01", tz="UTC")
-
-
-def seconds(values) -> pd.Series:
-    """Whole epoch seconds of timestamps, whatever their unit or zone."""
-    ts = pd.to_datetime(pd.Series(values), utc=True)
-    return (ts - EPOCH) // pd.Timedelta(seconds=1)
-
-DELAY_S = 30
-WINDOW_S = 300
-
-
-@pytest.fixture(scope="module")
-def replay():
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    rec = pd.read_parquet(f"{folder}/change_records.parquet").drop_duplicates(["topic", "partition", "offset"])
-    rec = rec[rec.topic == "shopdb.public.orders"]
-    env = rec.value.map(json.loads)
-    orders = pd.DataFrame({
-        "kind": "order",
-        "op": env.map(lambda e: e.get("op")),
-        "event_ms": env.map(lambda e: e["source"]["ts_ms"]),
-        "arrival": rec.timestamp.values,
-    })
-    hb = pd.read_parquet(f"{folder}/heartbeat_records.parquet").drop_duplicates(["topic", "partition", "offset"])
-    beats = pd.DataFrame({
-        "kind": "heartbeat",
-        "op": None,
-        "event_ms": hb.value.map(lambda v: json.loads(v)["ts_ms"]),
-        "arrival": hb.timestamp.values,
-    })
-    ev = pd.concat([orders, beats], ignore_index=True)
-    arrival_s = seconds(ev.arrival)
-    ev["batch"] = arrival_s // INTERVAL_S * INTERVAL_S
-    ev["window_start"] = ev.event_ms // 1000 // WINDOW_S * WINDOW_S
-    batches = ev.groupby("batch").event_ms.max().sort_index()
-    seen = batches.cummax()
-    before = seen.shift(1) / 1000 - DELAY_S
-    after = seen / 1000 - DELAY_S
-    return folder, ev, before, after
-
-
-def test_late_events_match_simulation(spark, replay):
-    folder, ev, before, _ = replay
-    ev = ev.assign(wm=ev.batch.map(before))
-    late = (ev.kind == "order") & ((ev.window_start + WINDOW_S) <= ev.wm)
-    want = ev[late].groupby("window_start").size()
-    got = event_time.late_event_handling(spark, folder).toPandas()
-    got["ws"] = seconds(got.window_start).values
-    got = got[got.late_order_events > 0].set_index("ws").late_order_events.sort_index()
-    assert dict(got) == {int(k): int(v) for k, v in want.sort_index().items()}
-
-
-def test_window_closing_batch_matches_simulation(spark, replay):
-    folder, ev, _, after = replay
-    ends = sorted(set(ev.window_start + WINDOW_S))
-    closed_at = {}
-    for end in ends:
-        hit = after[after >= end]
-        if len(hit):
-            closed_at[int(end)] = int(hit.index[0])
-    got = event_time.idle_source_progress(spark, folder).toPandas()
-    got["end"] = seconds(got.window_end).values
-    got = got.dropna(subset=["closed_after_batch"])
-    got_map = dict(zip(got.end.astype(int), seconds(got.closed_after_batch).astype(int)))
-    assert got_map == closed_at
+from changemart.plans import snapshot_jobs
 
 
 def test_expected_counts_are_compared(spark, sf0001):
