@@ -34,7 +34,7 @@ HEAD = np.dtype([("smallest", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 #: Ids after which a segment is closed.
 SEGMENT = 1 << 18
 #: Pieces of text whose ids a worker remembers at a time.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Words that are encoded as one text.
 TOGETHER = 100
 
