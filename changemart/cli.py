@@ -1,6 +1,8 @@
-"""Run one named job from the command line.
+r"""Run one named job from the command line.
 
     spark-submit --py-files changemart.zip changemart/cli.py JOB DATA_DIR [--out PATH] [--show N]
+    python -m changemart.cli metrics_by_name DATA_DIR --metrics order_count,cancellation_rate \
+        --group-by customer__country_name,metric_time__month --decimals 3
     python -m changemart.cli --list
 
 A job is any public function of the job modules taking (spark, data_dir).
@@ -16,10 +18,10 @@ import sys
 from types import ModuleType
 from typing import Callable
 
-from changemart.plans import bronze_jobs, event_time, jobs, refresh, reports, snapshot_jobs
+from changemart.plans import bronze_jobs, capture_jobs, event_time, jobs, refresh, reports, snapshot_jobs
 from changemart.streaming import jobs as stream_jobs
 
-JOB_MODULES: tuple[ModuleType, ...] = (jobs, reports, refresh, snapshot_jobs, event_time, bronze_jobs, stream_jobs)
+JOB_MODULES: tuple[ModuleType, ...] = (jobs, reports, refresh, snapshot_jobs, event_time, bronze_jobs, capture_jobs, stream_jobs)
 
 
 def available_jobs() -> dict[str, Callable]:
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    names = lambda text: tuple(filter(None, text.split(",")))
+    parser.add_argument("--metrics", type=names, help="for metrics_by_name: declared metrics, joined by commas")
+    parser.add_argument("--group-by", type=names, help="for metrics_by_name: declared dimensions, joined by commas")
+    parser.add_argument("--decimals", type=int, help="for metrics_by_name: decimal places of the results")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -51,10 +57,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"give a job and a data folder; jobs: {', '.join(sorted(registry))}")
+    request = {k: v for k in ("metrics", "group_by", "decimals") if (v := getattr(args, k)) is not None}
+    if unused := request.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unused))}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"changemart-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **request)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

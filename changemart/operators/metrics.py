@@ -29,6 +29,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COUNT = "count"
 SUM = "sum"
@@ -60,7 +61,10 @@ class Ratio:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A group-by column: an expression on the fact, or on an entity's table."""
+    """A group-by column: an expression on the fact, or on an entity's table.
+
+    A dimension of the entity that a fact holds one row of is read from the fact itself.
+    """
 
     name: str
     expr: Callable[[], Column]
@@ -73,6 +77,7 @@ class Entity:
 
     name: str
     key: str
+    table: str = ""
 
 
 @dataclass
@@ -83,6 +88,7 @@ class SemanticModel:
     entity_tables: dict[str, Callable[[], DataFrame]]
     metrics: dict[str, Metric] = field(default_factory=dict)
     ratios: dict[str, Ratio] = field(default_factory=dict)
+    dimensions: dict[str, Dimension] = field(default_factory=dict)
 
     def simple_inputs(self, names: list[str]) -> list[Metric]:
         """The simple metrics a request needs, ratio inputs included, in request order."""
@@ -167,11 +173,12 @@ def aggregate_fact(
     rows = model.facts[fact]()
     if metrics and all(m.where for m in metrics):
         rows = rows.filter(reduce(lambda a, b: a | b, [_flag(m) for m in metrics]))
-    local = [d for d in group_by if d.entity is None]
-    via = sorted({d.entity for d in group_by if d.entity is not None})
+    local = [d for d in group_by if d.entity in (None, model.fact_entities[fact][0])]
+    via = sorted({d.entity for d in group_by if d not in local})
     for e in via:
         if e not in model.fact_entities[fact]:
-            raise ValueError(f"fact {fact} has no entity {e}")
+            unreachable = ", ".join(d.name for d in group_by if d.entity == e)
+            raise ValueError(f"{unreachable} cannot be reached from {fact}, which has no {e}")
     names = [d.name for d in group_by]
     if not via:
         grouped = rows.groupBy(*[d.expr().alias(d.name) for d in local])
@@ -242,7 +249,22 @@ def query_metrics(
     result = combined.select(*names, *outputs)
     if decimals is None:
         return result
-    fractional = {f.name for f in result.schema.fields if f.dataType.typeName() in ("decimal", "double")}
-    return result.select(
-        *[F.round(F.col(c), decimals).alias(c) if c in fractional and c not in names else F.col(c) for c in result.columns]
-    )
+
+    def rounded(column: T.StructField) -> Column:
+        value = F.round(column.name, decimals)
+        if column.name not in names and isinstance(column.dataType, T.DoubleType):
+            return value.alias(column.name)
+        if column.name not in names and isinstance(column.dataType, T.DecimalType):
+            return value.cast(T.DecimalType(38, min(decimals, column.dataType.scale))).alias(column.name)
+        return F.col(column.name)
+
+    return result.select(*map(rounded, result.schema.fields))
+
+
+def query_by_name(model: SemanticModel, metrics: list[str], group_by: list[str], decimals: int | None = None) -> DataFrame:
+    """`query_metrics` with dimensions by their declared names; unknown names are refused."""
+    known_metrics = {**model.metrics, **model.ratios}
+    for kind, names, known in (("metric", metrics, known_metrics), ("dimension", group_by, model.dimensions)):
+        if unknown := [n for n in names if n not in known]:
+            raise ValueError(f"no {kind} is called {', '.join(unknown)}; there are {', '.join(sorted(known))}")
+    return query_metrics(model, list(metrics), [model.dimensions[n] for n in group_by], decimals)

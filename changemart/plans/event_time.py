@@ -25,7 +25,7 @@ from changemart.tables.publish import VersionedTables
 WINDOW_TABLE = "order_metrics_5m"
 
 
-def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded heartbeats, one per record.
 
     Copies are removed after decoding: every decoded column is fixed-width, so
@@ -39,7 +39,7 @@ def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = RetailBuild(spark, data_dir).bronze("orders", drop_copies=False)
     orders = orders.dropDuplicates(["kafka_topic", "kafka_partition", "kafka_offset"])
-    return merge_events(orders, _heartbeats(spark, data_dir))
+    return merge_events(orders, heartbeats(spark, data_dir))
 
 
 def order_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:

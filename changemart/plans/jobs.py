@@ -56,6 +56,11 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return RetailBuild(spark, data_dir).customers_current
 
 
+def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's profile, with the time in which it held."""
+    return silver.customer_versions(RetailBuild(spark, data_dir).staged("customers", drop_copies=False))
+
+
 def products_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products: the newest event per product unless it is a delete."""
     return RetailBuild(spark, data_dir).products_current

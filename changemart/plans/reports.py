@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changemart.functions.cdc import is_delete
 from changemart.functions.dates import seconds_between
 from changemart.functions.text import ORDER_STATUSES, country_name
-from changemart.operators.metrics import query_metrics
+from changemart.operators.metrics import query_by_name, query_metrics
 from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.plans import semantic as sm
 from changemart.plans.build import RetailBuild
@@ -153,6 +153,37 @@ def order_metrics_by_customer_cohort(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def metrics_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: tuple[str, ...] = ("order_count", "gross_order_value", "average_non_cancelled_order_value"),
+    group_by: tuple[str, ...] = ("customer__full_name", "retail_order__is_cancelled"),
+    decimals: int = 2,
+) -> DataFrame:
+    """Any declared metrics, grouped by any declared dimensions, rounded as asked."""
+    return query_by_name(_model(spark, data_dir), list(metrics), list(group_by), decimals)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders that are not cancelled hold both products of a pair, for every pair that occurs.
+
+    The lines of an order already lie together after the join that builds the
+    fact, so its products are gathered without another shuffle.
+    """
+    lines = RetailBuild(spark, data_dir).fct_order_items.filter("order_status <> 'CANCELLED' and product_id is not null")
+    products = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    later = lambda i: F.slice("products", i + 2, F.size("products"))
+    pairs = F.transform(
+        "products",
+        lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("product_id_a"), b.alias("product_id_b"))),
+    )
+    return (
+        products.select(F.explode(F.flatten(pairs)).alias("pair"))
+        .groupBy("pair.product_id_a", "pair.product_id_b")
+        .agg(F.count("*").alias("order_count"))
+    )
+
+
 def metrics_on_time_spine(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Gap-free daily order count and gross value over the calendar (opt-in).
 

@@ -85,11 +85,13 @@ ORDER_FACT_METRICS = [
 ITEM_FACT_METRICS = [m.name for m in ITEM_METRICS]
 
 ENTITIES = {
-    "customer": Entity("customer", "customer_id"),
-    "product": Entity("product", "product_id"),
-    "retail_order": Entity("retail_order", "order_id"),
+    "customer": Entity("customer", "customer_id", "dim_customers"),
+    "product": Entity("product", "product_id", "dim_products"),
+    "retail_order": Entity("retail_order", "order_id", "fct_orders"),
+    "order_item": Entity("order_item", "order_item_id", "fct_order_items"),
 }
 
+# Entities that each fact names; it holds one row for each of the first.
 FACT_ENTITIES = {
     "orders": ("retail_order", "customer"),
     "order_items": ("order_item", "retail_order", "customer", "product"),
@@ -109,6 +111,14 @@ ORDER_STATUS = Dimension("order_status", lambda: F.col("order_status"))
 METRIC_DAY = Dimension("metric_time__day", lambda: F.col("order_date"))
 METRIC_MONTH = Dimension("metric_time__month", lambda: F.trunc(F.col("order_date"), "month"))
 
+# Columns of each entity's table that requests may group by, as <entity>__<column>.
+ENTITY_DIMENSIONS = {
+    "retail_order": ("order_date", "order_status", "is_cancelled", "is_delivered"),
+    "order_item": ("order_date", "order_status"),
+    "customer": ("customer_since_date", "full_name", "country_name"),
+    "product": ("product_created_date", "product_name", "product_category"),
+}
+
 TIME_GRAINS = ("day", "week", "month", "quarter", "year")
 
 
@@ -121,6 +131,16 @@ def metric_time(grain: str) -> Dimension:
     return Dimension(f"metric_time__{grain}", lambda: F.date_trunc(grain, F.col("order_date")).cast("date"))
 
 
+def declared_dimensions() -> dict[str, Dimension]:
+    """Every dimension that a request can name: those of the entities, and the order date at each grain."""
+    of_entities = [
+        Dimension(f"{entity}__{column}", lambda column=column: F.col(column), entity)
+        for entity, columns in ENTITY_DIMENSIONS.items()
+        for column in columns
+    ]
+    return {d.name: d for d in [*of_entities, *map(metric_time, TIME_GRAINS)]}
+
+
 def retail_model(
     fct_orders: DataFrame,
     fct_order_items: DataFrame,
@@ -136,8 +156,9 @@ def retail_model(
             "customer": lambda: dim_customers,
             "product": lambda: dim_products,
             "retail_order": lambda: fct_orders,
+            "order_item": lambda: fct_order_items,
         },
         metrics={m.name: m for m in [*ORDER_METRICS, *ITEM_METRICS]},
         ratios={r.name: r for r in RATIOS},
+        dimensions=declared_dimensions(),
     )
-

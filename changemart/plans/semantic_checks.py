@@ -2,101 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changemart.operators.metrics import SemanticModel, query_metrics
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("object_kind", T.StringType()),
-        T.StructField("object_name", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("resolved", T.BooleanType()),
-        T.StructField("repeated_keys", T.LongType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
+REPORT = "object_kind string, object_name string, table_name string, resolved boolean, repeated_keys long, message string"
 
-DIMENSIONS_BY_TABLE = {
-    "fct_orders": ["order_date", "order_status", "is_cancelled", "is_delivered"],
-    "fct_order_items": ["order_date", "order_status"],
-    "dim_customers": ["customer_since_date", "full_name", "country_name"],
-    "dim_products": ["product_created_date", "product_name", "product_category"],
-}
 
-PRIMARY_ENTITIES = {
-    "fct_orders": ("retail_order", "order_id"),
-    "fct_order_items": ("order_item", "order_item_id"),
-    "dim_customers": ("customer", "customer_id"),
-    "dim_products": ("product", "product_id"),
-}
+def problem(resolve: Callable[[], DataFrame]) -> str | None:
+    """Why an expression does not resolve on the tables there are; None if it does. Nothing is read for it."""
+    try:
+        resolve()
+    except (AnalysisException, KeyError, ValueError) as error:
+        return str(error)
+    return None
 
 
 def validate(model: SemanticModel) -> DataFrame:
-    tables = {
-        "fct_orders": model.facts["orders"](),
-        "fct_order_items": model.facts["order_items"](),
-        "dim_customers": model.entity_tables["customer"](),
-        "dim_products": model.entity_tables["product"](),
-    }
-    spark: SparkSession = tables["fct_orders"].sparkSession
-    parts: list[DataFrame] = []
-
-    def failed(kind: str, name: str, table: str, err: Exception) -> DataFrame:
-        return spark.createDataFrame([(kind, name, table, False, None, str(err))], REPORT_SCHEMA)
-
-    for table, (entity, key) in PRIMARY_ENTITIES.items():
-        df = tables[table]
-        try:
-            repeated = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1")
-            parts.append(
-                repeated.agg(F.count(F.lit(1)).alias("repeated_keys")).select(
-                    F.lit("entity").alias("object_kind"),
-                    F.lit(entity).alias("object_name"),
-                    F.lit(table).alias("table_name"),
-                    (F.col("repeated_keys") == 0).alias("resolved"),
-                    F.col("repeated_keys"),
-                    F.lit(None).cast("string").alias("message"),
+    """One row per declared entity, dimension and metric, and whether it resolves.
+
+    An entity resolves if it is defined, its key exists and no two rows of its
+    table share one. Dimensions and metrics resolve if the tables have the columns
+    they need. Each table is read once, and only its key.
+    """
+    table = lambda entity: model.entities[entity].table if entity in model.entities else None
+    rows, keys = [], []
+    named = dict.fromkeys([*model.entities, *(e for of_fact in model.fact_entities.values() for e in of_fact)])
+    for name in named:
+        message = problem(lambda: model.entity_tables[name]().select(model.entities[name].key))
+        if message is None:
+            key = F.col(model.entities[name].key)
+            repeated = model.entity_tables[name]().filter(key.isNotNull()).groupBy(key).count().filter("count > 1")
+            keys.append(
+                repeated.agg(F.count("*").alias("repeated_keys")).select(
+                    F.lit("entity").alias("object_kind"), F.lit(name).alias("object_name"), F.lit(table(name)).alias("table_name"),
+                    (F.col("repeated_keys") == 0).alias("resolved"), "repeated_keys", F.lit(None).cast("string").alias("message"),
                 )
             )
-        except Exception as err:
-            parts.append(failed("entity", entity, table, err))
-    for table, dims in DIMENSIONS_BY_TABLE.items():
-        for dim in dims:
-            try:
-                probe = tables[table].groupBy(dim).agg(F.count(F.lit(1)).alias("_n"))
-                parts.append(
-                    probe.agg(F.count(F.lit(1)).alias("_groups")).select(
-                        F.lit("dimension").alias("object_kind"),
-                        F.lit(dim).alias("object_name"),
-                        F.lit(table).alias("table_name"),
-                        F.lit(True).alias("resolved"),
-                        F.lit(None).cast("long").alias("repeated_keys"),
-                        F.lit(None).cast("string").alias("message"),
-                    )
-                )
-            except Exception as err:
-                parts.append(failed("dimension", dim, table, err))
+        else:
+            rows.append(("entity", name, table(name), False, None, message))
+    for name, dimension in model.dimensions.items():
+        owners = [dimension.entity] if dimension.entity else [of_fact[0] for of_fact in model.fact_entities.values()]
+        for owner in owners:
+            message = problem(lambda: model.entity_tables[owner]().select(dimension.expr()))
+            rows.append(("dimension", name, table(owner), message is None, None, message))
     for name in [*model.metrics, *model.ratios]:
-        fact = model.metrics[name].fact if name in model.metrics else model.metrics[model.ratios[name].numerator].fact
-        table = "fct_orders" if fact == "orders" else "fct_order_items"
-        try:
-            value = query_metrics(model, [name])
-            parts.append(
-                value.select(
-                    F.lit("metric").alias("object_kind"),
-                    F.lit(name).alias("object_name"),
-                    F.lit(table).alias("table_name"),
-                    F.lit(True).alias("resolved"),
-                    F.lit(None).cast("long").alias("repeated_keys"),
-                    F.lit(None).cast("string").alias("message"),
-                )
-            )
-        except Exception as err:
-            parts.append(failed("metric", name, table, err))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        simple = model.metrics.get(name) or model.metrics.get(model.ratios[name].numerator)
+        message = problem(lambda: query_metrics(model, [name]))
+        rows.append(("metric", name, simple and table(model.fact_entities[simple.fact][0]), message is None, None, message))
+    spark = next(iter(model.facts.values()))().sparkSession
+    return reduce(DataFrame.unionByName, keys, spark.createDataFrame(rows, REPORT))

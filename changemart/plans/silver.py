@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changemart.functions.cdc import processing_time
 from changemart.functions.dates import seconds_between
 from changemart.functions.text import history_status, normalize_order_status, transition_type
-from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
+from changemart.operators.state import ascending_events, drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.schemas import CURRENT_LINEAGE_COLUMNS, ENTITIES
 
 
@@ -104,3 +104,36 @@ def order_status_history(staged_orders: DataFrame, copies_removed: bool = False,
         "ingested_at": processing_time(ingested_at),
     }
     return rows.select(*[derived.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
+
+
+PROFILE_COLUMNS = ("first_name", "last_name", "email", "country_name")
+
+
+def customer_versions(staged_customers: DataFrame) -> DataFrame:
+    """Every version of each customer's profile, and when it held.
+
+    A version starts with the event that brought it and ends with the next one
+    that differs, deletes included. Copies and repeated changes add none. All
+    steps use one shuffle by customer and one sort.
+    """
+    events = ascending_events("customer_id")
+    exists = F.coalesce(F.col("cdc_operation") != "d", F.lit(False))
+    states = staged_customers.withColumn("_profile", F.when(exists, F.struct(*PROFILE_COLUMNS)))
+    starts = (
+        states.withColumn("_number", F.row_number().over(events))
+        .withColumn("_before", F.lag("_profile").over(events))
+        .filter((F.col("_number") == 1) | ~F.col("_before").eqNullSafe(F.col("_profile")))
+    )
+    return (
+        starts.withColumn("valid_to", F.lead("source_event_at").over(events))
+        .withColumn("is_current", F.lead(F.lit(True)).over(events).isNull())
+        .filter(F.col("_profile").isNotNull())
+        .select(
+            "customer_id",
+            F.row_number().over(events).alias("version_number"),
+            *PROFILE_COLUMNS,
+            F.col("source_event_at").alias("valid_from"),
+            "valid_to",
+            "is_current",
+        )
+    )

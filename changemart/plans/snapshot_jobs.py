@@ -16,6 +16,7 @@ from changemart.tables.publish import VersionedTables
 
 DEFAULT_ENCODE_AS_OF = "2026-11-01T00:00:00Z"
 DEFAULT_BACKFILL_AS_OF = "2026-12-01T00:00:00Z"
+DEFAULT_EXTRACT_AS_OF = "2026-11-20T00:00:00Z"
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -94,20 +95,32 @@ def backfilled_keys(log: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BACKFILL_AS_OF) -> DataFrame:
-    """Backfill the customers change log with snapshot reads for customers it never names.
+def backfilled_log(spark: SparkSession, data_dir: str, customers: DataFrame, as_of: str) -> DataFrame:
+    """The customers change log with snapshot reads for those of ``customers`` that it never names.
 
-    The customers topic's records are first written as a log of their own
-    under the shared root (the input extract is never modified); the backfill
-    is appended to that log, and the log is returned key by key.
+    The topic's records are first written as a log of their own under the shared
+    root (the input extract is never modified); the backfill is appended to that log.
     """
-    use_utc(spark)
-    src = SourceTables(spark, data_dir)
-    spec = ENTITIES["customers"]
+    topic = ENTITIES["customers"].topic()
     log_path = f"{new_run_folder(spark, 'backfill')}/change_records"
-    src.change_records().filter(F.col("topic") == spec.topic()).write.mode("errorifexists").parquet(log_path)
-    append_backfill(spark, src.snapshot("customers"), log_path, "customers", as_of)
-    return backfilled_keys(spark.read.schema(RECORD_SCHEMA).parquet(log_path), "customers")
+    records = SourceTables(spark, data_dir).change_records()
+    records.filter(F.col("topic") == topic).write.mode("errorifexists").parquet(log_path)
+    append_backfill(spark, customers, log_path, "customers", as_of)
+    return spark.read.schema(RECORD_SCHEMA).parquet(log_path)
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BACKFILL_AS_OF) -> DataFrame:
+    """Backfill the customers change log from the snapshot, and return the log key by key."""
+    use_utc(spark)
+    snapshot = SourceTables(spark, data_dir).snapshot("customers")
+    return backfilled_keys(backfilled_log(spark, data_dir, snapshot, as_of), "customers")
+
+
+def backfilled_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_EXTRACT_AS_OF) -> DataFrame:
+    """The typed customers history after a backfill from the later extract, read at ``as_of``."""
+    use_utc(spark)
+    extract = SourceTables(spark, data_dir).customer_extract()
+    return decode_changes(drop_copies(backfilled_log(spark, data_dir, extract, as_of)), ENTITIES["customers"])
 
 
 REPLACE_SCHEMA = T.StructType(
@@ -130,19 +143,31 @@ def replace_snapshot(
     The four tables are written as they were read, repeated rows included, into
     a fresh version folder; the validations read that version. Readers switch
     to it in one step, or keep the previous version untouched on failure.
+    ``expected`` holds row counts by table name; by default those of ``tables``.
     """
     use_utc(spark)
     store = VersionedTables(spark, target_root)
-    version = store.new_version()
-    written = {}
+    version, written = write_snapshot(store, tables)
+    return publish_if_valid(store, version, written, expected or counted(tables))
+
+
+def counted(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {r.table_name: r.row_count for r in snap.row_counts(tables).collect()}
+
+
+def write_snapshot(store: VersionedTables, tables: dict[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
+    """Write the tables as a version that no reader sees yet; returns its name and its tables."""
+    version, written = store.new_version(), {}
     for entity, df in tables.items():
         path = store.table_path(version, ENTITIES[entity].snapshot_table)
         df.write.mode("errorifexists").parquet(path)
-        written[entity] = spark.read.schema(df.schema).parquet(path)
-    counts = snap.row_counts(written)
-    if expected is None:
-        expected = {r.table_name: r.row_count for r in counts.collect()}
-    rc = snap.compare_row_counts(counts, expected).agg(F.count_if(~F.col("matches")).alias("f"))
+        written[entity] = store.spark.read.schema(df.schema).parquet(path)
+    return version, written
+
+
+def publish_if_valid(store: VersionedTables, version: str, written: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
+    """Validate a written version and let readers switch to it only if it has no failure; returns the checks."""
+    rc = snap.compare_row_counts(snap.row_counts(written), expected).agg(F.count_if(~F.col("matches")).alias("f"))
     ri = snap.referential_integrity(written).agg(F.sum("orphan_count").alias("f"))
     sc = snap.source_constraints(written).agg(F.sum("violations").alias("f"))
     results = {
@@ -153,7 +178,24 @@ def replace_snapshot(
     if ok:
         store.publish(version)
     rows = [(k, int(v), v == 0) for k, v in results.items()] + [("published", 0, ok)]
-    return spark.createDataFrame(rows, REPLACE_SCHEMA)
+    return store.spark.createDataFrame(rows, REPLACE_SCHEMA)
+
+
+def load_csv_snapshot(spark: SparkSession, folder: str, target_root: str, expected: dict[str, int]) -> DataFrame:
+    """Load four CSV tables, ``<folder>/<table>.csv``, and report per column what was loaded.
+
+    The snapshot is published under ``target_root`` if it is valid and its row
+    counts are the ``expected`` ones; otherwise readers keep the version before it.
+    """
+    use_utc(spark)
+    store = VersionedTables(spark, target_root)
+    delivered = {
+        name: snap.read_snapshot_csv(spark, f"{folder.rstrip('/')}/{spec.snapshot_table}.csv", spec, multi_line=True)
+        for name, spec in ENTITIES.items()
+    }
+    version, written = write_snapshot(store, delivered)
+    publish_if_valid(store, version, written, expected)
+    return snap.column_counts(written)
 
 
 def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -944,3 +944,121 @@ FROM fct_orders f LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
 WHERE f.customer_id IS NOT NULL
 GROUP BY f.customer_id
 """
+
+QUERIES["query_metrics"] = f"""{_STAR}
+SELECT c.full_name AS customer__full_name, is_cancelled AS retail_order__is_cancelled,
+  count(*) AS order_count, coalesce(sum(order_amount), 0) AS gross_order_value,
+  {_mean("sum(order_amount) FILTER (WHERE NOT is_cancelled)", "count(order_amount) FILTER (WHERE NOT is_cancelled)", 2)}
+    AS average_non_cancelled_order_value
+FROM fct_orders o LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
+QUERIES["products_bought_together"] = f"""{_STAR},
+bought AS (
+  SELECT DISTINCT order_id, product_id FROM fct_order_items
+  WHERE order_status <> 'CANCELLED' AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS order_count
+FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2
+"""
+
+_CUSTOMER_EVENTS = """(PARTITION BY customer_id
+    ORDER BY source_event_at ASC NULLS FIRST, source_lsn ASC NULLS FIRST, kafka_offset ASC NULLS FIRST)"""
+QUERIES["customers_history"] = f"""WITH {_stg('customers')},
+profiles AS (
+  SELECT *, CASE WHEN cdc_operation <> 'd' THEN row(first_name, last_name, email, country_name) END AS profile
+  FROM stg_customers
+),
+marked AS (
+  SELECT *, row_number() OVER {_CUSTOMER_EVENTS} AS n, lag(profile) OVER {_CUSTOMER_EVENTS} AS before FROM profiles
+),
+states AS (
+  SELECT *, lead(source_event_at) OVER {_CUSTOMER_EVENTS} AS valid_to, lead(n) OVER {_CUSTOMER_EVENTS} IS NULL AS is_current
+  FROM marked WHERE n = 1 OR before IS DISTINCT FROM profile
+)
+SELECT customer_id, row_number() OVER {_CUSTOMER_EVENTS} AS version_number, first_name, last_name, email, country_name,
+  source_event_at AS valid_from, valid_to, is_current
+FROM states WHERE profile IS NOT NULL
+"""
+
+_EXTRACT_AS_OF = "TIMESTAMP '2026-11-20 00:00:00'"
+QUERIES["bronze_backfilled_customers"] = f"""WITH {_log('customers')}
+SELECT operation, customer_id, first_name, last_name, email, country, created_at, updated_at, kafka_topic, source_event_at
+FROM customers_log
+UNION ALL
+SELECT 'r', customer_id, first_name, last_name, email, country, timezone('UTC', created_at), timezone('UTC', updated_at),
+  '{TOPIC_PREFIX}.customers', {_EXTRACT_AS_OF}
+FROM customer_extract
+WHERE customer_id NOT IN (SELECT customer_id FROM customers_log WHERE customer_id IS NOT NULL)
+"""
+
+_COMPARED = ("first_name", "last_name", "email", "country", "created_at", "updated_at")
+_DIFFERING = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _COMPARED)
+QUERIES["source_state_reconciliation"] = f"""WITH {_log('customers')},
+replica AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY source_event_at DESC NULLS LAST, source_lsn DESC NULLS LAST, kafka_offset DESC NULLS LAST) AS rn
+    FROM customers_log WHERE source_event_at <= {_EXTRACT_AS_OF}
+  ) WHERE rn = 1 AND operation <> 'd'
+),
+source AS (
+  SELECT * REPLACE (timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at)
+  FROM customer_extract
+),
+compared AS (
+  SELECT coalesce(s.customer_id, r.customer_id) AS customer_id,
+    CASE WHEN r.customer_id IS NULL THEN 'missing' WHEN s.customer_id IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+    concat_ws(',', {_DIFFERING}) AS columns, s.updated_at AS source_updated_at, r.updated_at AS replica_updated_at
+  FROM source s FULL JOIN replica r ON s.customer_id = r.customer_id
+)
+SELECT customer_id, difference, CASE WHEN difference = 'changed' THEN columns END AS changed_columns,
+  source_updated_at, replica_updated_at
+FROM compared WHERE columns <> ''
+"""
+
+QUERIES["capture_outages"] = f"""WITH {_HEARTBEATS},
+gaps AS (
+  SELECT ts_ms AS a, lead(ts_ms) OVER (ORDER BY ts_ms) AS b FROM heartbeats WHERE ts_ms IS NOT NULL
+),
+changes AS (
+  SELECT CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS ts_ms, timezone('UTC', "timestamp") AS arrived
+  FROM (SELECT DISTINCT * FROM change_records) r WHERE topic LIKE '{TOPIC_PREFIX}.%'
+)
+SELECT epoch_ms(a) AS outage_start, epoch_ms(b) AS outage_end, (b - a) // 1000 AS silent_seconds,
+  count(c.arrived) AS changes_committed, max(c.arrived) AS last_arrived_at
+FROM gaps LEFT JOIN changes c ON c.ts_ms > a AND c.ts_ms < b
+WHERE b - a > 60000
+GROUP BY a, b
+"""
+
+QUERIES["window_arrival_lag"] = f"""WITH {_log('orders')},
+{_HEARTBEATS},
+arrivals AS (
+  SELECT source_event_at AS event_at, kafka_timestamp FROM orders_log
+  UNION ALL
+  SELECT heartbeat_event_at, kafka_timestamp FROM heartbeats
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, event_at) AS window_start, time_bucket(INTERVAL 5 MINUTE, event_at) + INTERVAL 5 MINUTE AS window_end,
+  count(*) AS event_count, max(kafka_timestamp) AS last_arrived_at,
+  epoch_ms(max(kafka_timestamp)) - epoch_ms(time_bucket(INTERVAL 5 MINUTE, event_at) + INTERVAL 5 MINUTE) AS arrival_lag_ms
+FROM arrivals WHERE event_at IS NOT NULL GROUP BY time_bucket(INTERVAL 5 MINUTE, event_at)
+"""
+
+QUERIES["realtime_vs_current_orders"] = f"""WITH {_current('orders')},
+{_FCT_ORDERS},
+live AS (
+  SELECT CAST(source_event_at AS DATE) AS day, count(*) AS n, coalesce(sum(total_amount), 0) AS amount
+  FROM orders_log WHERE operation = 'c' AND source_event_at IS NOT NULL GROUP BY 1
+),
+now AS (
+  SELECT order_date AS day, count(*) AS n, coalesce(sum(order_amount), 0) AS amount
+  FROM fct_orders WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(l.day, n.day) AS order_day, coalesce(l.n, 0) AS realtime_order_count, coalesce(l.amount, 0) AS realtime_revenue,
+  coalesce(n.n, 0) AS current_order_count, coalesce(n.amount, 0) AS current_order_value,
+  coalesce(l.n, 0) - coalesce(n.n, 0) AS count_difference, coalesce(l.amount, 0) - coalesce(n.amount, 0) AS value_difference
+FROM live l FULL JOIN now n ON l.day = n.day
+"""

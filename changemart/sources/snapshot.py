@@ -74,6 +74,27 @@ def compare_row_counts(counts: DataFrame, expected: dict[str, int]) -> DataFrame
     )
 
 
+def column_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, values that are neither NULL nor empty, and distinct ones among these.
+
+    Every column is read and grouped by itself, so no row is copied for its distinct count.
+    """
+    parts = []
+    for entity, df in tables.items():
+        for column in df.columns:
+            value = F.col(column)
+            filled = value.isNotNull() & (value.cast("string") != "")
+            per_value = df.groupBy(value.alias("_value"), filled.alias("_filled")).agg(F.count("*").alias("_rows"))
+            parts.append(
+                per_value.agg(
+                    F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("_filled"), F.col("_rows"))), F.lit(0)).alias("filled_count"),
+                    F.count_if("_filled").alias("distinct_count"),
+                ).select(F.lit(ENTITIES[entity].snapshot_table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose foreign key is NULL or has no parent, one row per child row."""
     parts = []

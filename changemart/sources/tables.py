@@ -13,6 +13,7 @@ from changemart.schemas import ENTITIES, RECORD_SCHEMA
 
 CHANGE_RECORDS = "change_records"
 HEARTBEAT_RECORDS = "heartbeat_records"
+CUSTOMER_EXTRACT = "customer_extract"
 #: Session setting: tasks that decode raw records.
 RECORD_PARTITIONS = "spark.changemart.recordPartitions"
 
@@ -54,6 +55,10 @@ class SourceTables:
     def snapshots(self) -> dict[str, DataFrame]:
         return {name: self.snapshot(name) for name in ENTITIES}
 
+    def customer_extract(self) -> DataFrame:
+        """The source's customers table as it was read again at a later time."""
+        return self.spark.read.schema(ENTITIES["customers"].snapshot_schema).parquet(self.path(CUSTOMER_EXTRACT))
+
     def stream(self, name: str) -> DataFrame:
         """The named record table as a file stream.
 

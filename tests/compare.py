@@ -15,6 +15,7 @@ TABLES = (
     "shop_products",
     "shop_orders",
     "shop_order_items",
+    "customer_extract",
 )
 
 

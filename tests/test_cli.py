@@ -18,3 +18,10 @@ def test_runs_a_job_into_a_new_path(spark, tmp_path, sf0001):
     out = os.path.join(str(tmp_path), uuid.uuid4().hex)
     assert cli.main(["snapshot_row_counts", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 4
+
+
+def test_runs_a_metric_request(spark, tmp_path, sf0001):
+    out = os.path.join(str(tmp_path), uuid.uuid4().hex)
+    request = ["--metrics", "order_count,delivery_rate", "--group-by", "metric_time__month", "--decimals", "3"]
+    assert cli.main(["metrics_by_name", sf0001, *request, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["metric_time__month", "order_count", "delivery_rate"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changemart.plans import bronze_jobs, event_time, jobs, refresh, reports, snapshot_jobs
+from changemart.plans import bronze_jobs, capture_jobs, event_time, jobs, refresh, reports, snapshot_jobs
 from changemart.plans.sql_reference import QUERIES
 from changemart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duckdb_rows
@@ -70,6 +70,14 @@ JOBS = {
     "product_price_history": reports.product_price_history,
     "current_order_totals": reports.current_order_totals,
     "customer_order_recency": reports.customer_order_recency,
+    "query_metrics": reports.metrics_by_name,
+    "products_bought_together": reports.products_bought_together,
+    "customers_history": jobs.customers_history,
+    "bronze_backfilled_customers": snapshot_jobs.backfilled_customers,
+    "capture_outages": capture_jobs.capture_outages,
+    "window_arrival_lag": capture_jobs.window_arrival_lag,
+    "source_state_reconciliation": capture_jobs.source_state_reconciliation,
+    "realtime_vs_current_orders": capture_jobs.realtime_vs_current_orders,
     "staging_checks": refresh.staging_checks,
     "silver_checks": refresh.silver_checks,
     "gold_checks": refresh.gold_checks,
