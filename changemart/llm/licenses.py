@@ -50,6 +50,8 @@ CUE = re.compile(r"licen[sc]|permission is|public domain|redistribution and use"
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 #: Words on either side of a cue that belong to its passage.
 AROUND = 24
+#: Tasks over which the files of one folder are spread when they inherit.
+SPREAD = 16
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
 
@@ -145,7 +147,10 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
         .groupBy("folder")
         .agg(F.max_by("inherited", F.length("above")).alias("inherited"))
     )
-    return own.withColumn("folder", folder).join(nearest, "folder", "left").select(
+    # A folder may hold a large share of all files, so its row is repeated and its files are dealt to the copies.
+    nearest = nearest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = own.withColumn("folder", folder).withColumn("part", F.pmod(F.xxhash64("path"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(nearest, ["folder", "part"], "left").select(
         *(F.col("row")[c].alias(c) for c in others),
         F.coalesce("license", "inherited").alias("license"),
         F.when(F.col("license").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("basis"),
