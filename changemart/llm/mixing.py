@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemart.llm.sharding import group_key
-from changemart.llm.steps import hash_bin, running_total, word_count, written
+from changemart.llm.steps import SPACES, hash_bin, running_total, word_count, written
 
 #: Weights dealt to the sources in turn, by name.
 WEIGHTS = (3, 1, 2)
@@ -154,7 +154,7 @@ def take(mixture: DataFrame, text_col: str = "text") -> DataFrame:
     """
     uses = F.expr("taken div greatest(size, 1)")
     part = F.expr("taken % greatest(size, 1)")
-    pieces = F.split(F.ltrim(F.col(text_col)), r"(?<=\s)(?=\S)")
+    pieces = F.split(F.ltrim(F.col(text_col), F.lit(SPACES)), r"(?<=\s)(?=\S)")
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_part").cast("int")), "")
     columns = [c for c in mixture.columns if c not in ("size", "source_size", "target", "taken")]
     return (
