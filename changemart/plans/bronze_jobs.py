@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemart.operators.state import descending_events
-from changemart.schemas import ENTITIES
+from changemart.schemas import ENTITIES, EVENT_ORDER
 from changemart.session import new_run_folder, use_utc
 from changemart.sources.records import envelope_metadata
 from changemart.sources.tables import SourceTables
@@ -65,12 +65,18 @@ def retained_history(
     """Rows newer than ``as_of`` minus ``days``, plus each key's newest row whatever its age.
 
     Keeping the newest row per key means current state rebuilt from the kept
-    rows equals current state from the full history.
+    rows equals current state from the full history. Newest rows are found on the
+    ordering columns alone; whole rows are looked up only among the expired ones.
     """
     cutoff = F.date_sub(F.lit(str(as_of)).cast("date"), days)
-    ranked = bronze.withColumn("_rank", F.row_number().over(descending_events(key)))
-    kept = ranked.filter((F.to_date("source_event_at") > cutoff) | (F.col("_rank") == 1))
-    return kept.drop("_rank")
+    recent = F.coalesce(F.to_date("source_event_at") > cutoff, F.lit(False))
+    newest = (
+        bronze.select(key, *EVENT_ORDER, "kafka_partition", "cdc_event_id")
+        .withColumn("_rank", F.row_number().over(descending_events(key)))
+        .filter((F.col("_rank") == 1) & ~recent)
+    )
+    expired = bronze.filter(~recent).join(newest.select("cdc_event_id"), "cdc_event_id", "left_semi")
+    return bronze.filter(recent).unionByName(expired)
 
 
 def partition_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RETENTION_AS_OF) -> DataFrame:

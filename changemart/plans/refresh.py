@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from changemart.operators.quality import run_checks
 from changemart.plans.checks import LAYER_CHECKS, delete_aware
 from changemart.plans.layers import LAYERS, build_layer, write_layer
-from changemart.session import new_run_folder, use_utc
+from changemart.session import dataset_folder, new_run_folder, use_utc
 from changemart.tables.publish import VersionedTables
 
 REPORT_SCHEMA = T.StructType(
@@ -120,8 +120,8 @@ def gated_refresh_into(
 
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled build into a fresh output folder under the shared root."""
-    return gated_refresh_into(spark, data_dir, new_run_folder(spark, "refresh"))
+    """The scheduled build; replaces the layers that earlier runs published from the same data folder."""
+    return gated_refresh_into(spark, data_dir, dataset_folder(spark, "refresh", data_dir))
 
 
 def published_layer(spark: SparkSession, output_root: str, layer: str) -> dict[str, DataFrame]:

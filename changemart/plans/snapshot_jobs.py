@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changemart.schemas import ENTITIES, RECORD_SCHEMA
-from changemart.session import new_run_folder, use_utc
+from changemart.session import dataset_folder, new_run_folder, use_utc
 from changemart.sources import snapshot as snap
 from changemart.sources.encode import backfill_records, snapshot_records
 from changemart.sources.records import decode_changes, drop_copies
@@ -199,5 +199,5 @@ def load_csv_snapshot(spark: SparkSession, folder: str, target_root: str, expect
 
 
 def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the published source tables in a fresh folder under the shared root."""
-    return replace_snapshot(spark, _snapshots(spark, data_dir), new_run_folder(spark, "snapshot"))
+    """Replace the source tables that an earlier run published from the same data folder."""
+    return replace_snapshot(spark, _snapshots(spark, data_dir), dataset_folder(spark, "snapshot", data_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,11 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def dataset_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """Return the lasting folder under the shared root for what a job publishes from ``data_dir``."""
+    return f"{shared_root(spark)}/{purpose}/{sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # Settings for large clusters. Adaptive execution sizes shuffle partitions from
 # the measured data, switches joins to broadcast only after measuring a side,
 # and splits skewed join partitions; RocksDB keeps streaming state off the heap.

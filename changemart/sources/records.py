@@ -108,6 +108,9 @@ def decode_changes(
     The key column comes from the row image, or from the message key when the
     image is NULL (a delete); every other business column is NULL on a delete.
     ``ingested_at`` fixes the ingest time (default: the wall clock).
+
+    The JSON is parsed inside a generator, which later filters cannot be pushed
+    below: "key is not NULL", inferred from joins, would parse every record again.
     """
     env = "_envelope"
     parsed = records.filter(F.col("topic") == spec.topic(topic_prefix)).select(
@@ -115,9 +118,15 @@ def decode_changes(
         "partition",
         "offset",
         "timestamp",
-        parse_json("value", envelope_schema(spec.after_schema)).alias(env),
-        parse_json("key", key_schema(spec.key)).alias("_key"),
-    )
+        F.explode_outer(
+            F.array(
+                F.struct(
+                    parse_json("value", envelope_schema(spec.after_schema)).alias(env),
+                    parse_json("key", key_schema(spec.key)).alias("_key"),
+                )
+            )
+        ).alias("_record"),
+    ).select("topic", "partition", "offset", "timestamp", "_record.*")
     rec = {c: F.col(c) for c in ("topic", "partition", "offset", "timestamp")}
     cols: dict[str, Column] = {
         "cdc_event_id": cdc_event_id(rec["topic"], rec["partition"], rec["offset"]),

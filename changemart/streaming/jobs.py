@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from changemart.operators.windows import METRIC_COLUMNS, WINDOW
 from changemart.plans.event_time import order_metric_events, rebuild_window_metrics
+from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC, DEFAULT_TOPIC_PREFIX, ENTITIES
 from changemart.session import new_run_folder, use_utc
-from changemart.sources.tables import CHANGE_RECORDS, HEARTBEAT_RECORDS, SourceTables
+from changemart.sources.tables import CHANGE_RECORDS, HEARTBEAT_RECORDS, SourceTables, kafka_records
 from changemart.streaming.queries import (
     CATCH_UP_TRIGGER,
+    PRODUCTION_TRIGGER,
     bronze_output_columns,
     bronze_stream,
     finish,
@@ -116,42 +118,44 @@ def idle_source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.join(kinds.filter("order_events = 0"), "window_start")
 
 
-def run_fanout(spark: SparkSession, data_dir: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
-    """Start the five sinks of the real-time job, each with its own checkpoint.
+def fan_out(changes: DataFrame, heartbeats: DataFrame, folder: str, trigger: dict | None = None) -> dict[str, str]:
+    """Run the five sinks of the real-time job over two record streams, each with its own checkpoint.
 
-    Order records feed both the orders history and the window metrics. With
-    the catch-up trigger the call returns once every sink has committed all
-    available input; re-running it with the same folder resumes each sink from
-    its checkpoint without loss or repeats. Returns each sink's table path.
+    The streams may come from files or from Kafka. Order records feed both the
+    orders history and the window metrics. With the catch-up trigger the call
+    returns once every sink has committed all available input; running it again
+    with the same folder resumes each sink from its checkpoint without loss or
+    repeats. If a sink fails, the others are stopped and its error is raised.
+    Returns each sink's table path.
     """
-    use_utc(spark)
+    use_utc(changes.sparkSession)
     trigger = trigger or CATCH_UP_TRIGGER
-    src = SourceTables(spark, data_dir)
-    queries, paths = [], {}
-    for entity in ("customers", "products", "orders", "order_items"):
+    paths = {sink: f"{folder}/{sink}" for sink in SINKS}
+    checkpoints = {sink: f"{folder}/_checkpoints/{sink}" for sink in SINKS}
+    queries = []
+    for entity in ENTITIES:
         sink = f"bronze_{entity}"
-        stream = bronze_stream(src.stream(CHANGE_RECORDS), entity)
-        queries.append(
-            start_history_sink(
-                stream, f"{folder}/{sink}", f"{folder}/_checkpoints/{sink}", "source_event_date", trigger=trigger
-            )
-        )
-        paths[sink] = f"{folder}/{sink}"
-    metrics = order_metrics_stream(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS))
-    queries.append(
-        start_parquet_sink(
-            metrics,
-            f"{folder}/order_metrics_5m",
-            f"{folder}/_checkpoints/order_metrics_5m",
-            "window_date",
-            trigger,
-        )
-    )
-    paths["order_metrics_5m"] = f"{folder}/order_metrics_5m"
+        stream = bronze_stream(changes, entity)
+        queries.append(start_history_sink(stream, paths[sink], checkpoints[sink], "source_event_date", trigger=trigger))
+    metrics = order_metrics_stream(changes, heartbeats)
+    sink = "order_metrics_5m"
+    queries.append(start_parquet_sink(metrics, paths[sink], checkpoints[sink], "window_date", trigger))
     finish(queries)
     return paths
 
 
+def run_fanout(spark: SparkSession, data_dir: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
+    """`fan_out` over the record tables of a data folder, in which new files are picked up."""
+    src = SourceTables(spark, data_dir)
+    return fan_out(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS), folder, trigger)
+
+
+def run_topic_fanout(spark: SparkSession, servers: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
+    """`fan_out` over the change and heartbeat topics of a Kafka cluster, from their first records."""
+    changes = kafka_records(spark, servers, [spec.topic(DEFAULT_TOPIC_PREFIX) for spec in ENTITIES.values()])
+    return fan_out(changes, kafka_records(spark, servers, [DEFAULT_HEARTBEAT_TOPIC]), folder, trigger or PRODUCTION_TRIGGER)
+
+
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole real-time job to catch-up and count each sink's rows."""
     paths = run_fanout(spark, data_dir, new_run_folder(spark, "fanout"))

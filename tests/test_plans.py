@@ -43,6 +43,19 @@ def test_current_state_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.country_order_summary,
+        reports.item_metrics_by_category,
+        lambda spark, folder: RetailBuild(spark, folder).wide_order_items_analytics,
+    ],
+)
+def test_records_are_parsed_once(spark, sf001, job):
+    filters = [line for line in optimized(job(spark, sf001)).splitlines() if "Filter" in line.split("(")[0]]
+    assert filters and not any("from_json" in line for line in filters)
+
+
 def test_history_shuffles_once_by_order(spark, sf001):
     text = plan(jobs.order_status_history(spark, sf001))
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]

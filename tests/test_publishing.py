@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from changemart.plans import bronze_jobs, refresh, snapshot_jobs
+from changemart.session import dataset_folder
 from changemart.streaming import jobs as stream_jobs
+from changemart.streaming import realtime
 from changemart.tables.publish import VersionedTables
 
 
@@ -71,6 +73,23 @@ def test_fanout_restart_neither_loses_nor_repeats(spark, tmp_path, sf0001):
     assert {k: spark.read.parquet(p).count() for k, p in again.items()} == counts
 
 
+def test_realtime_job_writes_all_tables(spark, tmp_path, sf0001):
+    folder = _root(tmp_path)
+    realtime.main(["--files", sf0001, "--out", folder, "--catch-up"])
+    assert all(spark.read.parquet(f"{folder}/{sink}").count() for sink in stream_jobs.SINKS)
+
+
+def test_snapshots_of_one_dataset_share_a_folder(spark, sf0001):
+    root = dataset_folder(spark, "snapshot", sf0001)
+    empty = {name: df.limit(0) for name, df in snapshot_jobs._snapshots(spark, sf0001).items()}
+    snapshot_jobs.replace_snapshot(spark, empty, root)
+    store = VersionedTables(spark, root)
+    published, versions = store.published_version(), len(os.listdir(f"{root}/versions"))
+    checks = {r.check_name: r.passed for r in snapshot_jobs.snapshot_replace(spark, sf0001).collect()}
+    assert len(os.listdir(f"{root}/versions")) == versions + 1
+    assert (store.published_version() != published) == checks["published"]
+
+
 def test_window_rebuild_replaces_only_rebuilt_days(spark, tmp_path, sf0001):
     from changemart.plans import event_time
 
