@@ -1,29 +1,38 @@
 """Quality rules for documents and for the hosts they come from.
 
-A document that breaks a base rule is dropped. The failures are also counted
-per host and rule; a host's failure rate is shrunk towards the rate of all hosts
-by a beta prior fitted to the hosts themselves, so a host with few documents is
-judged mostly by what is usual. Hosts that still fail take all their
-documents with them.
+A document that breaks a rule is dropped, whatever its host. The failures are
+also counted per host and rule; a host's failure rate is shrunk towards the rate
+of all hosts by a beta prior fitted to the hosts themselves, so a host with few
+documents is judged mostly by what is usual. Hosts that still fail take all
+their documents with them; of other hosts, the documents without a failure stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemart.llm.steps import SPACE_PATTERN, SPACES, WORD_PATTERN, let, written
 
-#: Document rules whose failures are counted per host.
+#: Document rules; their failures are also counted per host.
 RULES = {
     "too_short": "n_words < 20",
     "repeats_itself": "100 * n_repeat_words > 30 * n_words",
     "symbol_noise": "10 * n_symbols > word_chars",
     "repeats_lines": "n_dup_lines > 10 and 2 * n_dup_lines > n_lines",
 }
+#: Rules that ``base_failed`` reports.
 BASE_RULES = ("too_short", "repeats_itself")
 
 
+def any_of(rules: Iterable[str]) -> Column:
+    """Whether a document breaks one of the rules."""
+    return reduce(Column.__or__, map(F.col, rules))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text that is not NULL, in order."""
     trimmed = F.btrim(text, F.lit(SPACES))
@@ -114,7 +123,7 @@ def quality_verdicts(
 ) -> DataFrame:
     """One row per row of ``docs``: the id, the measures, ``base_failed``, ``host_failed`` and ``kept``.
 
-    A NULL or empty text has no words and fails as too short. A document without
+    ``kept`` joins both verdicts: the document breaks no rule, and its host passes. A NULL or empty text has no words and fails as too short. A document without
     a host is judged by its own rules alone. Repeated rows each get their row
     and count as often as they occur.
     """
@@ -125,14 +134,11 @@ def quality_verdicts(
         ),
         "host_rules",
     )
-    base_failed = F.lit(False)
-    for rule in BASE_RULES:
-        base_failed = base_failed | F.col(rule)
     return (
         judged.join(host_verdicts(judged, host_col, most), host_col, "left")
-        .withColumn("base_failed", base_failed)
+        .withColumn("base_failed", any_of(BASE_RULES))
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
-        .withColumn("kept", ~(F.col("base_failed") | F.col("host_failed")))
+        .withColumn("kept", ~(any_of(RULES) | F.col("host_failed")))
         .select(
             id_col, host_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             *RULES, "base_failed", "host_failed", "kept",
@@ -141,7 +147,7 @@ def quality_verdicts(
 
 
 def kept_documents(docs: DataFrame, most: float = 0.8, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass the base rules and whose host passes too.
+    """The rows of ``docs`` that pass all rules and whose host passes too.
 
     The same verdicts as `quality_verdicts`. Every row is judged by its own
     text, so repeated ids are no problem.
@@ -153,5 +159,5 @@ def kept_documents(docs: DataFrame, most: float = 0.8, text_col: str = "text", h
         flags.select("_row", "_host", *(F.expr(rule).alias(name) for name, rule in RULES.items())), "host_rules"
     )
     failed_hosts = host_verdicts(judged, "_host", most).filter("host_failed")
-    passed = judged.filter(" and ".join(f"not {rule}" for rule in BASE_RULES))
+    passed = judged.filter(~any_of(RULES))
     return passed.join(failed_hosts, "_host", "left_anti").select("_row.*")

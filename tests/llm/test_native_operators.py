@@ -44,6 +44,19 @@ def test_kept_documents_agree_with_the_verdicts(odd_docs, no_docs):
     assert kept_documents(no_docs).count() == 0
 
 
+def test_noisy_documents_go_and_clean_ones_of_their_host_stay(spark):
+    """Made-up texts: of one host, every tenth is full of symbols and another tenth repeats its lines."""
+    clean = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    lines = lambda i: "\n".join([*(f"line {i} {k} of the list" for k in range(11)), *["menu"] * 14])
+    noisy = lambda i: " ".join(f"#|{k}%" for k in range(40))
+    rows = [(i, {0: noisy, 1: lines}.get(i % 10, clean)(i), "web") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {i for i in range(100) if i % 10 > 1}
+    got = quality_verdicts(docs).toPandas()
+    assert not got.host_failed.any() and not got.base_failed.any()
+    assert set(got[got.kept].doc_id) == want == {r.doc_id for r in kept_documents(docs).collect()}
+
+
 def test_hosts_with_few_documents_are_judged_by_what_is_usual(spark):
     rows = [("bad", True)] * 200 + [("good", False)] * 200 + [("good2", False)] * 200 + [("tiny", True)]
     judged = spark.createDataFrame(rows, "host string, too_short boolean").selectExpr(
