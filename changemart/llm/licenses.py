@@ -2,7 +2,8 @@
 
 Passages that speak of a licence are compared with the usual wordings by the
 cosine of their TF-IDF vectors. A file without a licence of its own takes that of
-the licence file in the nearest directory above it.
+the licence file in the nearest directory above it. A notice that reserves all
+rights is such a licence of its own, unless the file also grants another.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 from changemart.llm.steps import written
 
+#: The licence of files whose notice reserves all rights; SPDX has no identifier for it.
+RESERVED = "reserved"
 # Usual wordings of common licences, by SPDX identifier: short notices and the opening of the text.
 WORDINGS = {
     "Apache-2.0": (
@@ -45,8 +48,9 @@ WORDINGS = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
+    RESERVED: ("All rights reserved.", "Copyright. All rights reserved.", "Unauthorized copying of this file, via any medium, is strictly prohibited."),
 }
-CUE = re.compile(r"licen[sc]|permission is|public domain|redistribution and use", re.I)
+CUE = re.compile(r"licen[sc]|permission is|public domain|redistribution and use|rights reserved|copyright", re.I)
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 #: Words on either side of a cue that belong to its passage.
 AROUND = 24
@@ -91,7 +95,8 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
 
     ``basis`` is "own" for a licence found in the file, "inherited" for that of the
     nearest directory above with a licence file, else NULL, like the licence. Of
-    several licences in a file the one with the highest cosine counts; of several
+    several licences in a file the one with the highest cosine counts, and "reserved"
+    only if there is no other, since many open licences carry that phrase; of several
     licence files in a directory the one with the highest cosine, then by name.
 
     A NULL or empty text has no licence of its own; a NULL path inherits none.
@@ -125,7 +130,8 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = log(1 + total) + 1
         for batch in batches:
-            best = [max((best_wording(terms(p), weight, rare) for p in row), default=(0.0, None)) for row in batch.column(2).to_pylist()]
+            found = ([best_wording(terms(p), weight, rare) for p in row] for row in batch.column(2).to_pylist())
+            best = [max(row, key=lambda x: (x[0] >= least and x[1] != RESERVED, x), default=(0.0, None)) for row in found]
             cosine = pa.array([score for score, _ in best], pa.float64())
             name = pa.array([name if score >= least else None for score, name in best], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], name, cosine], ["row", "path", "license", "cosine"])
