@@ -1,7 +1,8 @@
 """Find the licence of every file.
 
 Passages that speak of a licence are compared with the usual wordings by the
-cosine of their TF-IDF vectors. A file without a licence of its own takes that of
+cosine of their TF-IDF vectors, wherever their lines break; licence files are
+compared as a whole. A file without a licence of its own takes that of
 the licence file in the nearest directory above it. A notice that reserves all
 rights is such a licence of its own, unless the file also grants another.
 """
@@ -9,7 +10,7 @@ rights is such a licence of its own, unless the file also grants another.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log, sqrt
 
@@ -22,6 +23,11 @@ from changemart.llm.steps import written
 
 #: The licence of files whose notice reserves all rights; SPDX has no identifier for it.
 RESERVED = "reserved"
+# The usual header of files under a GNU licence.
+GNU_HEADER = (
+    "redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
 # Usual wordings of common licences, by SPDX identifier: short notices and the opening of the text.
 WORDINGS = {
     "Apache-2.0": (
@@ -37,12 +43,23 @@ WORDINGS = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
     ),
-    "GPL-2.0": ("Licensed under the GNU General Public License, version 2.", "GNU General Public License Version 2, June 1991"),
+    "GPL-2.0": (
+        "Licensed under the GNU General Public License, version 2.",
+        "GNU General Public License Version 2, June 1991",
+        GNU_HEADER.format("General Public", "2"),
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "GNU General Public License Version 3, 29 June 2007",
+        GNU_HEADER.format("General Public", "3"),
+    ),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1, February 1999", GNU_HEADER.format("Lesser General Public", "2.1")),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        GNU_HEADER.format("Lesser General Public", "3"),
     ),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.",),
+    "AGPL-3.0": ("GNU Affero General Public License Version 3, 19 November 2007", GNU_HEADER.format("Affero General Public", "3")),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -50,9 +67,12 @@ WORDINGS = {
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
     RESERVED: ("All rights reserved.", "Copyright. All rights reserved.", "Unauthorized copying of this file, via any medium, is strictly prohibited."),
 }
-CUE = re.compile(r"licen[sc]|permission is|public domain|redistribution and use|rights reserved|copyright", re.I)
+# Between two words may stand a line break and comment marks.
+CUE = re.compile("licen[sc]|copyright|" + "|".join(
+    x.replace(" ", r"[\W_]+") for x in ("permission is", "public domain", "redistribution and use", "rights reserved", "unauthorized copying")
+), re.I)
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
-#: Words on either side of a cue that belong to its passage.
+#: Words on either side of a cue that belong to its passage, at 12 characters each.
 AROUND = 24
 #: Tasks over which the files of one folder are spread when they inherit.
 SPREAD = 16
@@ -64,30 +84,50 @@ def terms(words: list[str]) -> Counter:
     return Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
 
 
-WORDING_TERMS = [(name, terms(WORD.findall(text.lower()))) for name, texts in WORDINGS.items() for text in texts]
-VOCABULARY = sorted(set().union(*(counts for _, counts in WORDING_TERMS)))
+WORDING_TERMS = [(name, words, terms(words)) for name, texts in WORDINGS.items() for words in (WORD.findall(text.lower()) for text in texts)]
+VOCABULARY = sorted(set().union(*(counts for *_, counts in WORDING_TERMS)))
 
 
 def passages(text: str) -> Iterator[list[str]]:
-    """The words around every mention of a licence, within its line; mentions close together share a passage."""
-    for line in text.split("\n"):
-        end = -1
-        for cue in CUE.finditer(line):
-            if cue.start() >= end:
-                before = line[max(0, cue.start() - 12 * AROUND) : cue.start()]
-                words = WORD.findall(before.lower())[-AROUND:] + WORD.findall(line[cue.start() : cue.start() + 12 * AROUND].lower())
-                end = cue.start() + 12 * AROUND
-                yield words
-
-
-def best_wording(found: Counter, weight: dict[str, float], rare: float) -> tuple[float, str]:
-    """Highest cosine with a wording, and its licence; ``rare`` weighs terms that no wording has."""
+    """The words around every mention of a licence; mentions close together share a passage.
+
+    Only words count, so line breaks and comment marks do not part a notice.
+    """
+    reach, start, end = 12 * AROUND, 0, -1
+    for cue in CUE.finditer(text):
+        if cue.start() - reach > end:
+            if end >= 0:
+                yield WORD.findall(text[start:end].lower())
+            start = max(0, cue.start() - reach)
+        end = cue.end() + reach
+    if end >= 0:
+        yield WORD.findall(text[start:end].lower())
+
+
+def stretches(words: list[str], places: dict[tuple[str, str], list[int]], wording: list[str]) -> set[tuple[int, int]]:
+    """Where in a passage a wording may stand: from where most pairs of words fall into line, with and without words put in."""
+    starts = Counter(i - j for j, pair in enumerate(zip(wording, wording[1:])) for i in places.get(pair, ()))
+    found = set()
+    for start, _ in starts.most_common(3):
+        near = [s for s in starts if abs(s - start) <= 6]
+        found |= {(max(0, start), start + len(wording)), (max(0, min(near)), max(near) + len(wording))}
+    return found
+
+
+def best_wording(words: list[str], weight: dict[str, float], rare: float, least: float) -> tuple[float, str | None]:
+    """Highest cosine of a stretch of the passage with a wording, and its licence; ``rare`` weighs terms that no wording has."""
     norm = lambda counts: sqrt(sum((n * weight.get(t, rare)) ** 2 for t, n in counts.items())) or 1.0
-    own = norm(found)
-    return max(
-        (sum(n * found[t] * weight[t] ** 2 for t, n in counts.items() if t in found) / own / norm(counts), name)
-        for name, counts in WORDING_TERMS
-    )
+    places = defaultdict(list)
+    for i, pair in enumerate(zip(words, words[1:])):
+        places[pair].append(i)
+    best = (0.0, "")
+    for name, wording, counts in WORDING_TERMS:
+        for start, end in stretches(words, places, wording):
+            found = terms(words[start:end])
+            cosine = sum(n * found[t] * weight[t] ** 2 for t, n in counts.items() if t in found) / norm(found) / norm(counts)
+            # An open licence often stands beside the phrase that reserves all rights.
+            best = max(best, (round(cosine, 9), name), key=lambda x: (x[1] != RESERVED and x[0] >= least, x))
+    return best
 
 
 def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -107,7 +147,10 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(passages(text)) if text and CUE.search(text) else [] for text in batch.column(2).to_pylist()]
+            found = [
+                [WORD.findall(text.lower())] if text and path and re.search(LICENSE_FILE, path) else list(passages(text or ""))
+                for path, text in zip(*(c.to_pylist() for c in batch.columns[1:]))
+            ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.list_(pa.string())))], ["row", "path", "passages"])
 
     kept = rows.schema.fields[:2]
@@ -130,7 +173,7 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = log(1 + total) + 1
         for batch in batches:
-            found = ([best_wording(terms(p), weight, rare) for p in row] for row in batch.column(2).to_pylist())
+            found = ([best_wording(p, weight, rare, least) for p in row] for row in batch.column(2).to_pylist())
             best = [max(row, key=lambda x: (x[0] >= least and x[1] != RESERVED, x), default=(0.0, None)) for row in found]
             cosine = pa.array([score for score, _ in best], pa.float64())
             name = pa.array([name if score >= least else None for score, name in best], pa.string())
