@@ -4,6 +4,7 @@ A text is read as a sequence of words. Of all runs of five words, those are
 chosen whose smallest inner pair of words (by hash) stands at an edge of the run.
 Whether a run is chosen depends on its own words alone, so an edit only moves
 the anchors it touches, and of any four neighbouring runs at least one is chosen.
+Two texts are as alike as their anchors are, matched in the order of the texts.
 """
 
 from __future__ import annotations
@@ -46,27 +47,98 @@ def anchors(text: Column) -> Column:
     return let(words_of(F.coalesce(text, F.lit(""))), of)
 
 
-def sketch(text: Column, most: int = 64) -> Column:
-    """The fingerprint: the ``most`` smallest distinct anchor hashes of the whole text, sorted."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda x: x["hash"]))), 1, most)
+def digest(found: Column) -> Column:
+    """The fingerprint: a digest of all anchors and their places."""
+    return F.sha2(F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["place"], x["hash"])), ","), 256)
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hex digits, 16 for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
+def numbered(found: Column) -> Column:
+    """Anchors as (hash, nth, place), sorted; ``nth`` counts the earlier anchors of the same hash."""
 
+    def of(ranked: Column) -> Column:
+        first = lambda i: (i == 0) | (F.get(ranked, i)["hash"] != F.get(ranked, i - 1)["hash"])
+        groups = F.filter(F.transform(ranked, lambda x, i: F.when(first(i), i)), lambda i: i.isNotNull())
 
-def likeness(a: Column, b: Column, most: int = 64) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1.
+        def group(starts: Column) -> Column:
+            members = lambda start, k: F.slice(ranked, start + 1, F.coalesce(F.get(starts, k + 1), F.size(ranked)) - start)
+            return F.flatten(
+                F.transform(
+                    starts,
+                    lambda start, k: F.transform(
+                        members(start, k), lambda x, nth: F.struct(x["hash"].alias("hash"), nth.alias("nth"), x["place"].alias("place"))
+                    ),
+                )
+            )
+
+        return let(groups, group)
+
+    return let(F.sort_array(F.transform(found, lambda x: F.struct(x["hash"].alias("hash"), x["place"].alias("place")))), of)
+
+
+def longest_in_order(pairs: Column) -> Column:
+    """How many of the pairs (place in a, place in b) can be kept so that both places rise.
 
-    Of the smallest hashes that the two fingerprints hold together, the share
-    found in both. Two texts without words are alike.
+    Pairs that follow each other in both texts form a run, which is kept or left
+    whole. Of the chains of runs so far, only those stay that no other beats by
+    ending earlier in a and being as long.
+    """
+
+    def of(ranked: Column) -> Column:
+        # (place in b, rank in a), by place in b
+        by_b = F.sort_array(F.transform(ranked, lambda x, i: F.struct(x["b"].alias("b"), i.alias("a"))))
+
+        def chain(order: Column) -> Column:
+            begins = lambda x, i: (i == 0) | (x["a"] != F.get(order, i - 1)["a"] + 1)
+            starts = F.filter(F.transform(order, lambda x, i: F.when(begins(x, i), i)), lambda i: i.isNotNull())
+            runs = let(
+                starts,
+                lambda at: F.transform(
+                    at,
+                    lambda i, k: F.struct(
+                        F.get(order, i)["a"].alias("a"), (F.coalesce(F.get(at, k + 1), F.size(order)) - i).alias("length")
+                    ),
+                ),
+            )
+
+            def longer(chains: Column, run: Column) -> Column:
+                before = F.array_max(F.transform(F.filter(chains, lambda c: c["a"] < run["a"]), lambda c: c["length"]))
+                return let(
+                    F.struct(run["a"].alias("a"), (run["length"] + F.coalesce(before, F.lit(0))).alias("length")),
+                    lambda new: F.concat(
+                        F.filter(chains, lambda c: (c["a"] < new["a"]) | (c["length"] > new["length"])), F.array(new)
+                    ),
+                )
+
+            chains = F.aggregate(runs, F.array().cast("array<struct<a:int,length:int>>"), longer)
+            return F.coalesce(F.array_max(F.transform(chains, lambda c: c["length"])), F.lit(0))
+
+        return let(by_b, chain)
+
+    return let(F.sort_array(pairs), of)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of anchors that two texts have in common in the same order, 0 to 1; both as `numbered` gives them.
+
+    Two texts without words are alike.
     """
 
     def of(x: Column) -> Column:
-        smallest = F.slice(F.sort_array(F.array_union(x["a"], x["b"])), 1, most)
-        both = F.size(F.array_intersect(F.array_intersect(smallest, x["a"]), x["b"]))
-        return F.when(F.size(smallest) == 0, F.lit(1.0)).otherwise(both / F.size(smallest))
+        side = lambda name, n: F.transform(
+            x[name], lambda y: F.struct(y["hash"].alias("hash"), y["nth"].alias("nth"), F.lit(n).alias("side"), y["place"].alias("place"))
+        )
+
+        def pairs(both: Column) -> Column:
+            def pair(y: Column, i: Column) -> Column:
+                after = F.get(both, i + 1)
+                same = (after["hash"] == y["hash"]) & (after["nth"] == y["nth"])
+                return F.when(same, F.struct(y["place"].alias("a"), after["place"].alias("b")))
+
+            return F.filter(F.transform(both, pair), lambda y: y.isNotNull())
+
+        total = F.size(x["a"]) + F.size(x["b"])
+        matched = longest_in_order(let(F.sort_array(F.concat(side("a", 0), side("b", 1))), pairs))
+        return F.when(total == 0, F.lit(1.0)).otherwise(let(matched, lambda n: n / (total - n)))
 
     return let(F.struct(a.alias("a"), b.alias("b")), of)
 
@@ -120,21 +192,25 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ids follow each other in the order of their texts; rows without an id come last.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), text.alias("_text")).withColumn("_print", sketch(F.col("_text")))
-    following = with_next(rows, id_col, "_text", {"_after": F.col("_text"), "_after_print": F.col("_print")})
+    rows = docs.select(F.col(id_col), text.alias("_text"))
+    following = with_next(rows, id_col, "_text", {"_after": F.col("_text")})
     half = F.floor(F.length("_text") / 2).cast("int")
     edited = F.concat(
         F.substring(F.col("_text"), F.lit(1), F.length("_text") - half), F.substring(F.col("_after"), F.lit(1), half)
     )
-    return following.select(
-        id_col, "_print", "_after_print", F.length("_text").cast("long").alias("n_chars"),
-        let(edited, lambda x: F.struct(F.sha2(x, 256).alias("sha"), sketch(x).alias("print"))).alias("_edited"),
-    ).select(
-        id_col,
-        "n_chars",
-        F.col("_edited.sha").alias("edited_sha256"),
-        as_text(F.col("_print")).alias("fingerprint"),
-        as_text(F.col("_edited.print")).alias("edited_fingerprint"),
-        likeness(F.col("_print"), F.col("_edited.print")).alias("near_edited"),
-        likeness(F.col("_print"), F.col("_after_print")).alias("near_next"),
+    prints = lambda text: let(anchors(text), lambda x: F.struct(digest(x).alias("digest"), numbered(x).alias("anchors")))
+    compared = let(
+        F.struct(
+            prints(F.col("_text")).alias("own"),
+            numbered(anchors(F.col("_after"))).alias("after"),
+            let(edited, lambda x: F.struct(F.sha2(x, 256).alias("sha"), prints(x).alias("print"))).alias("edited"),
+        ),
+        lambda x: F.struct(
+            x["edited"]["sha"].alias("edited_sha256"),
+            x["own"]["digest"].alias("fingerprint"),
+            x["edited"]["print"]["digest"].alias("edited_fingerprint"),
+            likeness(x["own"]["anchors"], x["edited"]["print"]["anchors"]).alias("near_edited"),
+            likeness(x["own"]["anchors"], x["after"]).alias("near_next"),
+        ),
     )
+    return following.select(id_col, F.length("_text").cast("long").alias("n_chars"), F.inline(F.array(compared)))

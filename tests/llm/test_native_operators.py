@@ -123,3 +123,15 @@ def test_edited_texts_and_fingerprints(odd_docs, no_docs):
     assert got.near_edited.between(0, 1).all() and got.near_next.between(0, 1).all()
     assert got[got.doc_id == 7].near_edited.item() > 0.2
     assert edited_fingerprints(no_docs).count() == 0
+
+
+def test_long_texts_are_compared_by_all_anchors_in_order(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared, a, b = words("s", 300), words("a", 3000), words("b", 3000)
+    texts = [a + shared, shared + b, a + b, b + a, a + b[:-1] + ["end"]]
+    docs = spark.createDataFrame([(9 - i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {9 - r.doc_id: r for r in edited_fingerprints(docs).collect()}
+    assert 0.03 < got[0].near_next < 0.07  # 300 of 6,300 words
+    assert 0.4 < got[1].near_next < 0.55  # b is shared, at another place
+    assert 0.3 < got[2].near_next < 0.37  # both halves are shared, but only one can be matched in order
+    assert len({r.fingerprint for r in got.values()}) == 5
