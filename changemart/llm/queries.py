@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.llm import host_rules, mixing, personal_data, piece_encoding, quality_model, sharding, simhash, syncmers, token_files
+from changemart.llm import host_rules, mixing, personal_data, piece_encoding, quality_model, rank_encoding, sharding, simhash, syncmers, token_files
 from changemart.session import use_utc
 
 
@@ -89,3 +89,14 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, with their likeness."""
     return syncmers.edited_fingerprints(documents(spark, data_dir))
+
+
+def encoded_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level subword ids and of the bytes they decode to."""
+    rows = rank_encoding.encoded(documents(spark, data_dir), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
