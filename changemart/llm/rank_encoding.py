@@ -87,11 +87,13 @@ def encoded(
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(rank_file, pattern)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in ids)])
-            lists = pa.ListArray.from_arrays(offsets, flat)
-            decoded = pa.array(map(encoder.decode, ids), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], [id_col, "ids", "decoded"])
+            ids, decoded = [np.zeros(0, np.int32)], []
+            for text in batch.column(1):
+                found = encoder.encode(text.as_py() or "")
+                ids.append(np.array(found, np.int32))
+                decoded.append(encoder.decode(found))
+            offsets = np.cumsum(list(map(len, ids)), dtype=np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(of, f"{id_col} {kind}, ids array<int>, decoded binary")
