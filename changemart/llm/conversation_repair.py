@@ -22,13 +22,13 @@ it, so fragments are repaired independently once these are chained.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changemart.llm.steps import SPACES, WORD_PATTERN, written
@@ -209,23 +209,31 @@ def chained(fragments: pd.DataFrame) -> pd.DataFrame:
 def with_faults(turns: DataFrame) -> DataFrame:
     """Every distinct row of (conv, turn, role, text) with its number of ``copies`` and the first copy's ``fault``.
 
-    The first of the turns with equal role and text is looked up by all its
-    columns, so a text that is said very often is spread over tasks.
+    Turns with equal role and text are told by a digest, so the earliest of them is
+    found without moving texts. It is then looked up as a row, not by what it
+    says: a text that is said very often is spread over tasks.
     """
-    rows = turns.groupBy("conv", "turn", "role", "text").agg(F.count("*").alias("copies"))
-    first = rows.groupBy("conv", "role", "text").agg(
-        F.when(F.count("turn") == F.count("*"), F.min("turn")).alias("turn"), F.lit(True).alias("new")
+    keyed = turns.withColumn("said", F.md5(F.to_json(F.struct("role", "text")))).withColumn(
+        "row", F.md5(F.concat_ws(":", "said", "turn"))
     )
-    r, f = rows.alias("r"), first.alias("f")
-    same = reduce(Column.__and__, (F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("conv", "turn", "role", "text")))
-    text = F.coalesce("r.text", F.lit(""))
+    rows = keyed.groupBy("conv", "row").agg(
+        *(F.first(c).alias(c) for c in ("turn", "role", "text", "said")), F.count("*").alias("copies")
+    )
+    first = (
+        keyed.groupBy("conv", "said").agg(F.min(F.struct(F.col("turn").isNotNull(), "turn", "row")).alias("first"))
+        .select("conv", "first.row", F.lit(True).alias("new"))
+    )
+    text = F.coalesce("text", F.lit(""))
     fault = (
         F.when(~text.rlike(WORD_PATTERN), BLANK)
         .when(F.col("new").isNull(), DUPLICATE)
         .when(~F.right(F.rtrim(text, F.lit(SPACES)), F.lit(1)).isin(".", "!", "?"), TRUNCATED)
         .otherwise(SOUND)
     )
-    return r.join(f, same, "left").select("r.*", fault.alias("fault"))
+    return rows.join(first, ["conv", "row"], "left").select(
+        "conv", "turn", "role", F.left("text", F.lit(64)).alias("beginning"), "said", "copies", fault.alias("fault"),
+        F.when(~fault.isin(BLANK, DUPLICATE), F.col("text")).alias("text"),
+    )
 
 
 def cut_into_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,12 +302,10 @@ def repaired(
     narrow = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")
     )
-    order = ("conv", "turn", "role", "_start", "_hash", "copy")
+    order = ("conv", "turn", "role", "beginning", "said", "copy")
     ordered = (
         with_faults(narrow)
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .withColumn("_start", F.left("text", F.lit(64)))
-        .withColumn("_hash", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("conv", "role", "text", F.when((F.col("copy") > 1) & (F.col("fault") != BLANK), DUPLICATE).otherwise(F.col("fault")))
