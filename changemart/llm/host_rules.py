@@ -3,8 +3,9 @@
 A document that breaks a rule is dropped, whatever its host. The failures are
 also counted per host and rule; a host's failure rate is shrunk towards the rate
 of all hosts by a beta prior fitted to the hosts themselves, so a host with few
-documents is judged mostly by what is usual. Hosts that still fail take all
-their documents with them; of other hosts, the documents without a failure stay.
+documents is judged mostly by what is usual. The rate decides on documents that come near
+a limit: they stay, but go if their host breaks that rule far more often than
+is usual. Hosts that break a rule nearly always lose all their documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,15 @@ RULES = {
     "symbol_noise": "10 * n_symbols > word_chars",
     "repeats_lines": "n_dup_lines > 10 and 2 * n_dup_lines > n_lines",
 }
+#: When a document comes near a rule's limit.
+NEAR = {
+    "too_short": "n_words < 40",
+    "repeats_itself": "100 * n_repeat_words > 15 * n_words",
+    "symbol_noise": "20 * n_symbols > word_chars",
+    "repeats_lines": "n_dup_lines > 5 and 4 * n_dup_lines > n_lines",
+}
+#: A host is poor by a rule if its rate exceeds that of all hosts by this factor.
+POOR = 2.0
 #: Rules that ``base_failed`` reports.
 BASE_RULES = ("too_short", "repeats_itself")
 
@@ -95,11 +105,14 @@ def measures(text: Column) -> Column:
 
 
 def host_verdicts(judged: DataFrame, host_col: str, most: float) -> DataFrame:
-    """One row per host: ``host_failed``, true if the shrunk rate of any rule exceeds ``most``.
+    """Every host with ``host_failed`` (the shrunk rate of any rule exceeds ``most``) and ``poor``.
 
-    The prior of a rule is the beta distribution with the mean and variance of
+    ``poor`` lists the rules whose shrunk rate is over `POOR` times the mean of
+    all hosts. The prior of a rule is the beta distribution with the mean and variance of
     the hosts' rates. Its weight is held between 1 and 1,000 documents, which
     also settles the cases without a variance (one host, or equal rates).
+
+    The result is written, so that Spark knows its size: it is broadcast if small.
     """
     hosts = judged.filter(F.col(host_col).isNotNull()).groupBy(host_col).agg(
         F.count("*").alias("_docs"), *(F.sum(F.col(rule).cast("int")).alias(rule) for rule in RULES)
@@ -110,12 +123,21 @@ def host_verdicts(judged: DataFrame, host_col: str, most: float) -> DataFrame:
         *(F.var_pop(rate).alias(f"{rule}_var") for rule, rate in rates.items()),
     )
     fitted = prior.first().asDict()
-    failed = F.lit(False)
+    failed, poor = F.lit(False), []
     for rule in RULES:
         mean, variance = fitted[f"{rule}_mean"] or 0.0, fitted[f"{rule}_var"] or 0.0
         weight = min(1000.0, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1000.0
-        failed = failed | ((F.col(rule) + weight * mean) / (F.col("_docs") + weight) > most)
-    return hosts.select(host_col, failed.alias("host_failed"))
+        rate = (F.col(rule) + weight * mean) / (F.col("_docs") + weight)
+        failed = failed | (rate > most)
+        poor.append(F.when(rate > POOR * mean, F.lit(rule)))
+    return written(hosts.select(host_col, failed.alias("host_failed"), F.array_compact(F.array(*poor)).alias("poor")), "host_rules")
+
+
+def kept() -> Column:
+    """The joined verdict on a document with its measures, its broken rules and its host's verdict."""
+    near = F.array(*(F.when(F.expr(near), F.lit(rule)) for rule, near in NEAR.items()))
+    poor = F.coalesce(F.arrays_overlap(F.array_compact(near), "poor"), F.lit(False))
+    return ~(any_of(RULES) | F.coalesce("host_failed", F.lit(False)) | poor)
 
 
 def quality_verdicts(
@@ -123,9 +145,10 @@ def quality_verdicts(
 ) -> DataFrame:
     """One row per row of ``docs``: the id, the measures, ``base_failed``, ``host_failed`` and ``kept``.
 
-    ``kept`` joins both verdicts: the document breaks no rule, and its host passes. A NULL or empty text has no words and fails as too short. A document without
-    a host is judged by its own rules alone. Repeated rows each get their row
-    and count as often as they occur.
+    ``kept`` joins both verdicts: the document breaks no rule and comes near none by which its
+    host is poor, and the host does not fail. A NULL or empty text has no words and fails as
+    too short. A document without a host is judged by its own rules alone. Repeated
+    rows each get their row and count as often as they occur.
     """
     measured = docs.select(F.col(id_col), F.col(host_col), measures(F.col(text_col)).alias("_is"))
     judged = written(
@@ -137,8 +160,8 @@ def quality_verdicts(
     return (
         judged.join(host_verdicts(judged, host_col, most), host_col, "left")
         .withColumn("base_failed", any_of(BASE_RULES))
+        .withColumn("kept", kept())
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
-        .withColumn("kept", ~(any_of(RULES) | F.col("host_failed")))
         .select(
             id_col, host_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             *RULES, "base_failed", "host_failed", "kept",
@@ -147,17 +170,12 @@ def quality_verdicts(
 
 
 def kept_documents(docs: DataFrame, most: float = 0.8, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass all rules and whose host passes too.
+    """The rows of ``docs`` that `quality_verdicts` keeps.
 
-    The same verdicts as `quality_verdicts`. Every row is judged by its own
-    text, so repeated ids are no problem.
+    Every row is judged by its own text, so repeated ids are no problem.
     """
-    flags = docs.withColumn("_is", measures(F.col(text_col))).select(
-        F.struct(*(F.col(c) for c in docs.columns)).alias("_row"), F.col(host_col).alias("_host"), "_is.*"
-    )
-    judged = written(
-        flags.select("_row", "_host", *(F.expr(rule).alias(name) for name, rule in RULES.items())), "host_rules"
+    measured = docs.select(
+        F.struct(*(F.col(c) for c in docs.columns)).alias("_row"), F.col(host_col).alias("_host"), measures(F.col(text_col)).alias("_is")
     )
-    failed_hosts = host_verdicts(judged, "_host", most).filter("host_failed")
-    passed = judged.filter(~any_of(RULES))
-    return passed.join(failed_hosts, "_host", "left_anti").select("_row.*")
+    judged = written(measured.select("_row", "_host", "_is.*").select("*", *(F.expr(rule).alias(name) for name, rule in RULES.items())), "host_rules")
+    return judged.join(host_verdicts(judged, "_host", most), "_host", "left").filter(kept()).select("_row.*")

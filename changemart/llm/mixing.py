@@ -10,11 +10,11 @@ blocks can be. A source that is wanted more than once starts over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemart.llm.sharding import group_key
-from changemart.llm.steps import SPACES, hash_bin, running_total, word_count, written
+from changemart.llm.steps import hash_bin, running_total, word_count, written
 
 #: Weights dealt to the sources in turn, by name.
 WEIGHTS = (3, 1, 2)
@@ -85,6 +85,13 @@ def shard_quotas(targets: DataFrame, block_words: int, shards: int) -> DataFrame
     return so_far.select("_source", (F.col("_upto") - 1).alias("shard"), (F.col("_blocks") - before).alias("blocks"))
 
 
+def shard_cuts(quotas: DataFrame, block_words: int) -> DataFrame:
+    """``_cuts`` per source: which of its words, laid end to end, go to which shard (from, to)."""
+    so_far = F.sum("blocks").over(Window.partitionBy("_source").orderBy("shard"))
+    cut = F.struct("shard", ((so_far - F.col("blocks")) * block_words).alias("from"), (so_far * block_words).alias("to"))
+    return quotas.select("_source", cut.alias("_cut")).groupBy("_source").agg(F.array_sort(F.collect_list("_cut")).alias("_cuts"))
+
+
 def mixed(
     docs: DataFrame,
     share: float = 1.5,
@@ -96,71 +103,69 @@ def mixed(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    keep: list[str] | None = None,
+    keep: tuple[str, ...] = ("doc_id", "source"),
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to every row of ``docs``.
+    """The columns ``keep`` of every row, and ``size``, ``source_size``, ``target``, ``taken`` and ``shards``.
 
     ``size`` counts words, ``taken`` the words the mixture uses of the row,
-    repeats counted: whole passes over the source, and of the last pass the
-    blocks that its quota still covers, so one row of a source may be cut.
+    repeats counted. ``shards`` says how many of them go to which shard: each shard
+    gets its quota of blocks from the source's words, laid end to end in
+    seeded order and as often as needed. So a row may be cut between two
+    shards, and one row of a source may be cut where the quotas end.
 
     A NULL or empty text has size 0 and is never taken. Rows with a NULL source
     form a source of their own, last in the order of weights. Repeated rows
-    count as often as they occur. All rows are kept, with the
-    columns named in ``keep`` (default: all of them).
+    count as often as they occur. All rows are kept.
     """
-    kept = docs.columns if keep is None else keep
-    size = word_count(F.col(text_col))
-    shuffled = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     keyed = written(
         docs.select(
-            F.struct(*(F.col(c) for c in kept)).alias("_row"),
+            F.struct(*keep).alias("_row"),
             group_key(F.col(source_col)).alias("_source"),
-            size.alias("_size"),
-            shuffled.alias("_shuffled"),
+            word_count(F.col(text_col)).alias("_size"),
+            F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("_shuffled"),
         ),
         "mixing",
     )
     sizes = written(keyed.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("_rows")), "mixing")
     total = sizes.agg(F.sum("_rows")).first()[0] or 0
     targets = written(source_targets(sizes.drop("_rows"), share, most, weights), "mixing")
-    quotas = shard_quotas(targets, block_words, shards).groupBy("_source").agg(F.sum("blocks").alias("_blocks"))
-    plan = (
-        targets.join(quotas, "_source", "left")
-        .withColumn("_words", F.least(F.coalesce("_blocks", F.lit(0)) * block_words, most * F.col("source_size")).cast("long"))
-        .select("_source", "source_size", "target", "_words")
-    )
+    plan = targets.join(shard_cuts(shard_quotas(targets, block_words, shards), block_words), "_source", "left")
     placed = running_total(
         keyed, ["_source"], hash_bin(F.col("_shuffled"), total), [F.col("_shuffled"), F.col("_size")], F.col("_size"), "_start"
     )
-    last_pass = F.expr("_words % source_size")
-    taken = F.when(F.col("source_size") == 0, F.lit(0)).otherwise(
-        F.expr("_words div source_size") * F.col("_size")
-        + F.greatest(F.lit(0), F.least(F.col("_start") + F.col("_size"), last_pass) - F.col("_start"))
-    )
-    return placed.join(plan, "_source").select(
-        *(F.col("_row")[c].alias(c) for c in kept if c not in ("size", "source_size", "target", "taken")),
+
+    def words_for(cut: Column) -> Column:
+        starts = [F.col("_start") + times * F.col("source_size") for times in range(most)]
+        overlaps = (F.least(start + F.col("_size"), cut["to"]) - F.greatest(start, cut["from"]) for start in starts)
+        return sum((F.greatest(F.lit(0), overlap) for overlap in overlaps), F.lit(0)).cast("long")
+
+    used = F.transform(F.coalesce("_cuts", F.array()), lambda cut: F.struct(cut["shard"].cast("int").alias("shard"), words_for(cut).alias("words")))
+    return placed.join(plan, "_source").withColumn("_used", F.filter(used, lambda part: part["words"] > 0)).select(
+        *(F.col(f"_row.`{c}`") for c in keep),
         F.col("_size").alias("size"),
         "source_size",
         "target",
-        taken.cast("long").alias("taken"),
+        F.aggregate("_used", F.lit(0).cast("long"), lambda total, part: total + part["words"]).alias("taken"),
+        F.col("_used").alias("shards"),
     )
 
 
-def take(mixture: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents of a mixture: a row per whole use, and the first words of one that is cut.
+def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mixture uses them, whole and with all their columns.
 
-    Rows that are not taken go; the columns that `mixed` added go too.
+    ``options`` are those of `mixed`. A row is used as often as its words are taken,
+    rounded, so one that the mixture would cut is either left out or
+    used once more. Only sizes and digests are sorted; texts move once. Rows with
+    equal id and text share their uses evenly.
     """
-    uses = F.expr("taken div greatest(size, 1)")
-    part = F.expr("taken % greatest(size, 1)")
-    pieces = F.split(F.ltrim(F.col(text_col), F.lit(SPACES)), r"(?<=\s)(?=\S)")
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_part").cast("int")), "")
-    columns = [c for c in mixture.columns if c not in ("size", "source_size", "target", "taken")]
+    row = F.concat_ws(":", F.col(id_col), F.length(text_col), F.md5(text_col))
+    narrow = docs.select(row.alias("_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
+    taken = mixed(narrow, id_col="id", text_col="text", source_col="source", keep=("_key",), **options)
+    uses = (
+        taken.filter("size > 0").groupBy("_key").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_uses")).filter("_uses > 0")
+    )
     return (
-        mixture.filter("taken > 0")
-        .withColumn("_part", part)
-        .withColumn("_use", F.explode(F.sequence(F.lit(1), uses + F.when(part > 0, 1).otherwise(0))))
-        .withColumn(text_col, F.when(F.col("_use") > uses, cut).otherwise(F.col(text_col)))
-        .select(*columns)
+        docs.withColumn("_key", row).join(uses, "_key")
+        .withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses")))
+        .select(*(docs[c] for c in docs.columns))
     )

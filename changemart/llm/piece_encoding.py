@@ -24,8 +24,11 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Pieces hold this character at their beginning only, so text can be cut before it.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Chunks, and pairs of pieces, that a worker remembers at a time.
+#: Chunks, and pairs of pieces, that a worker remembers at a time. Longer chunks, as in text without spaces, are not.
 REMEMBERED = 600_000
+LONGEST = 40
+#: Texts that are encoded before their ids are handed on.
+TOGETHER = 1000
 
 
 class PieceEncoder:
@@ -91,11 +94,15 @@ class PieceEncoder:
         if not text:
             return np.zeros(0, np.int32)
         chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        for chunk in set(chunks).difference(self.known):
+        new = set(chunks).difference(self.known)
+        for chunk in new:
             self.known[chunk] = np.array(self.encode_chunk(chunk), np.int32).tobytes()
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        for chunk in new:
+            if len(chunk) > LONGEST:
+                self.known.pop(chunk, None)
         return ids
 
 
@@ -115,7 +122,7 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model_file)
-        for batch in batches:
+        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))

@@ -64,7 +64,7 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture with weighted sources takes."""
-    return mixing.mixed(documents(spark, data_dir), keep=["doc_id", "source"])
+    return mixing.mixed(documents(spark, data_dir))
 
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:

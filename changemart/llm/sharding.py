@@ -3,7 +3,8 @@
 Rows are shuffled by a seeded hash and ranked within their source. Dividing a
 rank by the size of its source gives a fraction; sorting all rows by that
 fraction interleaves the sources in proportion, and equal cuts of the sorted
-order become the shards.
+order become the shards. Ranks are shifted by a seeded part of a step for every
+source, or all sources of one document would meet in the middle.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def interleaved_shards(
     by_hash = [F.col("_shuffled"), F.col(id_col), F.col("text_crc32"), F.col("size")]
     ranked = running_total(rows, ["_source"], hash_bin(F.col("_shuffled"), total), by_hash, F.lit(1), "_rank")
     counts = rows.groupBy("_source").agg(F.count("*").alias("_rows"))
-    placed = ranked.join(counts, "_source").withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+    shift = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_source"), 32) / F.lit(2.0**32)
+    placed = ranked.join(counts, "_source").withColumn("_fraction", (F.col("_rank") + shift) / F.col("_rows"))
     # A fraction is uniform over [0, 1), so its leading digits make even bins.
     bins = int(max(total, 1) ** 0.5) + 1
     ordered = running_total(

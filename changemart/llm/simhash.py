@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             prints = [simhash(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "print"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(of, f"doc_id {kind}, print long")
 
 
@@ -212,6 +212,15 @@ def crowd_links(prints: DataFrame, most: int) -> DataFrame:
     return near.select(F.col("print").alias("a"), before.alias("b")).filter("b is not null").distinct()
 
 
+def rooted(printed: DataFrame, most: int) -> DataFrame:
+    """Every distinct ``print`` with the ``root`` of its component, and ``first``, the smallest ``row`` that has it."""
+    classes = written(printed.groupBy("print").agg(F.min("row").alias("first")), "simhash")
+    roots = components(links(classes.select("print"), most))
+    return classes.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, most: int = 4, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -223,13 +232,9 @@ def near_duplicates(
     Repeated rows each get their row. Rows without an id never name a component.
     """
     printed = written(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    classes = written(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash")
-    roots = components(links(classes.select("print"), most))
-    rooted = classes.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
+    classes = rooted(printed.withColumn("row", F.col("doc_id")), most)
+    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = classes.join(smallest, "root").select("print", "component_id")
     return printed.join(named, "print").select(
         F.col("doc_id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -238,16 +243,20 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, most: int = 4, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row of every component: that of its smallest id, of equal ids the one with the smallest text.
+    """One row of every component: that of its smallest id, of equal ids the one whose text has the smallest digest.
 
-    Rows without an id stay only if no row of their component has one.
+    Rows are told apart by id and text, so neither repeated nor missing ids cost a
+    document. Rows without an id stay only if no row of their component has one.
     """
-    found = near_duplicates(docs, most, shingle_words, id_col, text_col)
-    chosen = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    first = Window.partitionBy(id_col).orderBy(F.col(text_col))
+    digest = F.md5(F.coalesce(text_col, F.lit("")))
+    keyed = docs.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("text")).alias("row"), F.col(text_col).alias("text"))
+    printed = written(fingerprints(keyed, "row", "text", shingle_words).select("print", F.col("doc_id").alias("row")), "simhash")
+    chosen = rooted(printed, most).groupBy("root").agg(F.min("first").alias("row")).select("row.id", F.col("row.text").alias("digest"))
+    copies = Window.partitionBy(id_col, "_digest").orderBy(F.col(text_col).isNull())
     return (
-        docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-        .withColumn("_copy", F.row_number().over(first))
+        docs.withColumn("_digest", digest)
+        .join(chosen, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_digest") == F.col("digest")), "left_semi")
+        .withColumn("_copy", F.row_number().over(copies))
         .filter("_copy = 1")
-        .drop("_copy")
+        .drop("_copy", "_digest")
     )

@@ -8,7 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from changemart.llm.host_rules import host_verdicts, kept_documents, quality_verdicts
-from changemart.llm.mixing import mixed, shard_quotas, take
+from changemart.llm.mixing import mixed, mixture, shard_quotas, source_targets
 from changemart.llm.sharding import interleaved_shards
 from changemart.llm.syncmers import edited_fingerprints
 
@@ -57,6 +57,20 @@ def test_noisy_documents_go_and_clean_ones_of_their_host_stay(spark):
     assert set(got[got.kept].doc_id) == want == {r.doc_id for r in kept_documents(docs).collect()}
 
 
+def test_a_host_decides_on_documents_near_a_limit(spark):
+    """Made-up texts: the same slightly noisy document on a clean host, and on one where much is noise."""
+    clean = lambda i: " ".join(f"word{i}x{k}" for k in range(50))
+    noisy = lambda i: " ".join(f"#|{i}{k}%" for k in range(50))
+    near = " ".join(f"word{k}" + "#" * (k < 45) for k in range(100))
+    rows = [(i, clean(i), ("clean", "good", "fine")[i % 3]) for i in range(400)] + [(1000 + i, (noisy if i % 3 == 0 else clean)(i), "poor") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (5000, near, "clean"), (5001, near, "poor"), (5002, near, None)], "doc_id long, text string, source string")
+    got = quality_verdicts(docs).toPandas().set_index("doc_id")
+    assert not got.host_failed.any() and not got.symbol_noise[[5000, 5001, 5002]].any()
+    assert got.kept[5000] and not got.kept[5001] and got.kept[5002]
+    assert got.kept[1001] and not got.kept[1000]
+    assert {r.doc_id for r in kept_documents(docs).collect()} == set(got.index[got.kept])
+
+
 def test_hosts_with_few_documents_are_judged_by_what_is_usual(spark):
     rows = [("bad", True)] * 200 + [("good", False)] * 200 + [("good2", False)] * 200 + [("tiny", True)]
     judged = spark.createDataFrame(rows, "host string, too_short boolean").selectExpr(
@@ -80,6 +94,13 @@ def test_shards_hold_equal_counts_and_every_source_in_proportion(spark, odd_docs
     assert interleaved_shards(no_docs).count() == 0
 
 
+def test_sources_of_one_document_are_spread_over_all_shards(spark):
+    rows = [(i, f"text {i}", "large" if i < 800 else f"only{i}") for i in range(1600)]
+    got = interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    large = got[got.source == "large"].groupby("shard").size()
+    assert len(large) == 16 and large.between(30, 70).all()
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     targets = {"a": 530.0, "b": 240.0, "c": 200.0, "d": 30.0}
     table = spark.createDataFrame(list(targets.items()), "_source string, target double")
@@ -106,9 +127,38 @@ def test_sources_come_near_their_targets(spark, odd_docs, no_docs):
     assert abs(sums.target.sum() - 1.5 * sums["size"].sum()) < 1e-6 and (got.taken <= 2 * got["size"]).all()
     again = mixed(docs.repartition(7)).toPandas()
     assert dict(zip(got.doc_id, got.taken)) == dict(zip(again.doc_id, again.taken))
-    words = sum(len(r.text.split()) for r in take(mixed(docs)).collect())
-    assert words == got.taken.sum()
-    assert mixed(odd_docs).count() == odd_docs.count() and mixed(no_docs).count() == 0 and take(mixed(no_docs)).count() == 0
+    assert mixed(odd_docs).count() == odd_docs.count() and mixed(no_docs).count() == 0
+
+
+def test_every_shard_gets_its_quota_of_blocks(spark):
+    rows = [(i, "word " * (1 + i * 7 % 40), "abcd"[min(3, i % 9)]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = docs.selectExpr("source", "size(split(trim(text), ' ')) n").groupBy("source").sum("n").collect()
+    table = spark.createDataFrame([(f"={source}", n) for source, n in sizes], "_source string, source_size long")
+    quotas = {(r._source[1:], r.shard): r.blocks * 16 for r in shard_quotas(source_targets(table), 16, 16).collect()}
+    got = Counter()
+    for r in mixed(docs).collect():
+        assert sum(part.words for part in r.shards) == r.taken
+        for part in r.shards:
+            got[r.source, part.shard] += part.words
+    # A source that is used up may lack the end of its last block.
+    assert all(quotas[key] - got[key] in range(0, 16 * (key[1] == 15) + 1) for key in quotas)
+
+
+def test_a_mixture_holds_whole_documents_with_all_columns(odd_docs, no_docs):
+    got = mixture(odd_docs)
+    assert got.columns == odd_docs.columns and mixture(no_docs).count() == 0
+    given, used = Counter(odd_docs.collect()), Counter(got.collect())
+    assert set(used) <= set(given) and not any(not (r.text or "").strip() for r in used)
+    assert max(used[r] / given[r] for r in used) == 2
+    taken = mixed(odd_docs).toPandas().groupby("source", dropna=False).taken.sum()
+    words, largest = Counter(), defaultdict(int)
+    for r in given:
+        size = len((r.text or "").split())
+        words[r.source] += used[r] * size
+        largest[r.source] = max(largest[r.source], size)
+    # At most one document of a source is cut, and rounded to a whole use.
+    assert all(abs(words[source] - taken[source]) <= largest[source] / 2 for source in taken.index.dropna())
 
 
 def test_edited_texts_and_fingerprints(odd_docs, no_docs):

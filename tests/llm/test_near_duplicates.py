@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from changemart.llm.components import components
-from changemart.llm.simhash import close_pairs, links, near_duplicates, without_near_duplicates
+from changemart.llm.simhash import close_pairs, links, near_duplicates, simhash, without_near_duplicates
 
 
 def crowded_prints(count: int) -> np.ndarray:
@@ -70,7 +71,26 @@ def test_odd_documents_get_a_component_each(odd_docs, no_docs):
     blank = got[got.doc_id.isin([0, 1, 2])]
     assert set(blank.fingerprint) == {"0" * 16} and set(blank.component_id) == {0}
     assert set(got[got.doc_id.isin([5, 6])].component_id) == {5}
+    assert near_duplicates(no_docs).count() == 0
+
+
+def test_one_row_of_every_component_stays(spark, odd_docs, no_docs):
     kept = without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.component_id))
-    assert near_duplicates(no_docs).count() == 0 and without_near_duplicates(no_docs).count() == 0
+    words = [tuple((r.text or "").split()) for r in kept.collect()]
+    assert sorted(words) == sorted({tuple((r.text or "").split()) for r in odd_docs.collect()})
+    assert without_near_duplicates(no_docs).count() == 0
+    # Made-up rows: ids that are missing or used for several texts.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3])]
+    found = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=lambda r: r[1]) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+
+
+def test_fingerprints_are_the_majority_of_shingle_hashes():
+    text = "The  quick\tbrown Fox jumps over the lazy dog \u00c9t\u00e9"
+    words = ["the", "quick", "brown", "fox", "jumps", "over", "the", "lazy", "dog", "\u00c9t\u00e9"]
+    hashes = [xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(7)]
+    want = sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) > 3.5)
+    assert simhash(text.encode()) % 2**64 == want
+    assert simhash(b"One two") % 2**64 == xxh64_intdigest(b"one two", 42)
