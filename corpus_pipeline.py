@@ -9,7 +9,6 @@ before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changemart.llm import host_rules, mixing, personal_data, piece_encoding, simhash
 from changemart.llm.queries import documents, tokenizer_path
@@ -33,8 +32,7 @@ def redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the weights of their sources ask for."""
-    taken = mixing.take(mixing.mixed(docs))
-    return taken.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixing.mixture(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
