@@ -25,7 +25,7 @@ SPACE = "▁"
 #: Pieces hold this character at their beginning only, so text can be cut before it.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks, and pairs of pieces, that a worker remembers at a time. Longer chunks, as in text without spaces, are not.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 LONGEST = 40
 #: Texts that are encoded before their ids are handed on.
 TOGETHER = 1000
@@ -47,7 +47,7 @@ class PieceEncoder:
         for i, piece in self.pieces.items():
             self.ends.add_word(piece, (i, len(piece)))
         self.ends.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -63,12 +63,13 @@ class PieceEncoder:
 
     def follows(self, piece: int, after: int) -> bool:
         """Whether the encoding of ``after`` and ``piece`` written together is the two of them."""
-        found = self.pairs.get((after, piece))
+        pair = after << 32 | piece
+        found = self.pairs.get(pair)
         if found is None:
             if len(self.pairs) > REMEMBERED:
                 self.pairs.clear()
             two = [self.pieces[after], self.pieces[piece]]
-            found = self.pairs[after, piece] = self.merged("".join(two)) == two
+            found = self.pairs[pair] = self.merged("".join(two)) == two
         return found
 
     def encode_chunk(self, chunk: str) -> list[int]:
