@@ -18,10 +18,12 @@ import sys
 from types import ModuleType
 from typing import Callable
 
-from changemart.plans import bronze_jobs, capture_jobs, event_time, jobs, refresh, reports, snapshot_jobs
+from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, event_time, jobs, merge_jobs, refresh, reports, snapshot_jobs
 from changemart.streaming import jobs as stream_jobs
 
-JOB_MODULES: tuple[ModuleType, ...] = (jobs, reports, refresh, snapshot_jobs, event_time, bronze_jobs, capture_jobs, stream_jobs)
+JOB_MODULES: tuple[ModuleType, ...] = (
+    jobs, reports, refresh, snapshot_jobs, merge_jobs, event_time, arrival_jobs, bronze_jobs, capture_jobs, stream_jobs,
+)
 
 
 def available_jobs() -> dict[str, Callable]:

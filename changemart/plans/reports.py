@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changemart.functions.cdc import is_delete
 from changemart.functions.dates import seconds_between
-from changemart.functions.text import ORDER_STATUSES, country_name
+from changemart.functions.text import ORDER_STATUSES, country_name, normalize_order_status
 from changemart.operators.metrics import query_by_name, query_metrics
-from changemart.operators.state import drop_landed_copies, keep_changes, latest_per_key, timeline
+from changemart.operators.state import ascending_events, drop_landed_copies, keep_changes, latest_per_key, timeline
 from changemart.plans import semantic as sm
 from changemart.plans.build import RetailBuild
 
@@ -340,3 +340,49 @@ def customer_order_recency(spark: SparkSession, data_dir: str, as_of: str = "202
         "last_order_date",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_order_date")).alias("days_since_last_order"),
     )
+
+
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders, worth how much, stood in each status at the end of every day.
+
+    An order's last event of a day holds until the day of its next one. Each such span
+    counts its order in on its first day and out on the day after its last, and
+    the sums of a status are carried over the days without changes. No order is
+    repeated per day: what is repeated are rows per day and status.
+    """
+    staged = RetailBuild(spark, data_dir).staged("orders", drop_copies=False).filter(F.col("source_event_at").isNotNull())
+    exists = F.coalesce(~F.col("is_deleted"), F.lit(False))
+    spans = (
+        staged.withColumn("day", F.to_date("source_event_at"))
+        .withColumn("next_day", F.lead("day").over(ascending_events("order_id")))
+        .filter(F.col("next_day").isNull() | (F.col("next_day") != F.col("day")))
+        .select(
+            "day", "next_day",
+            F.when(exists, normalize_order_status(F.col("status"))).alias("order_status"),
+            exists.cast("long").alias("orders"),
+            F.when(exists, F.coalesce("total_amount", F.lit(0))).otherwise(0).cast("decimal(38,2)").alias("value"),
+        )
+    )
+    ends = F.array(
+        F.struct(F.col("day").alias("day"), F.col("orders").alias("orders"), F.col("value").alias("value")),
+        F.struct(F.col("next_day").alias("day"), (-F.col("orders")).alias("orders"), (-F.col("value")).cast("decimal(38,2)").alias("value")),
+    )
+    changes = (
+        spans.select("order_status", F.explode(ends).alias("end")).select("order_status", "end.*").filter("day is not null")
+        .groupBy("order_status", "day").agg(F.sum("orders").alias("orders"), F.sum("value").alias("value"))
+    )
+    # From here on a row per status and day with changes.
+    by_day = Window.partitionBy("order_status").orderBy("day")
+    last = F.max("day").over(Window.partitionBy(F.lit(0)))
+    held_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last)
+    return (
+        changes.select(
+            "day",
+            held_until.alias("until"),
+            "order_status",
+            F.sum("orders").over(by_day).alias("order_count"),
+            F.sum("value").over(by_day).cast("decimal(38,2)").alias("order_value"),
+        )
+        .filter("order_count > 0")
+        .select(F.explode(F.sequence("day", "until")).alias("backlog_date"), "order_status", "order_count", "order_value")
+    )

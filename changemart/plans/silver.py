@@ -42,12 +42,15 @@ def current_state(staged: DataFrame, entity: str, ingested_at=None) -> DataFrame
     Orders get their status normalized. Staged rows may still hold landed
     copies: the latest-per-key ranking is indifferent to them.
     """
-    spec = ENTITIES[entity]
-    latest = latest_per_key(staged, spec.key)
+    return current_rows(latest_per_key(staged, ENTITIES[entity].key), entity, ingested_at)
+
+
+def current_rows(latest: DataFrame, entity: str, ingested_at=None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current-state columns, and those named in ``extra``, of staged events that are the latest of their keys."""
     derived = _lineage(ingested_at)
     if entity == "orders":
         derived["status"] = normalize_order_status(F.col("status"))
-    return latest.select(*[derived.get(c, F.col(c)).alias(c) for c in current_columns(entity)])
+    return latest.select(*[derived.get(c, F.col(c)).alias(c) for c in (*current_columns(entity), *extra)])
 
 
 def as_of_cut(staged: DataFrame, as_of: str | dt.datetime) -> DataFrame:

@@ -1062,3 +1062,49 @@ SELECT coalesce(l.day, n.day) AS order_day, coalesce(l.n, 0) AS realtime_order_c
   coalesce(l.n, 0) - coalesce(n.n, 0) AS count_difference, coalesce(l.amount, 0) - coalesce(n.amount, 0) AS value_difference
 FROM live l FULL JOIN now n ON l.day = n.day
 """
+
+_MERGE_CUTOFF = "TIMESTAMP '2026-11-21 14:21:00'"
+_BEFORE = _current("orders").replace("orders_current", "before").replace("FROM stg_orders ", f"FROM stg_orders WHERE kafka_timestamp <= {_MERGE_CUTOFF}")
+QUERIES["merge_current_orders"] = f"""WITH {_current('orders')},
+{_BEFORE[_BEFORE.index("before AS"):]}
+SELECT coalesce(a.order_id, b.order_id) AS order_id,
+  CASE WHEN b.order_id IS NULL THEN 'insert' WHEN a.order_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+  a.latest_cdc_event_id, a.status, a.total_amount, a.last_changed_at
+FROM orders_current a FULL JOIN before b ON a.order_id = b.order_id
+WHERE a.latest_cdc_event_id IS DISTINCT FROM b.latest_cdc_event_id"""
+
+QUERIES["orders_missed_by_live_metrics"] = f"""WITH {_log('orders')},
+{_HEARTBEATS},
+arrivals AS (
+  SELECT kafka_timestamp AS arrived_at, source_event_at AS event_at FROM orders_log
+  UNION ALL SELECT kafka_timestamp, heartbeat_event_at FROM heartbeats
+),
+moments AS (
+  SELECT arrived_at, max(max(event_at)) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM arrivals GROUP BY arrived_at
+),
+inserts AS (
+  SELECT o.order_id, o.source_event_at, o.total_amount, o.kafka_timestamp AS arrived_at,
+    time_bucket(INTERVAL 5 MINUTE, o.source_event_at) AS window_start,
+    coalesce(time_bucket(INTERVAL 5 MINUTE, o.source_event_at) + INTERVAL 5 MINUTE <= m.latest - INTERVAL 30 SECOND, false) AS late,
+    row_number() OVER (PARTITION BY o.order_id ORDER BY o.kafka_timestamp, o.kafka_partition, o.kafka_offset) AS n
+  FROM orders_log o JOIN moments m ON m.arrived_at = o.kafka_timestamp
+  WHERE o.operation = 'c' AND o.order_id IS NOT NULL AND o.source_event_at IS NOT NULL
+)
+SELECT order_id, source_event_at, window_start, arrived_at, total_amount FROM inserts
+WHERE n = 1 AND order_id IN (SELECT order_id FROM inserts GROUP BY order_id HAVING bool_and(late))"""
+
+QUERIES["order_backlog_by_day"] = f"""WITH {_stg('orders')},
+events AS (SELECT * FROM stg_orders WHERE source_event_at IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(source_event_at AS DATE)), max(CAST(source_event_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS backlog_date
+  FROM events
+),
+states AS (
+  SELECT backlog_date, is_deleted, {_status('status')} AS order_status, total_amount,
+    row_number() OVER (PARTITION BY backlog_date, order_id
+      ORDER BY source_event_at DESC, source_lsn DESC NULLS LAST, kafka_offset DESC NULLS LAST) AS rn
+  FROM days JOIN events ON CAST(source_event_at AS DATE) <= backlog_date
+)
+SELECT backlog_date, order_status, count(*) AS order_count, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS order_value
+FROM states WHERE rn = 1 AND NOT is_deleted GROUP BY 1, 2"""

@@ -13,10 +13,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changemart.operators.windows import METRIC_COLUMNS, WINDOW
-from changemart.plans.event_time import order_metric_events, rebuild_window_metrics
-from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC, DEFAULT_TOPIC_PREFIX, ENTITIES
+from changemart.operators.windows import METRIC_COLUMNS, WINDOW, order_metric_events as merge_events, window_metrics
+from changemart.plans.event_time import heartbeats as decoded_heartbeats, order_metric_events
+from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC, DEFAULT_TOPIC_PREFIX, ENTITIES, RECORD_SCHEMA
 from changemart.session import new_run_folder, use_utc
 from changemart.sources.tables import CHANGE_RECORDS, HEARTBEAT_RECORDS, SourceTables, kafka_records
 from changemart.streaming.queries import (
@@ -29,6 +30,7 @@ from changemart.streaming.queries import (
     order_metrics_stream,
     start_history_sink,
     start_parquet_sink,
+    stored_rows,
 )
 
 HEARTBEAT_COLUMNS = ["ts_ms", "heartbeat_event_at", "kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -43,7 +45,7 @@ def _bronze(spark: SparkSession, data_dir: str, entity: str, trigger: dict | Non
         stream, f"{folder}/table", f"{folder}/_checkpoint", "source_event_date", trigger=trigger or CATCH_UP_TRIGGER
     )
     finish([q])
-    return spark.read.schema(stream.schema).parquet(f"{folder}/table").select(*bronze_output_columns(entity))
+    return stored_rows(spark, f"{folder}/table", stream.schema).select(*bronze_output_columns(entity))
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,35 +78,60 @@ def heartbeat_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         identity=("kafka_partition", "kafka_offset"), trigger=CATCH_UP_TRIGGER,
     )
     finish([q])
-    return spark.read.parquet(f"{folder}/table").select(*HEARTBEAT_COLUMNS)
+    return stored_rows(spark, f"{folder}/table", stream.schema).select(*HEARTBEAT_COLUMNS)
 
 
-def _metrics_query(spark: SparkSession, src: SourceTables, folder: str, trigger: dict):
-    stream = order_metrics_stream(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS))
-    return start_parquet_sink(stream, f"{folder}/table", f"{folder}/_checkpoint", "window_date", trigger)
+def _streamed_windows(changes: DataFrame, heartbeats: DataFrame, folder: str) -> DataFrame:
+    stream = order_metrics_stream(changes, heartbeats)
+    finish([start_parquet_sink(stream, f"{folder}/table", f"{folder}/_checkpoint", "window_date", CATCH_UP_TRIGGER)])
+    return stored_rows(changes.sparkSession, f"{folder}/table", stream.schema).select(*METRIC_COLUMNS)
 
 
 def order_metrics_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream closed five-minute order-metric windows from order records and heartbeats."""
-    use_utc(spark)
-    folder = new_run_folder(spark, "order_metrics_5m")
-    finish([_metrics_query(spark, SourceTables(spark, data_dir), folder, CATCH_UP_TRIGGER)])
-    return spark.read.parquet(f"{folder}/table").select(*METRIC_COLUMNS)
-
+    src = SourceTables(use_utc(spark), data_dir)
+    return _streamed_windows(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS), new_run_folder(spark, "order_metrics_5m"))
 
-def late_event_handling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, the new orders in the history and those the stream counted.
 
-    The stream leaves out orders that arrive after their window has closed; the
-    history keeps them. Windows that are still open have no streamed count yet.
+def land_by_arrival(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+    """Land order records and heartbeats in ``batches`` files, by arrival, and stream them a file at a time."""
+    src = SourceTables(spark, data_dir)
+    orders = src.change_records().filter(F.col("topic") == ENTITIES["orders"].topic(DEFAULT_TOPIC_PREFIX))
+    log = orders.unionByName(src.heartbeat_records()).withColumn("_at", F.unix_micros("timestamp"))
+    parts = [i / batches for i in range(1, batches)]
+    bounds = log.approxQuantile("_at", parts, 0.001)
+    number = sum(((F.col("_at") > bound).cast("int") for bound in bounds), F.lit(0))
+    log.withColumn("_batch", number).drop("_at").write.partitionBy("_batch").parquet(f"{folder}/sorted")
+    kinds = T.StructType([*RECORD_SCHEMA, T.StructField("_batch", T.IntegerType())])
+    in_order = spark.read.schema(kinds).parquet(f"{folder}/sorted")
+    for i in range(len(bounds) + 1):  # a file stream takes files in the order of their times
+        in_order.filter(F.col("_batch") == i).drop("_batch").coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/log")
+
+
+def late_event_handling(spark: SparkSession, data_dir: str, batches: int = 12) -> DataFrame:
+    """Per window, the new orders in the streamed history and those that the streamed metrics counted.
+
+    Orders and heartbeats are streamed in several micro-batches, by arrival. The metrics leave
+    out orders that arrive after their window has closed; the history keeps them.
+    Windows that are still open have no streamed count yet.
     """
-    streamed = order_metrics_5m(spark, data_dir).select("window_start", F.col("order_count").alias("streamed_order_count"))
-    rebuilt = rebuild_window_metrics(spark, data_dir).select(
-        "window_start", "window_end", F.col("order_count").alias("rebuilt_order_count")
-    )
-    return rebuilt.join(streamed, "window_start", "left").select(
-        "window_start", "window_end", "rebuilt_order_count", "streamed_order_count",
-        (F.col("rebuilt_order_count") - F.col("streamed_order_count")).alias("late_order_count"),
+    use_utc(spark)
+    folder = new_run_folder(spark, "late_events")
+    arriving = land_by_arrival(spark, data_dir, folder, batches)
+    streamed = _streamed_windows(arriving, arriving, f"{folder}/windows")
+    landed = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{folder}/log")
+    history = bronze_stream(landed, "orders")
+    finish([
+        start_history_sink(history, f"{folder}/orders", f"{folder}/_orders", "source_event_date", trigger=CATCH_UP_TRIGGER)
+    ])
+    kept = window_metrics(merge_events(stored_rows(spark, f"{folder}/orders", history.schema), decoded_heartbeats(spark, data_dir)))
+    return kept.join(streamed.select("window_start", F.col("order_count").alias("streamed_order_count")), "window_start", "left").select(
+        "window_start",
+        "window_end",
+        F.col("order_count").alias("history_order_count"),
+        "streamed_order_count",
+        (F.col("order_count") - F.col("streamed_order_count")).alias("late_order_count"),
     )
 
 
@@ -160,7 +187,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole real-time job to catch-up and count each sink's rows."""
     paths = run_fanout(spark, data_dir, new_run_folder(spark, "fanout"))
     counts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(
+        stored_rows(spark, p, T.StructType()).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("sink_name"), "row_count"
         )
         for name, p in paths.items()

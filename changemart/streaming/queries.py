@@ -1,16 +1,20 @@
 """Streaming DataFrames for the real-time job, and helpers to start and finish them.
 
 Record copies (same topic, partition and offset) are removed with bounded
-state. Histories keep no streaming state at all: each micro-batch is compared
-with the stored rows of the days it touches, so a record is appended once however
+state. Histories keep no streaming state at all, only the highest stored offset of
+every topic partition: records beyond it are new and appended as they come, others
+are compared with the stored rows of their days, so a record is appended once however
 late it or its copy arrives. The window-metric stream keeps identities per
 five-minute window, and forgets them when the window closes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -93,6 +97,16 @@ def order_metrics_stream(
     )
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a sink has written; no rows if nothing has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def start_parquet_sink(
     df: DataFrame,
     path: str,
@@ -121,25 +135,40 @@ def start_history_sink(
 ) -> StreamingQuery:
     """Append every record of a stream to a Parquet table once, partitioned by the column ``day``.
 
-    Copies carry the same commit time, so they fall on the same day: a micro-batch
-    needs comparing only with the stored rows of its own days. The same comparison
-    makes a batch that is run again after a failure append just what is missing.
+    ``identity`` names the columns that tell records apart, the offset last. The cost of a
+    micro-batch is that of its own rows: only records whose offset is not beyond the
+    highest stored one of their topic partition may be stored already (copies, late
+    records, a batch run again after a failure). Copies carry the same commit time, so
+    these are looked up among the stored rows of their own days. The highest offsets are
+    read from the table once, when the query starts.
     """
-    schema = df.schema
+    schema, place, offset = df.schema, list(identity[:-1]), identity[-1]
+    highest: dict[tuple, int] | None = None
 
     def append(batch: DataFrame, _: int) -> None:
-        rows = batch.dropDuplicates(list(identity))
-        days = [r[0] for r in batch.select(day).distinct().collect()]
-        if not days:
-            return
+        nonlocal highest
+        spark = batch.sparkSession
+        if highest is None:
+            stored = stored_rows(spark, path, schema).groupBy(*place).agg(F.max(offset))
+            highest = {tuple(at): last for *at, last in stored.collect()}
+        rows = batch.dropDuplicates(list(identity)).persist()
         try:
-            stored = batch.sparkSession.read.schema(schema).parquet(path)
-        except AnalysisException:  # the first batch finds no table
-            stored = None
-        if stored is not None:
-            same_days = F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() & F.lit(None in days))
-            rows = rows.join(stored.filter(same_days).select(*identity), list(identity), "left_anti")
-        rows.select(*schema.names).write.mode("append").partitionBy(day).parquet(path)
+            ranges = rows.groupBy(*place).agg(F.min(offset), F.max(offset)).collect()
+            seen = F.lit(False)
+            for *at, first, _last in ranges:
+                if first <= highest.get(tuple(at), -1):
+                    here = (F.col(c) == value for c, value in zip(place, at))
+                    seen = seen | reduce(Column.__and__, here, F.col(offset) <= highest[tuple(at)])
+            new = rows.filter(~seen)
+            days = [r[0] for r in rows.filter(seen).select(day).distinct().collect()]
+            if days:
+                same_days = F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() & F.lit(None in days))
+                stored = stored_rows(spark, path, schema).filter(same_days).select(*identity)
+                new = new.unionByName(rows.filter(seen).join(stored, list(identity), "left_anti"))
+            new.select(*schema.names).write.mode("append").partitionBy(day).parquet(path)
+            highest.update({tuple(at): max(last, highest.get(tuple(at), -1)) for *at, _first, last in ranges})
+        finally:
+            rows.unpersist()
 
     writer = df.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if name:

@@ -134,7 +134,7 @@ def test_late_report_matches_rebuild_totals(spark, folder):
 
     late = stream_jobs.late_event_handling(spark, folder)
     rebuilt = event_time.order_metrics_5m_rebuild(spark, folder)
-    a = late.agg(F.sum("rebuilt_order_count")).collect()[0][0]
+    a = late.agg(F.sum("history_order_count")).collect()[0][0]
     b = rebuilt.agg(F.sum("order_count")).collect()[0][0]
     assert a == b
     assert late.filter("late_order_count < 0").count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from changemart.operators.metrics import _average
+from changemart.plans.arrival_jobs import orders_missed_by_live_metrics
+from changemart.schemas import RECORD_SCHEMA
 from changemart.sources.records import parse_json
 from changemart.sources.tables import SourceTables
+from changemart.streaming import jobs, queries
 from changemart.streaming.queries import CATCH_UP_TRIGGER, bronze_stream, finish, start_history_sink
-from tests.records import change, new_folder, order_after, write_table
+from tests.records import EPOCH, change, heartbeat, new_folder, order_after, write_table
 
 HOUR = 3600
 
@@ -82,3 +86,40 @@ def test_one_failing_sink_stops_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         finish([healthy, failing])
     assert not healthy.isActive and time.time() - began < 60
+
+
+def test_new_offsets_are_appended_without_reading_stored_rows(spark, tmp_path, monkeypatch):
+    folder, reads = new_folder(tmp_path), []
+    real = queries.stored_rows
+    monkeypatch.setattr(queries, "stored_rows", lambda *args: reads.append(1) or real(*args))
+    for i in range(4):
+        path = write_table(spark, folder, "change_records", [order(10 + i, i)])
+    stream = bronze_stream(spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path), "orders")
+    finish([start_history_sink(stream, f"{folder}/out", f"{folder}/c", "source_event_date", trigger=CATCH_UP_TRIGGER)])
+    assert len(reads) == 1  # the highest offsets, when the query starts
+    write_table(spark, folder, "change_records", [order(11, 1), order(20, 9)])
+    finish([start_history_sink(stream, f"{folder}/out", f"{folder}/c", "source_event_date", trigger=CATCH_UP_TRIGGER)])
+    assert len(reads) == 3
+    assert sorted(r.kafka_offset for r in spark.read.parquet(f"{folder}/out").collect()) == [0, 1, 2, 3, 9]
+
+
+def test_empty_topics_give_empty_results(spark, tmp_path):
+    folder = new_folder(tmp_path)
+    for table in ("change_records", "heartbeat_records"):
+        write_table(spark, folder, table, [])
+    for job in (jobs.bronze_orders, jobs.bronze_customers, jobs.bronze_products, jobs.bronze_order_items, jobs.heartbeat_decode, jobs.order_metrics_5m):
+        assert job(spark, folder).count() == 0
+    assert {r.sink_name: r.row_count for r in jobs.stream_fanout(spark, folder).collect()} == dict.fromkeys(jobs.SINKS, 0)
+
+
+def test_late_orders_are_kept_but_not_counted(spark, tmp_path):
+    """Made-up orders: one of the first window arrives hours after it closed."""
+    folder = new_folder(tmp_path)
+    late = (*order(20, 999)[:5], (EPOCH + dt.timedelta(hours=9)).replace(tzinfo=None))
+    write_table(spark, folder, "change_records", [order(i * 300 + 10, i) for i in range(120)] + [late])
+    write_table(spark, folder, "heartbeat_records", [heartbeat(i * 30, i) for i in range(1200)])
+    found = {r.window_start: r for r in jobs.late_event_handling(spark, folder, batches=4).collect()}
+    first = found[min(found)]
+    assert (first.history_order_count, first.streamed_order_count, first.late_order_count) == (2, 1, 1)
+    assert sum(r.late_order_count or 0 for r in found.values()) == 1
+    assert [r.order_id for r in orders_missed_by_live_metrics(spark, folder).collect()] == [999]

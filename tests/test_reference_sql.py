@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changemart.plans import bronze_jobs, capture_jobs, event_time, jobs, refresh, reports, snapshot_jobs
+from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, event_time, jobs, merge_jobs, refresh, reports, snapshot_jobs
 from changemart.plans.sql_reference import QUERIES
 from changemart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duckdb_rows
@@ -78,6 +78,9 @@ JOBS = {
     "window_arrival_lag": capture_jobs.window_arrival_lag,
     "source_state_reconciliation": capture_jobs.source_state_reconciliation,
     "realtime_vs_current_orders": capture_jobs.realtime_vs_current_orders,
+    "merge_current_orders": merge_jobs.merge_current_orders,
+    "orders_missed_by_live_metrics": arrival_jobs.orders_missed_by_live_metrics,
+    "order_backlog_by_day": reports.order_backlog_by_day,
     "staging_checks": refresh.staging_checks,
     "silver_checks": refresh.silver_checks,
     "gold_checks": refresh.gold_checks,
