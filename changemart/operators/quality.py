@@ -7,9 +7,10 @@ Each check counts what it finds:
 - ``accepted_values``: distinct non-NULL values outside the list (case-sensitive);
 - ``relationships``: rows whose non-NULL value is missing from the parent column.
 
-A suite computes all not-null counts of one table in a single pass, and each
-other check as one aggregate, anti join or grouped count over only the columns
-it needs, then stacks the counts into one report.
+A suite computes all not-null counts of one table in a single pass, all its
+accepted values in another that passes on only unexpected values, and each other
+check as an anti join or grouped count over only the columns it needs, then stacks
+the counts into one report.
 """
 
 from __future__ import annotations
@@ -36,18 +37,25 @@ class Check:
     where: Callable[[], Column] | None = None  # only rows matching it are tested
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNull())
-
-
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """One row per non-NULL value found on more than one row, with its count."""
     return df.filter(F.col(column).isNotNull()).groupBy(column).count().filter(F.col("count") > 1)
 
 
-def unexpected_values(df: DataFrame, column: str, values: tuple[str, ...]) -> DataFrame:
-    """One row per distinct non-NULL value outside ``values``, with its count."""
-    return df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values)).groupBy(column).count()
+def unexpected_value_counts(df: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
+    """(_order, failures) of numbered accepted-values checks: distinct non-NULL values outside each list.
+
+    A row gives one value per check that it fails, so tables in order give none to shuffle.
+    """
+    found = []
+    for i, c in checks:
+        column = F.col(c.column)
+        outside = column.isNotNull() & ~column.isin(*c.values) & _where(c)
+        found.append(F.when(outside, F.struct(F.lit(i).alias("_order"), column.cast("string").alias("value"))))
+    values = df.select(F.explode(F.array_compact(F.array(*found))).alias("x")).select("x.*").distinct()
+    numbers = df.sparkSession.range(1).select(F.explode(F.array(*(F.lit(i) for i, _ in checks))).alias("_order"))
+    every = values.unionByName(numbers, allowMissingColumns=True)
+    return every.groupBy("_order").agg(F.count("value").alias("failures"))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -85,41 +93,27 @@ def _where(c: Check) -> Column:
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """One report row per check: model, check_name, column_name, failures, passed.
 
-    Not-null and accepted-values checks of one model share a single pass over
-    it; each uniqueness check is one grouped count and each relationship one
-    anti join.
+    All not-null checks of one model share a pass over it, as do its accepted-values
+    checks; each uniqueness check is one grouped count and each relationship one anti
+    join.
     """
     parts: list[tuple[int, DataFrame]] = []
-    single_pass: dict[str, list[tuple[int, Check]]] = {}
+    by_pass: dict[tuple[str, str], list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
         if c.kind in (NOT_NULL, ACCEPTED_VALUES):
-            single_pass.setdefault(c.model, []).append((i, c))
-    for model, group in single_pass.items():
-        exprs = []
-        for i, c in group:
-            col = F.col(c.column)
-            if c.kind == NOT_NULL:
-                exprs.append(F.count_if(col.isNull() & _where(c)).alias(f"_n{i}"))
-            else:
-                outside = col.isNotNull() & ~col.isin(*c.values) & _where(c)
-                exprs.append(F.count_distinct(F.when(outside, col)).alias(f"_n{i}"))
-        counts = tables[model].agg(*exprs)
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("_order"),
-                            F.lit(c.kind).alias("check_name"),
-                            F.lit(c.column).alias("column_name"),
-                            F.col(f"_n{i}").cast("bigint").alias("failures"),
-                        )
-                        for i, c in group
-                    ]
-                )
-            ).alias("r")
-        ).select(F.lit(model).alias("model"), "r.*")
-        parts.append((group[0][0], stacked))
+            by_pass.setdefault((c.model, c.kind), []).append((i, c))
+    for (model, kind), group in by_pass.items():
+        if kind == NOT_NULL:
+            counts = tables[model].agg(*[F.count_if(F.col(c.column).isNull() & _where(c)).alias(f"_n{i}") for i, c in group])
+            numbered = [F.struct(F.lit(i).alias("_order"), F.col(f"_n{i}").alias("failures")) for i, _ in group]
+            found = counts.select(F.explode(F.array(*numbered)).alias("r")).select("r.*")
+        else:
+            found = unexpected_value_counts(tables[model], group)
+        column = F.get(F.array(*(F.lit(c.column) for c in checks)), F.col("_order"))
+        named = found.select(
+            F.lit(model).alias("model"), F.lit(kind).alias("check_name"), column.alias("column_name"), "failures", "_order"
+        )
+        parts.append((group[0][0], named))
     for i, c in enumerate(checks):
         if c.kind in (NOT_NULL, ACCEPTED_VALUES):
             continue

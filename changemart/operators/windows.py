@@ -53,25 +53,36 @@ def _is_new_order() -> Column:
     return (F.col("event_kind") == "order") & (F.col("operation") == "c")
 
 
-def window_aggregates(event_at: str = "source_event_at", streaming: bool = True) -> list[Column]:
-    """The metrics of one window, as aggregate expressions over its events.
+def _revenue(new: Column) -> Column:
+    return F.sum(F.when(new, F.col("total_amount")).otherwise(F.lit(0).cast(AMOUNT)))
 
-    A stream counts distinct customers with a per-window set (streaming
-    aggregation has no distinct count); the set holds at most one window's
-    new-order customers. Batch uses an exact distinct count, which Spark
-    pre-aggregates per (window, customer) before the shuffle.
+
+def _last_heartbeat(event_at: str) -> Column:
+    return F.max(F.when(F.col("event_kind") == "heartbeat", F.col(event_at)))
+
+
+def streamed_window_aggregates(events: DataFrame, window: str, event_at: str) -> DataFrame:
+    """The metrics of each window of a stream, from events that carry their ``window``.
+
+    Streaming aggregation has no distinct count. So events are first aggregated per window
+    and customer, then per window: a state row stays small however many customers order.
     """
     new = _is_new_order()
-    amount = F.col("total_amount")
-    customers = F.when(new, F.col("customer_id"))
-    distinct = F.size(F.collect_set(customers)) if streaming else F.count_distinct(customers)
-    return [
-        F.count(F.when(new, F.lit(1))).alias("order_count"),
-        F.sum(F.when(new, amount).otherwise(F.lit(0).cast(AMOUNT))).cast("decimal(31,2)").alias("gross_revenue"),
-        F.avg(F.when(new, amount)).cast("decimal(31,2)").alias("average_order_value"),
-        distinct.cast("bigint").alias("unique_customers"),
-        F.max(F.when(F.col("event_kind") == "heartbeat", F.col(event_at))).alias("watermark_advanced_at"),
-    ]
+    per_customer = events.groupBy(window, F.when(new, F.col("customer_id")).alias("_customer")).agg(
+        F.count_if(new).alias("_orders"),
+        _revenue(new).alias("_revenue"),
+        F.count(F.when(new, F.col("total_amount"))).alias("_amounts"),
+        _last_heartbeat(event_at).alias("_heartbeat"),
+    )
+    # Of these types, a quotient has six decimal places, like an average of amounts.
+    mean = F.sum("_revenue").cast("decimal(36,2)") / F.nullif(F.sum("_amounts"), F.lit(0)).cast("decimal(20,0)")
+    return per_customer.groupBy(window).agg(
+        F.sum("_orders").alias("order_count"),
+        F.sum("_revenue").cast("decimal(31,2)").alias("gross_revenue"),
+        mean.cast("decimal(31,2)").alias("average_order_value"),
+        F.count("_customer").alias("unique_customers"),
+        F.max("_heartbeat").alias("watermark_advanced_at"),
+    )
 
 
 def window_metrics(events: DataFrame, generated_at=None) -> DataFrame:
@@ -79,7 +90,14 @@ def window_metrics(events: DataFrame, generated_at=None) -> DataFrame:
 
     ``generated_at`` fixes the emission time (default: the wall clock).
     """
-    grouped = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(*window_aggregates(streaming=False))
+    new = _is_new_order()
+    grouped = events.groupBy(F.window("source_event_at", WINDOW).alias("w")).agg(
+        F.count_if(new).alias("order_count"),
+        _revenue(new).cast("decimal(31,2)").alias("gross_revenue"),
+        F.avg(F.when(new, F.col("total_amount"))).cast("decimal(31,2)").alias("average_order_value"),
+        F.count_distinct(F.when(new, F.col("customer_id"))).alias("unique_customers"),
+        _last_heartbeat("source_event_at").alias("watermark_advanced_at"),
+    )
     return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

@@ -14,7 +14,7 @@ from changemart.plans.event_time import heartbeats, rebuild_window_metrics
 from changemart.plans.snapshot_jobs import DEFAULT_EXTRACT_AS_OF
 from changemart.schemas import ENTITIES
 from changemart.session import use_utc
-from changemart.sources.records import drop_copies, parse_json
+from changemart.sources.records import RECORD_IDENTITY, drop_copies, parse_json
 from changemart.sources.tables import SourceTables
 
 HOUR_MS = 3_600_000
@@ -40,9 +40,10 @@ def capture_outages(spark: SparkSession, data_dir: str, max_gap_seconds: int = 6
     use_utc(spark)
     outages = silences(heartbeats(spark, data_dir).filter("ts_ms is not null"), 1000 * max_gap_seconds)
     topics = [spec.topic() for spec in ENTITIES.values()]
-    records = drop_copies(SourceTables(spark, data_dir).change_records().filter(F.col("topic").isin(topics)))
+    records = SourceTables(spark, data_dir).change_records().filter(F.col("topic").isin(topics))
+    committed = parse_json("value", COMMIT_TIME)["source"]["ts_ms"].alias("ts_ms")
     commits = (
-        records.select(parse_json("value", COMMIT_TIME)["source"]["ts_ms"].alias("ts_ms"), "timestamp")
+        drop_copies(records.select(*RECORD_IDENTITY, committed, "timestamp"))
         .groupBy("ts_ms")
         .agg(F.count("*").alias("changes"), F.max("timestamp").alias("arrived"))
         .withColumn("hour", F.expr(f"ts_ms div {HOUR_MS}"))

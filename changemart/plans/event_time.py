@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changemart.operators.windows import (
     METRIC_COLUMNS,
@@ -16,13 +17,18 @@ from changemart.operators.windows import (
     window_metrics,
 )
 from changemart.plans.build import RetailBuild
-from changemart.session import new_run_folder, use_utc
+from changemart.session import dataset_folder, use_utc
 from changemart.sources.records import decode_heartbeats
 from changemart.sources.tables import SourceTables
 from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC
-from changemart.tables.publish import VersionedTables
+from changemart.streaming.repairs import RepairedTable
 
 WINDOW_TABLE = "order_metrics_5m"
+WINDOW_SCHEMA = """
+    window_start timestamp, window_end timestamp, order_count long, gross_revenue decimal(31,2),
+    average_order_value decimal(31,2), unique_customers long, watermark_advanced_at timestamp,
+    metric_generated_at timestamp, window_date date
+"""
 
 
 def heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,34 +60,20 @@ def rebuild_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_metrics(_events(spark, data_dir))
 
 
-def replace_window_days(store: VersionedTables, metrics: DataFrame) -> DataFrame:
-    """Publish a window table in which the days present in ``metrics`` are replaced.
+def window_table(spark: SparkSession, folder: str) -> RepairedTable:
+    """The window metrics that the real-time job writes under ``folder``, and their repairs."""
+    schema = T.StructType.fromDDL(WINDOW_SCHEMA)
+    streamed = f"{folder}/{WINDOW_TABLE}"
+    return RepairedTable(spark, streamed, f"{streamed}_repairs", schema, "window_start", "window_date", "metric_generated_at")
 
-    Rows of other days are carried over from the published version; the
-    result is written as a new version and readers switch to it in one step,
-    so no published file is rewritten or removed. Returns the published rows.
-    """
-    fresh = metrics.withColumn("window_date", F.to_date("window_start"))
-    if store.published_version() is not None:
-        days = fresh.select("window_date").distinct()
-        kept = store.read(WINDOW_TABLE).join(days, "window_date", "left_anti")
-        fresh = kept.unionByName(fresh.select(*kept.columns))
-    version = store.new_version()
-    path = store.table_path(version, WINDOW_TABLE)
-    # One row per five minutes: a day is small, so each day is written by one task.
-    (
-        fresh.repartition("window_date")
-        .sortWithinPartitions("window_start")
-        .write.mode("errorifexists")
-        .partitionBy("window_date")
-        .parquet(path)
-    )
-    store.publish(version)
-    return metrics.sparkSession.read.parquet(path).select(*METRIC_COLUMNS)
+
+def repair_windows(table: RepairedTable, metrics: DataFrame) -> DataFrame:
+    """Replace the days present in ``metrics`` for all readers of the window table; returns the stored rows."""
+    return table.repair(metrics.withColumn("window_date", F.to_date("window_start"))).select(*METRIC_COLUMNS)
 
 
 def order_metrics_5m_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the window table from the stored histories, replacing the rebuilt days."""
     use_utc(spark)
-    store = VersionedTables(spark, new_run_folder(spark, "order_metrics_5m_rebuild"))
-    return replace_window_days(store, rebuild_window_metrics(spark, data_dir))
+    table = window_table(spark, dataset_folder(spark, "order_metrics_5m_rebuild", data_dir))
+    return repair_windows(table, rebuild_window_metrics(spark, data_dir))

@@ -10,7 +10,7 @@ from changemart.schemas import ENTITIES, RECORD_SCHEMA
 from changemart.session import dataset_folder, new_run_folder, use_utc
 from changemart.sources import snapshot as snap
 from changemart.sources.encode import backfill_records, snapshot_records
-from changemart.sources.records import decode_changes, drop_copies
+from changemart.sources.records import STORED_IDENTITY, decode_changes, drop_copies
 from changemart.sources.tables import SourceTables
 from changemart.tables.publish import VersionedTables
 
@@ -86,7 +86,7 @@ def append_backfill(
 def backfilled_keys(log: DataFrame, entity: str) -> DataFrame:
     """Key, operation, commit time and backfill flag of each record of an entity's log."""
     spec = ENTITIES[entity]
-    bronze = decode_changes(drop_copies(log), spec)
+    bronze = drop_copies(decode_changes(log, spec), STORED_IDENTITY)
     return bronze.select(
         spec.key,
         "operation",
@@ -120,7 +120,8 @@ def backfilled_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """The typed customers history after a backfill from the later extract, read at ``as_of``."""
     use_utc(spark)
     extract = SourceTables(spark, data_dir).customer_extract()
-    return decode_changes(drop_copies(backfilled_log(spark, data_dir, extract, as_of)), ENTITIES["customers"])
+    history = decode_changes(backfilled_log(spark, data_dir, extract, as_of), ENTITIES["customers"])
+    return drop_copies(history, STORED_IDENTITY)
 
 
 REPLACE_SCHEMA = T.StructType(

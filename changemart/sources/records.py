@@ -28,6 +28,8 @@ from changemart.schemas import (
 
 FAILFAST = {"mode": "FAILFAST"}
 RECORD_IDENTITY = ("topic", "partition", "offset")
+#: The same columns of decoded records.
+STORED_IDENTITY = ("kafka_topic", "kafka_partition", "kafka_offset")
 
 
 def parse_json(c: str | Column, schema: T.StructType) -> Column:
@@ -141,13 +143,13 @@ def decode_changes(
     return parsed.select(*[cols[c].alias(c) for c in bronze_columns(spec)])
 
 
-def drop_copies(records: DataFrame) -> DataFrame:
-    """Keep one row per record identity (topic, partition, offset).
+def drop_copies(records: DataFrame, identity: tuple[str, ...] = RECORD_IDENTITY) -> DataFrame:
+    """Keep one row per record identity (topic, partition, offset, under whatever names).
 
     Landed copies of a record repeat every column, so which copy stays does not
     matter.
     """
-    return records.dropDuplicates(list(RECORD_IDENTITY))
+    return records.dropDuplicates(list(identity))
 
 
 def _id_by_topic(src: str, pairs: list[tuple[str, str]]) -> Column:
@@ -164,18 +166,22 @@ def _entity_id(after: str, key: str, topic_prefix: str) -> Column:
 
 
 def envelope_metadata(records: DataFrame, topic_prefix: str = DEFAULT_TOPIC_PREFIX) -> DataFrame:
-    """Typed change metadata of every record of the four change topics, one row per record."""
+    """Typed change metadata of every record of the four change topics, one row per record.
+
+    Copies are removed after decoding, so that typed rows are shuffled, not the JSON.
+    """
     ids = [spec.key for spec in ENTITIES.values()]
     ids_schema = key_schema(*ids)
     topics = [spec.topic(topic_prefix) for spec in ENTITIES.values()]
-    parsed = drop_copies(records.filter(F.col("topic").isin(topics))).select(
+    parsed = records.filter(F.col("topic").isin(topics)).select(
         "topic",
         "partition",
         "offset",
         parse_json("value", envelope_schema(ids_schema)).alias("_e"),
         parse_json("key", ids_schema).alias("_k"),
     )
-    return parsed.select(
+    decoded = parsed.select(
+        *RECORD_IDENTITY,
         cdc_event_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("cdc_event_id"),
         F.col("topic").alias("kafka_topic"),
         F.col("_e.source.table").alias("source_table"),
@@ -190,6 +196,7 @@ def envelope_metadata(records: DataFrame, topic_prefix: str = DEFAULT_TOPIC_PREF
         epoch_ms_to_timestamp(F.col("_e.source.ts_ms")).alias("source_event_at"),
         processing_latency_ms(F.col("_e.ts_ms"), F.col("_e.source.ts_ms")).alias("processing_latency_ms"),
     )
+    return drop_copies(decoded).drop(*RECORD_IDENTITY)
 
 
 def decode_heartbeats(records: DataFrame) -> DataFrame:

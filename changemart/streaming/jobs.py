@@ -9,6 +9,7 @@ fresh folder under the shared root; in production the same queries run with
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,26 +146,29 @@ def idle_source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.join(kinds.filter("order_events = 0"), "window_start")
 
 
-def fan_out(changes: DataFrame, heartbeats: DataFrame, folder: str, trigger: dict | None = None) -> dict[str, str]:
-    """Run the five sinks of the real-time job over two record streams, each with its own checkpoint.
+def fan_out(
+    spark: SparkSession, records: Callable[[str], DataFrame], folder: str, trigger: dict | None = None
+) -> dict[str, str]:
+    """Run the five sinks of the real-time job, each with its own checkpoint.
 
-    The streams may come from files or from Kafka. Order records feed both the
+    ``records`` opens the stream of one topic, from files or from Kafka; a sink
+    reads no topic but those it needs. Order records feed both the
     orders history and the window metrics. With the catch-up trigger the call
     returns once every sink has committed all available input; running it again
     with the same folder resumes each sink from its checkpoint without loss or
     repeats. If a sink fails, the others are stopped and its error is raised.
     Returns each sink's table path.
     """
-    use_utc(changes.sparkSession)
+    use_utc(spark)
     trigger = trigger or CATCH_UP_TRIGGER
     paths = {sink: f"{folder}/{sink}" for sink in SINKS}
     checkpoints = {sink: f"{folder}/_checkpoints/{sink}" for sink in SINKS}
     queries = []
-    for entity in ENTITIES:
+    for entity, spec in ENTITIES.items():
         sink = f"bronze_{entity}"
-        stream = bronze_stream(changes, entity)
+        stream = bronze_stream(records(spec.topic(DEFAULT_TOPIC_PREFIX)), entity)
         queries.append(start_history_sink(stream, paths[sink], checkpoints[sink], "source_event_date", trigger=trigger))
-    metrics = order_metrics_stream(changes, heartbeats)
+    metrics = order_metrics_stream(records(ENTITIES["orders"].topic(DEFAULT_TOPIC_PREFIX)), records(DEFAULT_HEARTBEAT_TOPIC))
     sink = "order_metrics_5m"
     queries.append(start_parquet_sink(metrics, paths[sink], checkpoints[sink], "window_date", trigger))
     finish(queries)
@@ -174,13 +178,15 @@ def fan_out(changes: DataFrame, heartbeats: DataFrame, folder: str, trigger: dic
 def run_fanout(spark: SparkSession, data_dir: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
     """`fan_out` over the record tables of a data folder, in which new files are picked up."""
     src = SourceTables(spark, data_dir)
-    return fan_out(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS), folder, trigger)
+    table = lambda topic: HEARTBEAT_RECORDS if topic == DEFAULT_HEARTBEAT_TOPIC else CHANGE_RECORDS
+    return fan_out(spark, lambda topic: src.stream(table(topic)), folder, trigger)
 
 
 def run_topic_fanout(spark: SparkSession, servers: str, folder: str, trigger: dict | None = None) -> dict[str, str]:
-    """`fan_out` over the change and heartbeat topics of a Kafka cluster, from their first records."""
-    changes = kafka_records(spark, servers, [spec.topic(DEFAULT_TOPIC_PREFIX) for spec in ENTITIES.values()])
-    return fan_out(changes, kafka_records(spark, servers, [DEFAULT_HEARTBEAT_TOPIC]), folder, trigger or PRODUCTION_TRIGGER)
+    """`fan_out` over the topics of a Kafka cluster: all changes, and heartbeats from now on."""
+    start = lambda topic: "latest" if topic == DEFAULT_HEARTBEAT_TOPIC else "earliest"
+    records = lambda topic: kafka_records(spark, servers, [topic], start(topic))
+    return fan_out(spark, records, folder, trigger or PRODUCTION_TRIGGER)
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from changemart.operators.windows import WATERMARK_DELAY, WINDOW, window_aggregates
+from changemart.operators.windows import WATERMARK_DELAY, WINDOW, streamed_window_aggregates
 from changemart.schemas import DEFAULT_HEARTBEAT_TOPIC, DEFAULT_TOPIC_PREFIX, ENTITIES
-from changemart.sources.records import bronze_columns, decode_changes, decode_heartbeats
+from changemart.sources.records import STORED_IDENTITY, bronze_columns, decode_changes, decode_heartbeats
 
-#: What tells decoded records apart.
-STORED_IDENTITY = ("kafka_topic", "kafka_partition", "kafka_offset")
 PRODUCTION_TRIGGER = {"processingTime": "15 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
 
@@ -83,8 +81,7 @@ def order_metrics_stream(
         .drop("source_event_at")
         .dropDuplicates(["w", "event_kind", "_partition", "_offset"])
     )
-    windows = events.groupBy("w").agg(*window_aggregates("_event_at"))
-    return windows.select(
+    return streamed_window_aggregates(events, "w", "_event_at").select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "order_count",

@@ -6,9 +6,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from changemart.functions.text import country_name
-from changemart.operators.quality import run_checks
+from changemart.operators.quality import ACCEPTED_VALUES, NOT_NULL, Check, run_checks
 from changemart.plans import jobs
 from changemart.plans.checks import delete_aware, staging_checks
 from changemart.sources import snapshot as snap
@@ -96,3 +97,14 @@ def test_null_foreign_key_is_an_orphan_in_the_snapshot_check(spark):
 
     # The declared relationships check ignores NULL keys.
     assert orphans(tables["orders"], "customer_id", tables["customers"], "customer_id").count() == 0
+
+
+def test_accepted_values_count_distinct_outsiders(spark):
+    rows = [("a", 1), ("x", 1), ("x", 2), ("y", 3), (None, None)]
+    table = spark.createDataFrame(rows, "letter string, number int")
+    checks = [
+        Check("t", ACCEPTED_VALUES, "letter", ("a",)), Check("t", NOT_NULL, "number"), Check("t", ACCEPTED_VALUES, "letter", ("a", "x", "y")),
+        Check("t", ACCEPTED_VALUES, "letter", ("a",), where=lambda: F.col("number") < 3), Check("t", ACCEPTED_VALUES, "number", (1, 2)),
+    ]
+    assert [r.failures for r in run_checks({"t": table}, checks).collect()] == [2, 1, 0, 1, 1]
+    assert [r.failures for r in run_checks({"t": table.limit(0)}, checks).collect()] == [0] * 5

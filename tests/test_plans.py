@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changemart.plans import jobs, reports
+from changemart.plans import capture_jobs, jobs, reports, snapshot_jobs
 from changemart.plans.build import RetailBuild
 
 
@@ -74,3 +74,9 @@ def test_wide_table_resolves_orders_once(spark, sf001):
     df = RetailBuild(spark, sf001).wide_order_items_analytics
     exchanges = [line for line in plan(df).splitlines() if "hashpartitioning(order_id" in line]
     assert len(exchanges) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.envelope_decode, snapshot_jobs.snapshot_backfill, capture_jobs.capture_outages])
+def test_copies_are_removed_from_decoded_rows(spark, sf0001, job):
+    kept = [line for line in optimized(job(spark, sf0001)).splitlines() if "Aggregate" in line and "offset" in line]
+    assert kept and not any("first(value" in line or "first(key" in line for line in kept)

@@ -93,14 +93,14 @@ def test_snapshots_of_one_dataset_share_a_folder(spark, sf0001):
 def test_window_rebuild_replaces_only_rebuilt_days(spark, tmp_path, sf0001):
     from changemart.plans import event_time
 
-    store = VersionedTables(spark, _root(tmp_path))
+    table = event_time.window_table(spark, _root(tmp_path))
     full = event_time.rebuild_window_metrics(spark, sf0001)
-    first = event_time.replace_window_days(store, full)
-    n = first.count()
+    n = event_time.repair_windows(table, full).count()
     one_day = full.filter(F.to_date("window_start") == F.lit("2026-11-10").cast("date")).withColumn(
         "order_count", F.lit(-1).cast("bigint")
     )
-    second = event_time.replace_window_days(store, one_day)
+    assert event_time.repair_windows(table, one_day).count() == one_day.count()
+    second = table.read()
     assert second.count() == n
     changed = second.filter(F.col("order_count") == -1)
     assert changed.count() == one_day.count() > 0
