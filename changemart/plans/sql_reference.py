@@ -1108,3 +1108,55 @@ states AS (
 )
 SELECT backlog_date, order_status, count(*) AS order_count, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS order_value
 FROM states WHERE rn = 1 AND NOT is_deleted GROUP BY 1, 2"""
+
+_DECLARED_FIELDS = ", ".join(f"('{TOPIC_PREFIX}.{entity}', '{name}')" for entity, cols in _TYPES.items() for name, _ in cols)
+QUERIES["payload_field_drift"] = f"""WITH images AS (
+  SELECT topic, json_extract(value, '$.after') AS image, CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT) AS ts_ms
+  FROM (SELECT DISTINCT * FROM change_records) r
+  WHERE topic LIKE '{TOPIC_PREFIX}.%' AND json_type(value, '$.after') = 'OBJECT'
+),
+declared(topic, field) AS (VALUES {_DECLARED_FIELDS}),
+fields AS (
+  SELECT topic, unnest(json_keys(image)) AS field FROM images
+  UNION SELECT topic, field FROM declared
+)
+SELECT i.topic AS kafka_topic, f.field AS field_name,
+  CASE json_type(i.image, '$."' || f.field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+    WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE CASE WHEN list_contains(json_keys(i.image), f.field) THEN 'number' ELSE 'missing' END END AS value_kind,
+  (i.topic, f.field) IN (SELECT (topic, field) FROM declared) AS is_declared,
+  count(*) AS record_count, epoch_ms(min(ts_ms)) AS first_seen_at, epoch_ms(max(ts_ms)) AS last_seen_at
+FROM images i JOIN fields f ON i.topic = f.topic
+GROUP BY 1, 2, 3, 4"""
+
+QUERIES["order_volume_alerts"] = f"""WITH {_WINDOWS},
+hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(window_start)), date_trunc('hour', max(window_start)), INTERVAL 1 HOUR)) AS hour_start
+  FROM windows
+),
+counts AS (
+  SELECT hour_start, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS order_count
+  FROM hours LEFT JOIN windows ON date_trunc('hour', window_start) = hour_start GROUP BY hour_start
+),
+judged AS (
+  SELECT c.hour_start, any_value(c.order_count) AS order_count, CAST(median(b.order_count) AS BIGINT) AS expected_count
+  FROM counts c CROSS JOIN range(1, 8) days(day) JOIN counts b ON b.hour_start = c.hour_start - day * INTERVAL 1 DAY
+  GROUP BY c.hour_start HAVING count(*) = 7
+)
+SELECT *, CASE WHEN order_count > expected_count THEN 'high' ELSE 'low' END AS direction FROM judged
+WHERE (order_count - expected_count) ** 2 > 16 * greatest(expected_count, 1)"""
+
+QUERIES["orders_with_customer_at_purchase"] = f"""{_STAR},
+profiles AS (
+  SELECT o.order_id, c.*, row_number() OVER (PARTITION BY o.order_id ORDER BY
+      coalesce(c.source_event_at <= o.order_placed_at, true) DESC,
+      CASE WHEN coalesce(c.source_event_at <= o.order_placed_at, true) THEN c.source_event_at END DESC NULLS LAST,
+      CASE WHEN coalesce(c.source_event_at <= o.order_placed_at, true) THEN c.source_lsn END DESC NULLS LAST,
+      CASE WHEN coalesce(c.source_event_at <= o.order_placed_at, true) THEN c.kafka_offset END DESC NULLS LAST,
+      c.source_event_at, c.source_lsn NULLS FIRST, c.kafka_offset) AS n
+  FROM fct_orders o JOIN stg_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_placed_at IS NOT NULL
+)
+SELECT o.order_id, o.customer_id, o.order_placed_at, o.order_status, o.order_amount,
+  CASE WHEN p.cdc_operation <> 'd' THEN p.first_name || ' ' || p.last_name END AS full_name,
+  CASE WHEN p.cdc_operation <> 'd' THEN p.country_name END AS country_name, p.source_event_at AS profile_event_at
+FROM fct_orders o LEFT JOIN profiles p ON p.order_id = o.order_id AND p.n = 1"""
