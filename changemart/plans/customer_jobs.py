@@ -1,4 +1,4 @@
-"""Jobs over the customers' change history: profiles as of a purchase."""
+"""Jobs over the customers' change history: profiles as of a purchase, and erasure of personal data."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changemart.functions.text import full_name
+from changemart.operators.state import latest_per_key
 from changemart.plans.build import RetailBuild
 from changemart.schemas import EVENT_ORDER
+from changemart.session import new_run_folder
+from changemart.tables.publish import VersionedTables
 
+HISTORY = "customers_history"
+PERSONAL = ("first_name", "last_name", "email")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_placed_at", "order_status", "order_amount")
 
 
@@ -67,3 +72,43 @@ def orders_with_customer_at_purchase(spark: SparkSession, data_dir: str) -> Data
     """Every current order with the customer name and country that held when it was placed."""
     build = RetailBuild(spark, data_dir)
     return with_profile_at_purchase(build.fct_orders, build.staged("customers", drop_copies=False))
+
+
+def without_deleted_customers(history: DataFrame) -> DataFrame:
+    """The typed customers history with NULL for the names and e-mails of customers whose last event is a delete.
+
+    All other values, rows without a customer id and customers that came back after a delete stay.
+    """
+    events = history.select("customer_id", *EVENT_ORDER, "kafka_partition", (~F.col("operation").eqNullSafe("d")).alias("exists"))
+    gone = latest_per_key(events.filter("customer_id is not null"), "customer_id", "exists").select("customer_id", F.lit(True).alias("gone"))
+    marked = history.join(gone, "customer_id", "left")
+    kept = lambda c: F.when(F.col("gone").isNull(), F.col(c)).alias(c)
+    return marked.select(*(kept(c) if c in PERSONAL else c for c in history.columns))
+
+
+def erase_stored_history(tables: VersionedTables) -> str:
+    """Rewrite the published history without the personal data of deleted customers and switch readers to it.
+
+    Returns the folder of the version that it takes the place of. That still holds the erased
+    values, so whoever owns the table has to remove it.
+    """
+    old, new = tables.published_version(), tables.new_version()
+    without_deleted_customers(tables.read(HISTORY)).write.parquet(tables.table_path(new, HISTORY))
+    tables.publish(new)
+    return tables.version_path(old)
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customers history, erase deleted customers' names and e-mails from it, and return what is stored.
+
+    The version from before the erasure, which this run wrote, is removed.
+    """
+    history = RetailBuild(spark, data_dir).bronze("customers")
+    tables = VersionedTables(spark, new_run_folder(spark, HISTORY))
+    first = tables.new_version()
+    history.write.parquet(tables.table_path(first, HISTORY))
+    tables.publish(first)
+    erase_stored_history(tables)
+    written = spark._jvm.org.apache.hadoop.fs.Path(tables.version_path(first))
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+    return tables.read(HISTORY)

@@ -1160,3 +1160,25 @@ SELECT o.order_id, o.customer_id, o.order_placed_at, o.order_status, o.order_amo
   CASE WHEN p.cdc_operation <> 'd' THEN p.first_name || ' ' || p.last_name END AS full_name,
   CASE WHEN p.cdc_operation <> 'd' THEN p.country_name END AS country_name, p.source_event_at AS profile_event_at
 FROM fct_orders o LEFT JOIN profiles p ON p.order_id = o.order_id AND p.n = 1"""
+
+
+_WIDE_NOW = f"{_STAR},\n{_WIDE}\nSELECT * FROM wide"
+_WIDE_BEFORE = _WIDE_NOW.replace("FROM change_records)", f"FROM change_records WHERE timezone('UTC', \"timestamp\") <= {_MERGE_CUTOFF})")
+QUERIES["merge_wide_order_items"] = f"""WITH before AS ({_WIDE_BEFORE}), after AS ({_WIDE_NOW})
+SELECT coalesce(a.order_item_id, b.order_item_id) AS order_item_id,
+  CASE WHEN b.order_item_id IS NULL THEN 'insert' WHEN a.order_item_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+  a.order_id, a.order_status, a.total_amount, a.line_amount
+FROM after a FULL JOIN before b ON a.order_item_id = b.order_item_id
+WHERE a IS DISTINCT FROM b"""
+
+QUERIES["erase_deleted_customers"] = f"""WITH history AS ({QUERIES["bronze_customers"]}),
+gone AS (
+  SELECT customer_id FROM history WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id
+    ORDER BY source_event_at DESC NULLS LAST, source_lsn DESC NULLS LAST, kafka_offset DESC) = 1 AND operation = 'd'
+)
+SELECT * REPLACE (
+  CASE WHEN customer_id IN (FROM gone) THEN NULL ELSE first_name END AS first_name,
+  CASE WHEN customer_id IN (FROM gone) THEN NULL ELSE last_name END AS last_name,
+  CASE WHEN customer_id IN (FROM gone) THEN NULL ELSE email END AS email)
+FROM history"""

@@ -3,57 +3,35 @@
 Rebuilding current state ranks the whole change history. This table keeps what the
 ranking found, the last event of every key, deletes included: an event that arrives
 late is then compared with it and can neither overwrite a newer state nor revive a
-deleted key.
-
-Keys are dealt to buckets by hash. A merge reads the buckets of the keys that have new
-events and writes those in which something changes as new files; all other buckets
-keep theirs. A version is a list that says where each bucket's files are, so
-readers switch from one version to the next in one step, and a merge that fails leaves
-the published one as it was. One merge may run at a time.
+deleted key. A merge reads and writes only the buckets whose keys have new events.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemart.schemas import EVENT_ORDER
-from changemart.tables.publish import VersionedTables
-
-LIST = "buckets"
-LIST_SCHEMA = "bucket int, batch string"
+from changemart.tables.keyed import KeyedTable, Places
 
 
-class LatestEvents:
-    """Latest events below ``root``; ``key`` is their key column.
+@dataclass(frozen=True)
+class Merge:
+    """A merge that is written but not yet published.
 
-    ``buckets`` counts when the first version is published and holds from then on; a bucket should
-    hold as many keys as one task writes well.
+    ``changed`` has one row per key whose latest event is a new one: ``new``, that event, and
+    ``old``, the one it takes the place of (NULL for a new key).
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
-        self.versions = VersionedTables(spark, self.root)
-
-    def _batches(self) -> dict[int, str]:
-        """For every bucket the batch that wrote its files, None if it is empty, as published."""
-        if self.versions.published_version() is None:
-            return dict.fromkeys(range(self.buckets))
-        return {r.bucket: r.batch for r in self.versions.read(LIST, LIST_SCHEMA).collect()}
+    changed: DataFrame
+    places: Places
 
-    def bucket_path(self, bucket: int, batch: str) -> str:
-        return f"{self.root}/events/{batch}/bucket={bucket}"
 
-    def _read(self, schema, batches: dict[int, str | None], buckets: set[int]) -> DataFrame:
-        paths = [self.bucket_path(b, batches[b]) for b in sorted(buckets) if batches[b]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def read(self, schema) -> DataFrame:
-        """The published latest event of every key, deletes included."""
-        batches = self._batches()
-        return self._read(schema, batches, set(batches))
+class LatestEvents(KeyedTable):
+    """Latest events by key, deletes included."""
 
     def newest(self, events: DataFrame) -> DataFrame:
         """The last event of every key, by commit time, log position and offset, NULLs lowest."""
@@ -61,42 +39,32 @@ class LatestEvents:
         ranked = events.withColumn("_rank", F.row_number().over(Window.partitionBy(self.key).orderBy(*order)))
         return ranked.filter("_rank = 1").drop("_rank")
 
-    def merge(self, events: DataFrame) -> DataFrame:
-        """Merge events and publish the result; returns what changed.
+    def prepare(self, events: DataFrame) -> Merge:
+        """Merge events without publishing the result yet.
 
-        One row per key whose latest event is a new one: ``new``, that event, and
-        ``old``, the one it takes the place of (NULL for a new key). Events that are older than
-        what is stored, or the same, change nothing; if none does, no version is
-        written. Events without a key are left out.
+        Events that are older than what is stored, or the same, change nothing.
+        Events without a key are left out.
         """
-        schema = events.schema
-        batches, batch = self._batches(), uuid.uuid4().hex
-        scratch = f"{self.root}/changes/{batch}"
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(batches))).cast("int")
+        schema, places = events.schema, self.places()
+        scratch = f"{self.root}/changes/{uuid.uuid4().hex}"
         newest = self.newest(events.filter(F.col(self.key).isNotNull()))
-        newest.withColumn("bucket", bucket).write.parquet(f"{scratch}/newest")
+        newest.withColumn("bucket", self.bucket_of(places)).write.parquet(f"{scratch}/newest")
         arrived = self.spark.read.parquet(f"{scratch}/newest")
         concerned = {r.bucket for r in arrived.select("bucket").distinct().collect()}
-        stored = self._read(schema, batches, concerned)
+        stored = self.read(schema, places, concerned)
 
-        new = arrived.select(F.col(self.key).alias("_key"), "bucket", F.struct(*schema.names).alias("new"))
-        old = stored.select(F.col(self.key).alias("_key"), F.struct(*schema.names).alias("old"))
+        new = arrived.select(self.key, "bucket", F.struct(*schema.names).alias("new"))
+        old = stored.select(self.key, F.struct(*schema.names).alias("old"))
         later = F.col("old").isNull() | (event_order("new") > event_order("old"))
-        new.join(old, "_key", "left").filter(later).select("bucket", "new", "old").write.parquet(f"{scratch}/changed")
+        new.join(old, self.key, "left").filter(later).write.parquet(f"{scratch}/changed")
         changed = self.spark.read.parquet(f"{scratch}/changed")
+        return Merge(changed.select("new", "old"), self.replace(changed, schema, places))
 
-        touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
-        if touched:
-            replaced = changed.select(F.col(f"new.{self.key}").alias(self.key))
-            kept = self._read(schema, batches, touched).join(replaced, self.key, "left_anti")
-            rows = kept.withColumn("bucket", bucket).unionByName(changed.select("new.*", "bucket"))
-            rows.repartition("bucket").sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").parquet(f"{self.root}/events/{batch}")
-            version = self.versions.new_version()
-            places = {**batches, **dict.fromkeys(touched, batch)}
-            table = self.spark.createDataFrame(sorted(places.items()), LIST_SCHEMA)
-            table.coalesce(1).write.parquet(self.versions.table_path(version, LIST))
-            self.versions.publish(version)
-        return changed.select("new", "old")
+    def merge(self, events: DataFrame) -> DataFrame:
+        """Merge events, publish the result and return what changed; if nothing does, no version is written."""
+        merged = self.prepare(events)
+        self.publish(merged.places)
+        return merged.changed
 
 
 def event_order(event: str) -> Column:

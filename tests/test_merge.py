@@ -27,7 +27,7 @@ def histories(keys, seed=3):
 
 def files(store):
     """Where every bucket's rows are."""
-    return store._batches()
+    return store.places()
 
 
 @pytest.fixture

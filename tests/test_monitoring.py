@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from changemart.plans.customer_jobs import orders_with_customer_at_purchase
+from changemart.plans.customer_jobs import HISTORY, erase_deleted_customers, orders_with_customer_at_purchase, without_deleted_customers
 from changemart.plans.monitoring import payload_field_drift, unusual_hours
 from tests.records import change, iso, new_folder, order_after, write_table
 
@@ -62,3 +62,21 @@ def test_orders_keep_the_profile_of_their_time(spark, tmp_path):
         1: ("Ann Example", "United States", False), 2: ("Bea Example", "Canada", False), 3: ("Bea Example", "Canada", False),
         4: ("Cleo Example", "United States", False), 5: (None, None, False), 6: (None, None, True), 7: (None, None, True),
     }
+
+
+def test_deleted_customers_leave_no_name_in_any_stored_file(spark, tmp_path):
+    folder = new_folder(tmp_path)
+    write_table(spark, folder, "change_records", [
+        change("customers", 1, "c", 1, profile(1, "Gone"), offset=1), change("customers", 1, "d", 2, None, offset=2),
+        change("customers", 2, "c", 1, profile(2, "Back"), offset=3), change("customers", 2, "d", 2, None, offset=4),
+        change("customers", 2, "c", 3, profile(2, "Back"), offset=5),
+    ])
+    stored = erase_deleted_customers(spark, folder)
+    assert sorted((r.customer_id, r.first_name or "", r.country or "") for r in stored.collect()) == [
+        (1, "", ""), (1, "", "US"), (2, "", ""), (2, "Back", "US"), (2, "Back", "US"),
+    ]
+    versions = stored.inputFiles()[0].partition("/versions/")[0] + "/versions"
+    everything = spark.read.parquet(f"{versions}/*/{HISTORY}")
+    assert everything.count() == 5 and everything.filter("first_name = 'Gone'").count() == 0
+    again = without_deleted_customers(stored)
+    assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, customer_jobs, event_time, jobs, merge_jobs, monitoring, refresh, reports, snapshot_jobs
+from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, customer_jobs, event_time, jobs, merge_jobs, monitoring, refresh, reports, snapshot_jobs, wide_merge
 from changemart.plans.sql_reference import QUERIES
 from changemart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duckdb_rows
@@ -81,6 +81,8 @@ JOBS = {
     "merge_current_orders": merge_jobs.merge_current_orders,
     "orders_missed_by_live_metrics": arrival_jobs.orders_missed_by_live_metrics,
     "order_backlog_by_day": reports.order_backlog_by_day,
+    "merge_wide_order_items": wide_merge.merge_wide_order_items,
+    "erase_deleted_customers": customer_jobs.erase_deleted_customers,
     "payload_field_drift": monitoring.payload_field_drift,
     "order_volume_alerts": monitoring.order_volume_alerts,
     "orders_with_customer_at_purchase": customer_jobs.orders_with_customer_at_purchase,
