@@ -2,9 +2,10 @@
 
 Passages that speak of a licence are compared with the usual wordings by the
 cosine of their TF-IDF vectors, wherever their lines break; licence files are
-compared as a whole. A file without a licence of its own takes that of
-the licence file in the nearest directory above it. A notice that reserves all
-rights is such a licence of its own, unless the file also grants another.
+compared as a whole, SPDX lines identifier by identifier. A file without a licence
+of its own takes that of the licence file in the nearest directory above it. A notice
+that reserves all rights is such a licence of its own, unless the file also grants
+another, and so is one that names a licence without a known wording.
 """
 
 from __future__ import annotations
@@ -23,6 +24,22 @@ from changemart.llm.steps import written
 
 #: The licence of files whose notice reserves all rights; SPDX has no identifier for it.
 RESERVED = "reserved"
+#: The licence of files that name one whose wording is not known.
+OTHER = "other"
+# What licences are called in titles and notices, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
+    "MIT": ("MIT License",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "ISC": ("ISC License",),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+}
 # The usual header of files under a GNU licence.
 GNU_HEADER = (
     "redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, "
@@ -76,7 +93,10 @@ WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 AROUND = 24
 #: Tasks over which the files of one folder are spread when they inherit.
 SPREAD = 16
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
+LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*([.][0-9]+)?)?([.](txt|md|rst|html?|lesser|lib))?$"
+SPDX_LINE = re.compile(r"SPDX-License-Identifier:([^\n]*)", re.I)
+#: Stands before the words of an SPDX identifier, so that they are not taken for those of a text.
+SPDX = "spdx:"
 
 
 def terms(words: list[str]) -> Counter:
@@ -84,15 +104,31 @@ def terms(words: list[str]) -> Counter:
     return Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
 
 
-WORDING_TERMS = [(name, words, terms(words)) for name, texts in WORDINGS.items() for words in (WORD.findall(text.lower()) for text in texts)]
+def wordings() -> Iterator[tuple[str, list[str]]]:
+    """Words of every text that stands for a licence: its name, a notice with the name, its identifier, its usual wordings."""
+    for name, titles in NAMES.items():
+        for title in titles:
+            yield from ((name, WORD.findall(text.lower())) for text in (title, f"Licensed under the {title}."))
+    for name in {**NAMES, **WORDINGS}:
+        yield name, [SPDX, *WORD.findall(name.lower())]
+    for name, texts in WORDINGS.items():
+        yield from ((name, WORD.findall(text.lower())) for text in texts)
+
+
+WORDING_TERMS = [(name, words, terms(words)) for name, words in wordings()]
 VOCABULARY = sorted(set().union(*(counts for *_, counts in WORDING_TERMS)))
 
 
 def passages(text: str) -> Iterator[list[str]]:
     """The words around every mention of a licence; mentions close together share a passage.
 
-    Only words count, so line breaks and comment marks do not part a notice.
+    Only words count, so line breaks and comment marks do not part a notice. Every
+    identifier of an SPDX line is a passage of its own.
     """
+    for line in SPDX_LINE.finditer(text):
+        for identifier in re.split(r"\b(?:OR|AND|WITH)\b|[()]", line[1]):
+            if words := WORD.findall(identifier.lower()):
+                yield [SPDX, *words]
     reach, start, end = 12 * AROUND, 0, -1
     for cue in CUE.finditer(text):
         if cue.start() - reach > end:
@@ -114,30 +150,44 @@ def stretches(words: list[str], places: dict[tuple[str, str], list[int]], wordin
     return found
 
 
-def best_wording(words: list[str], weight: dict[str, float], rare: float, least: float) -> tuple[float, str | None]:
-    """Highest cosine of a stretch of the passage with a wording, and its licence; ``rare`` weighs terms that no wording has."""
+def named_licenses(words: list[str], weight: dict[str, float], rare: float, least: float) -> list[tuple[float, str]]:
+    """Licences whose wordings stand in a passage, and their cosines, best first and then by place.
+
+    Of wordings that match the same words only the best counts. ``rare`` weighs terms that no wording has.
+    """
     norm = lambda counts: sqrt(sum((n * weight.get(t, rare)) ** 2 for t, n in counts.items())) or 1.0
     places = defaultdict(list)
     for i, pair in enumerate(zip(words, words[1:])):
         places[pair].append(i)
-    best = (0.0, "")
+    matches = []
     for name, wording, counts in WORDING_TERMS:
         for start, end in stretches(words, places, wording):
             found = terms(words[start:end])
             cosine = sum(n * found[t] * weight[t] ** 2 for t, n in counts.items() if t in found) / norm(found) / norm(counts)
-            # An open licence often stands beside the phrase that reserves all rights.
-            best = max(best, (round(cosine, 9), name), key=lambda x: (x[1] != RESERVED and x[0] >= least, x))
-    return best
+            if cosine >= least:
+                matches.append((-round(cosine, 9), start, -len(wording), name, end))
+    chosen = []
+    for cosine, start, _, name, end in sorted(matches):
+        if all(end <= s or e <= start for _, _, s, e in chosen):
+            chosen.append((-cosine, name, start, end))
+    return [match[:2] for match in chosen]
+
+
+def names_another(words: list[str]) -> bool:
+    """Whether a passage says that something is licensed, whatever the licence."""
+    return words[:1] == [SPDX] or ("licensed", "under") in zip(words, words[1:])
 
 
 def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", text_col: str = "text") -> DataFrame:
-    """Add ``license``, ``basis`` and ``cosine`` to the path and all other columns but the text.
+    """Add ``license``, ``basis``, ``cosine`` and ``named`` to the path and all other columns but the text.
 
     ``basis`` is "own" for a licence found in the file, "inherited" for that of the
     nearest directory above with a licence file, else NULL, like the licence. Of
-    several licences in a file the one with the highest cosine counts, and "reserved"
-    only if there is no other, since many open licences carry that phrase; of several
-    licence files in a directory the one with the highest cosine, then by name.
+    several licences in a file the one with the highest cosine counts, then the first;
+    ``named`` lists them all. "reserved" counts only if there is no other, since many open
+    licences carry that phrase, and "other" stands for a licence that is named, or fills a licence
+    file, but has no known wording. Of several licence files in a directory the one with the
+    highest cosine counts, then by name.
 
     A NULL or empty text has no licence of its own; a NULL path inherits none.
     Repeated rows each get their row.
@@ -173,13 +223,18 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = log(1 + total) + 1
         for batch in batches:
-            found = ([best_wording(p, weight, rare, least) for p in row] for row in batch.column(2).to_pylist())
-            best = [max(row, key=lambda x: (x[0] >= least and x[1] != RESERVED, x), default=(0.0, None)) for row in found]
-            cosine = pa.array([score for score, _ in best], pa.float64())
-            name = pa.array([name if score >= least else None for score, name in best], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], name, cosine], ["row", "path", "license", "cosine"])
+            named, best = [], []
+            for path, texts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                found = sorted((x for p in texts for x in named_licenses(p, weight, rare, least)), key=lambda x: (x[1] == RESERVED, -x[0]))
+                other = any(map(names_another, texts)) or any(texts) and re.search(LICENSE_FILE, path or "")
+                if other and not found:
+                    found = [(0.0, OTHER)]
+                best.append(found[0] if found else (0.0, None))
+                named.append(sorted({name for _, name in found if name != RESERVED}))
+            columns = [pa.array([name for _, name in best], pa.string()), pa.array([score for score, _ in best], pa.float64()), pa.array(named, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["row", "path", "license", "cosine", "named"])
 
-    own = written(mentions.mapInArrow(compare, with_kept("license string, cosine double")), "licenses")
+    own = written(mentions.mapInArrow(compare, with_kept("license string, cosine double, named array<string>")), "licenses")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     licensed = (
         own.filter(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE))
@@ -204,4 +259,5 @@ def license_scan(files: DataFrame, least: float = 0.6, path_col: str = "path", t
         F.coalesce("license", "inherited").alias("license"),
         F.when(F.col("license").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("basis"),
         "cosine",
+        "named",
     )

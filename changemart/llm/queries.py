@@ -1,7 +1,7 @@
-"""One job per corpus operator, over the ``documents`` table of a data folder.
+"""One job per corpus operator, over the ``documents`` or ``source_files`` table of a data folder.
 
 Every job takes (spark, data_dir), reads the whole table and returns one row per
-document.
+document or file.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.llm import host_rules, mixing, personal_data, piece_encoding, quality_model, rank_encoding, sharding, simhash, syncmers, token_files
+from changemart.llm import host_rules, licenses, mixing, personal_data, piece_encoding, quality_model, rank_encoding, sharding, simhash, syncmers, token_files
 from changemart.session import use_utc
 
 
@@ -100,3 +100,8 @@ def encoded_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that applies to every file of the source trees, from the file itself or from its folders."""
+    return licenses.license_scan(use_utc(spark).read.parquet(f"{data_dir.rstrip('/')}/source_files.parquet"))
