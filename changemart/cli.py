@@ -18,11 +18,13 @@ import sys
 from types import ModuleType
 from typing import Callable
 
-from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, event_time, jobs, merge_jobs, refresh, reports, snapshot_jobs
+from changemart.plans import arrival_jobs, bronze_jobs, capture_jobs, customer_jobs, event_time, jobs, merge_jobs, monitoring
+from changemart.plans import refresh, reports, snapshot_jobs, wide_merge
 from changemart.streaming import jobs as stream_jobs
 
 JOB_MODULES: tuple[ModuleType, ...] = (
     jobs, reports, refresh, snapshot_jobs, merge_jobs, event_time, arrival_jobs, bronze_jobs, capture_jobs, stream_jobs,
+    customer_jobs, monitoring, wide_merge,
 )
 
 
