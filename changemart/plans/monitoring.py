@@ -7,40 +7,49 @@ from pyspark.sql import functions as F
 
 from changemart.plans.event_time import rebuild_window_metrics
 from changemart.schemas import ENTITIES
-from changemart.session import use_utc
+from changemart.session import new_run_folder, use_utc
 from changemart.sources.records import RECORD_IDENTITY, drop_copies
 from changemart.sources.tables import SourceTables
 
 DAYS_BEFORE = 7
 
 
+#: Names in JSON of the types that variant values have; all others are numbers.
+JSON_KINDS = {"VOID": "null"} | {name: name.lower() for name in ("STRING", "BOOLEAN", "OBJECT", "ARRAY")}
+
+
 def value_kind(value: Column) -> Column:
     """The JSON type of a variant value, by its name in JSON."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    named = F.when(kind == "VOID", "null")
-    for name in ("STRING", "BOOLEAN", "OBJECT", "ARRAY"):
-        named = named.when(kind == name, name.lower())
-    return named.otherwise("number")
+    names = F.create_map(*(F.lit(x) for pair in JSON_KINDS.items() for x in pair))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def payload_fields(records: DataFrame) -> DataFrame:
     """Which fields the row images of change records carry, and as what; see :func:`payload_field_drift`.
 
-    Records of one topic with the same fields and kinds are counted together first, so
-    what follows works on one row per such shape, however long the log is.
+    Records of one topic with the same fields and kinds are counted together first. These
+    shapes are written, so that the log is parsed once and what follows works on one row per shape.
     """
     declared = {spec.topic(): spec.column_names for spec in ENTITIES.values()}
-    value = F.parse_json("value")
-    fields = F.map_entries(F.try_variant_get(value, "$.after", "map<string,variant>"))
-    shape = F.array_sort(F.transform(fields, lambda f: F.struct(f["key"].alias("field"), value_kind(f["value"]).alias("kind"))))
+
+    def parsed(value: Column) -> Column:
+        fields = F.map_entries(F.try_variant_get(value, "$.after", "map<string,variant>"))
+        shape = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), value_kind(f["value"]).alias("kind")))
+        return F.struct(F.array_sort(shape).alias("shape"), F.try_variant_get(value, "$.source.ts_ms", "long").alias("ts_ms"))
+
+    # A generator's columns are computed once per record, however often they are used.
     decoded = records.filter(F.col("topic").isin(*declared)).select(
-        *RECORD_IDENTITY, shape.alias("shape"), F.try_variant_get(value, "$.source.ts_ms", "long").alias("ts_ms")
+        *RECORD_IDENTITY, F.inline(F.transform(F.array(F.parse_json("value")), parsed))
     )
-    shapes = (
-        drop_copies(decoded.filter("shape is not null"))
+    counted = (
+        drop_copies(decoded)
+        .filter("shape is not null")
         .groupBy("topic", "shape")
         .agg(F.count("*").alias("records"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
     )
+    folder = new_run_folder(records.sparkSession, "payload_shapes")
+    counted.write.parquet(folder)
+    shapes = records.sparkSession.read.schema(counted.schema).parquet(folder)
     known = F.create_map(*(x for topic, names in declared.items() for x in (F.lit(topic), F.array(*map(F.lit, names)))))
     seen = shapes.select("topic", F.explode(F.concat(F.col("shape.field"), known[F.col("topic")])).alias("field_name")).distinct()
     kind = F.coalesce(F.map_from_entries("shape")[F.col("field_name")], F.lit("missing"))

@@ -24,7 +24,9 @@ def test_undeclared_missing_and_retyped_fields_are_reported(spark, tmp_path):
         copied, copied, change("customers", 1, "u", 20, lacking, offset=2), change("customers", 1, "u", 30, odd, offset=3),
         change("customers", 1, "d", 40, None, offset=4),
     ])
-    rows = {(r.field_name, r.value_kind): (r.is_declared, r.record_count) for r in payload_field_drift(spark, folder).collect()}
+    found = payload_field_drift(spark, folder)
+    assert not [path for path in found.inputFiles() if "change_records" in path]  # the log was parsed once, before the report
+    rows = {(r.field_name, r.value_kind): (r.is_declared, r.record_count) for r in found.collect()}
     assert rows[("email", "string")] == (True, 2) and rows[("email", "missing")] == (True, 1)
     assert rows[("Email", "object")] == (False, 1) and rows[("Email", "missing")] == (False, 2)
     assert rows[("a.b", "array")] == (False, 1)
