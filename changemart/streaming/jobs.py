@@ -35,6 +35,8 @@ from changemart.streaming.queries import (
 )
 
 HEARTBEAT_COLUMNS = ["ts_ms", "heartbeat_event_at", "kafka_partition", "kafka_offset", "kafka_timestamp"]
+#: Records of a landed file.
+FILE_RECORDS = 50_000
 SINKS = ("bronze_customers", "bronze_products", "bronze_orders", "bronze_order_items", "order_metrics_5m")
 
 
@@ -94,8 +96,14 @@ def order_metrics_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_windows(src.stream(CHANGE_RECORDS), src.stream(HEARTBEAT_RECORDS), new_run_folder(spark, "order_metrics_5m"))
 
 
-def land_by_arrival(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
-    """Land order records and heartbeats in ``batches`` files, by arrival, and stream them a file at a time."""
+def land_by_arrival(
+    spark: SparkSession, data_dir: str, folder: str, batches: int, file_records: int = FILE_RECORDS
+) -> DataFrame:
+    """Land order records and heartbeats by arrival, and stream them in ``batches`` micro-batches.
+
+    Every micro-batch takes the same number of files, of about ``file_records`` records each, so that
+    its tasks stay small however long the log is.
+    """
     src = SourceTables(spark, data_dir)
     orders = src.change_records().filter(F.col("topic") == ENTITIES["orders"].topic(DEFAULT_TOPIC_PREFIX))
     log = orders.unionByName(src.heartbeat_records()).withColumn("_at", F.unix_micros("timestamp"))
@@ -105,9 +113,10 @@ def land_by_arrival(spark: SparkSession, data_dir: str, folder: str, batches: in
     log.withColumn("_batch", number).drop("_at").write.partitionBy("_batch").parquet(f"{folder}/sorted")
     kinds = T.StructType([*RECORD_SCHEMA, T.StructField("_batch", T.IntegerType())])
     in_order = spark.read.schema(kinds).parquet(f"{folder}/sorted")
+    files = max(1, in_order.count() // (batches * file_records))
     for i in range(len(bounds) + 1):  # a file stream takes files in the order of their times
-        in_order.filter(F.col("_batch") == i).drop("_batch").coalesce(1).write.mode("append").parquet(f"{folder}/log")
-    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/log")
+        in_order.filter(F.col("_batch") == i).drop("_batch").repartition(files).write.mode("append").parquet(f"{folder}/log")
+    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files).parquet(f"{folder}/log")
 
 
 def late_event_handling(spark: SparkSession, data_dir: str, batches: int = 12) -> DataFrame:

@@ -123,3 +123,15 @@ def test_late_orders_are_kept_but_not_counted(spark, tmp_path):
     assert (first.history_order_count, first.streamed_order_count, first.late_order_count) == (2, 1, 1)
     assert sum(r.late_order_count or 0 for r in found.values()) == 1
     assert [r.order_id for r in orders_missed_by_live_metrics(spark, folder).collect()] == [999]
+
+
+def test_a_micro_batch_lands_in_several_files(spark, tmp_path):
+    folder, arrived = new_folder(tmp_path), []
+    write_table(spark, folder, "change_records", [order(i * 300 + 10, i) for i in range(120)])
+    write_table(spark, folder, "heartbeat_records", [heartbeat(i * 30, i) for i in range(1200)])
+    stream = jobs.land_by_arrival(spark, folder, f"{folder}/landed", batches=4, file_records=100)
+    assert len(spark.read.parquet(f"{folder}/landed/log").inputFiles()) == 4 * 3
+    note = lambda batch, _: arrived.append(batch.selectExpr("count(*)", "min(timestamp)", "max(timestamp)").first())
+    finish([stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{folder}/c").trigger(**CATCH_UP_TRIGGER).start()])
+    assert len(arrived) == 4 and sum(n for n, _, _ in arrived) == 1320
+    assert all(last <= first for (_, _, last), (_, first, _) in zip(arrived, arrived[1:]))
