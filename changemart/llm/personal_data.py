@@ -16,13 +16,12 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.llm.boosted_trees import BoostedTrees, boost, threshold
+from changemart.llm.boosted_trees import BoostedTrees, boost_table, threshold_of_table
 from changemart.llm.steps import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -152,7 +151,7 @@ def shape(span: str) -> str:
 
 
 def examples(text: str, checked: list[tuple[int, int, int]], proposed: list[tuple[int, int, int]]) -> Iterator[tuple]:
-    """(features, answer, shape, number to sample by); the answer for what the text itself proposes is NULL."""
+    """(features, answer, shape, number to keep it out of training by); the answer for what the text itself proposes is NULL."""
     for kind, a, b in proposed:
         yield features(text, a, b), None, shape(text[a:b]), crc32(text[max(0, a - 24) : b + 24].encode("utf-8", "replace"))
     for a, kind, b in checked:
@@ -168,35 +167,25 @@ PROPOSED = "array<struct<kind:int,start:int,end:int,features:array<int>>>"
 EXAMPLES = "array<struct<features:array<int>,answer:boolean,shape:string,mark:bigint>>"
 
 
-def fitted(found: DataFrame, most: int, precision: float) -> tuple[BoostedTrees | None, float]:
-    """Trees and the lowest score to accept, from at most ``most`` examples for yes and as many of others."""
+def fitted(found: DataFrame, precision: float) -> tuple[BoostedTrees | None, float]:
+    """Trees and the lowest score to accept, from all examples; a quarter, by hash, is kept out of training for the score."""
     rows = found.select(F.explode("examples").alias("x")).select("x.*").distinct()  # a repeated text teaches once
-    right = F.coalesce("answer", F.lit(False))
-    counts = {r["right"]: r["count"] for r in rows.groupBy(right.alias("right")).count().collect()}
-
-    def sample(answer: bool) -> pd.DataFrame:
-        """The first examples by hash; a bound on the hash leaves about twice as many to be ordered, at any size."""
-        bound = int(2**31 * min(1, 2 * most / counts.get(answer, 1)))
-        place = F.pmod(F.xxhash64("mark"), F.lit(2**31))
-        near = rows.filter(right == answer).filter(place < bound)
-        return near.orderBy(place, "mark", "shape", "features", "answer").limit(most).toPandas()
-
-    yes, no = sample(True), sample(False)
     # Proposals in a form that personal data is written in may be just that: they teach nothing.
-    no = no[no["answer"].notna() | ~no["shape"].isin(set(yes["shape"]))]
-    if not len(yes) or not len(no):
+    written_so = rows.filter("answer").select("shape").distinct()
+    taught = rows.filter("answer is not null").unionByName(rows.filter("answer is null").join(written_so, "shape", "left_anti"))
+    held = F.pmod(F.xxhash64("mark"), F.lit(4)) == 0
+    alike = taught.groupBy("features", F.coalesce("answer", F.lit(False)).cast("int").alias("answer"), held.alias("held"))
+    examples = written(alike.agg(F.count("*").alias("weight")), "personal_data_examples")
+    used = examples.filter(~F.col("held"))
+    if used.select("answer").distinct().count() < 2:
         return None, 2.0
-    x = np.stack([*yes["features"], *no["features"]])
-    y = np.repeat([1.0, 0.0], [len(yes), len(no)])
-    held = np.arange(len(y)) % 4 == 0
-    trees = boost(x[~held], y[~held])
-    return trees, threshold(trees.probability(x[held]), y[held], precision)
+    trees = boost_table(used)
+    return trees, threshold_of_table(trees, examples.filter("held"), precision)
 
 
 def personal_data(
     docs: DataFrame,
     precision: float = 0.98,
-    most_examples: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: list[str] | None = None,
@@ -205,9 +194,8 @@ def personal_data(
 
     ``checked`` holds what passes the checks. ``spans`` adds what the trees select
     beside it: proposals above the score from which on at least ``precision`` of the
-    examples kept out of training were right. Up to ``most_examples`` examples for yes
-    and as many others, chosen by a hash of their text, train the trees. Columns named
-    in ``keep`` (default: the id) stay.
+    examples kept out of training were right. All other examples of the corpus train the
+    trees. Columns named in ``keep`` (default: the id) stay.
 
     A NULL or empty text has no spans; repeated rows each get theirs. Where no text
     has a checked address or phone number, nothing is added.
@@ -242,7 +230,7 @@ def personal_data(
     with_kept = lambda ddl: T.StructType(kept + T.StructType.fromDDL(ddl).fields)
     looked = read.mapInArrow(look, with_kept(f"checked {SPANS}, proposed {PROPOSED}, examples {EXAMPLES}"))
     found = written(looked, "personal_data")
-    trees, least = fitted(found, most_examples, precision)
+    trees, least = fitted(found, precision)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ import time
 
 import numpy as np
 
-from changemart.llm.boosted_trees import boost, threshold
+from changemart.llm.boosted_trees import boost, boost_table, threshold, threshold_of_table
 from changemart.llm.licenses import license_scan
 from changemart.llm.personal_data import checked_spans, personal_data, proposals, without_personal_data
 from changemart.llm.quality_model import quality_scores
@@ -61,6 +61,16 @@ def reference_spans(text):
                 yield found.start(), kind, found.end()
 
 
+def test_trees_learn_from_every_row_of_a_table(spark):
+    """The rare answer is in two of 30,000 rows, each of which stands for others."""
+    rows = [([i % 50, i % 7], 0, 1) for i in range(29_998)] + [([60, 1], 1, 500), ([60, 2], 1, 500)]
+    table = spark.createDataFrame(rows, "features array<int>, answer int, weight long").repartition(5).persist()
+    x, y = (np.array([r[i] for r in rows for _ in range(r[2])]) for i in range(2))
+    model, local = boost_table(table), boost(x, y)
+    assert np.allclose(model.probability(x), local.probability(x)) and model.probability(np.array([[60, 1]]))[0] > 0.95
+    assert 0.9 < threshold_of_table(model, table, 0.98) <= model.probability(np.array([[60, 1]]))[0]
+
+
 def test_checked_spans_equal_plain_patterns():
     chance = random.Random(5)
     texts = ["".join(chance.choices("ab@.@_%1.2.55.255.300 -+()é0194", k=60)) for _ in range(8000)]
