@@ -19,11 +19,13 @@ from changemart.plans.merge_jobs import DEFAULT_CUTOFF
 from changemart.plans.silver import current_rows
 from changemart.schemas import ENTITIES
 from changemart.session import new_run_folder
-from changemart.tables.keyed import KeyedTable
-from changemart.tables.latest import LatestEvents
+from changemart.tables.keyed import KeyedTable, Places
+from changemart.tables.latest import LatestEvents, Merge
 
 INGEST_TIMES = ("order_ingested_at", "line_item_ingested_at")
 LINE = "order_item_id"
+#: Columns of the merged table that the report has.
+REPORTED = ("order_id", "order_status", "total_amount", "line_amount")
 
 
 class WideOrderItems:
@@ -51,18 +53,19 @@ class WideOrderItems:
             latest = store.read(staged[name].schema, merges[name].places)
             current[name] = current_rows(latest.filter(~F.col("is_deleted")), name)
 
+        places = self.lines.places()
+        if not any(places.values()):  # the first build: all lines are new
+            wide = wide_rows(current, current["order_items"])
+            filled = self.lines.fill(wide, places)
+            self._publish(filled, merges)
+            return self.lines.read(wide.schema, filled).select(LINE, F.lit("insert").alias("action"), *REPORTED)
+
         scratch = f"{self.root}/changes/{uuid.uuid4().hex}"
         keys = {name: merge.changed.select(f"new.{ENTITIES[name].key}") for name, merge in merges.items()}
         concerned_lines(current, keys).write.parquet(f"{scratch}/concerned")
         concerned = self.spark.read.parquet(f"{scratch}/concerned")
 
-        wide = gold.wide_order_items_analytics(
-            current["order_items"].join(concerned, LINE, "left_semi"),
-            gold.fct_orders(current["orders"]),
-            gold.dim_customers(current["customers"]),
-            gold.dim_products(current["products"]),
-        )
-        places = self.lines.places()
+        wide = wide_rows(current, current["order_items"].join(concerned, LINE, "left_semi"))
         before = self.lines.read(wide.schema, places).join(concerned, LINE, "left_semi")
         side = lambda rows, name: rows.select(LINE, F.struct(*wide.columns).alias(name))
         compared = [c for c in wide.columns if c not in INGEST_TIMES]
@@ -76,10 +79,20 @@ class WideOrderItems:
         )
         changed = self.spark.read.parquet(f"{scratch}/changed")
 
-        self.lines.publish(self.lines.replace(changed, wide.schema, places))
+        self._publish(self.lines.replace(changed, wide.schema, places), merges)
+        return changed.select(LINE, "action", *(f"new.{c}" for c in REPORTED))
+
+    def _publish(self, lines: Places, merges: dict[str, Merge]) -> None:
+        self.lines.publish(lines)
         for name, store in self.events.items():
             store.publish(merges[name].places)
-        return changed.select(LINE, "action", *(f"new.{c}" for c in ("order_id", "order_status", "total_amount", "line_amount")))
+
+
+def wide_rows(current: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """The wide table's rows of ``lines``, given the current rows of every source."""
+    return gold.wide_order_items_analytics(
+        lines, gold.fct_orders(current["orders"]), gold.dim_customers(current["customers"]), gold.dim_products(current["products"])
+    )
 
 
 def concerned_lines(current: dict[str, DataFrame], changed: dict[str, DataFrame]) -> DataFrame:

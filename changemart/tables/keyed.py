@@ -58,9 +58,17 @@ class KeyedTable:
         touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
         if not touched:
             return places
-        batch = uuid.uuid4().hex
         kept = self.read(schema, places, touched).join(changed.select(self.key), self.key, "left_anti")
         rows = kept.withColumn("bucket", self.bucket_of(places)).unionByName(changed.filter("new is not null").select("new.*", "bucket"))
+        return self._written(rows, places, touched)
+
+    def fill(self, rows: DataFrame, places: Places) -> Places:
+        """Write the rows of a table that has none yet; returns their places, not yet published."""
+        return self._written(rows.withColumn("bucket", self.bucket_of(places)), places, set(places))
+
+    def _written(self, rows: DataFrame, places: Places, touched: set[int]) -> Places:
+        """``places`` after ``rows`` are written as all that the buckets ``touched`` hold."""
+        batch = uuid.uuid4().hex
         path = f"{self.root}/rows/{batch}"
         rows.repartition("bucket").sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").parquet(path)
         filled = {r.bucket for r in self.spark.read.schema(rows.schema).parquet(path).select("bucket").distinct().collect()}

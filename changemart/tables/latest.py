@@ -46,8 +46,13 @@ class LatestEvents(KeyedTable):
         Events without a key are left out.
         """
         schema, places = events.schema, self.places()
-        scratch = f"{self.root}/changes/{uuid.uuid4().hex}"
         newest = self.newest(events.filter(F.col(self.key).isNotNull()))
+        if not any(places.values()):  # nothing to compare with: what is stored now is what changed
+            filled = self.fill(newest, places)
+            first = self.read(schema, filled).select(F.struct(*schema.names).alias("new"), F.lit(None).cast(schema).alias("old"))
+            return Merge(first, filled)
+
+        scratch = f"{self.root}/changes/{uuid.uuid4().hex}"
         newest.withColumn("bucket", self.bucket_of(places)).write.parquet(f"{scratch}/newest")
         arrived = self.spark.read.parquet(f"{scratch}/newest")
         concerned = {r.bucket for r in arrived.select("bucket").distinct().collect()}

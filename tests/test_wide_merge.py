@@ -73,6 +73,12 @@ def test_merges_report_and_store_what_a_rebuild_would_differ_in(spark, tmp_path,
     assert len(before) > 5
 
 
+def test_the_first_merge_writes_every_row_once(tmp_path, spark, build):
+    WideOrderItems(spark, f"{tmp_path}/store", buckets=4).merge(staged(build(history())))
+    written = {path.relative_to(tmp_path / "store").parts[:-1] for path in tmp_path.glob("store/**/*.parquet")}
+    assert written and all("rows" in parts or "versions" in parts for parts in written)
+
+
 def test_a_merge_that_stopped_halfway_is_made_up_for(spark, tmp_path, build, monkeypatch):
     def fail(places):
         raise OSError("made up for the test")
