@@ -12,7 +12,7 @@ proposals of any form that no example for yes has.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -183,24 +183,15 @@ def fitted(found: DataFrame, precision: float) -> tuple[BoostedTrees | None, flo
     return trees, threshold_of_table(trees, examples.filter("held"), precision)
 
 
-def personal_data(
-    docs: DataFrame,
-    precision: float = 0.98,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Add ``checked`` and ``spans`` to every row: arrays of (kind, start, end), in code points, end exclusive.
+def with_columns(rows: DataFrame, keep: list[str], ddl: str) -> T.StructType:
+    """The schema of the columns ``keep`` of a table and of those that ``ddl`` names."""
+    return T.StructType(rows.select(*keep).schema.fields + T.StructType.fromDDL(ddl).fields)
 
-    ``checked`` holds what passes the checks. ``spans`` adds what the trees select
-    beside it: proposals above the score from which on at least ``precision`` of the
-    examples kept out of training were right. All other examples of the corpus train the
-    trees. Columns named in ``keep`` (default: the id) stay.
 
-    A NULL or empty text has no spans; repeated rows each get theirs. Where no text
-    has a checked address or phone number, nothing is added.
-    """
-    keep = [id_col] if keep is None else keep
+def examined(
+    docs: DataFrame, precision: float, text_col: str, keep: list[str]
+) -> tuple[DataFrame, Callable[[list[dict], list[dict]], list[dict]]]:
+    """Every row's ``checked`` and ``proposed`` spans beside the columns ``keep``, and what selects a text's spans from both."""
     read = docs.select(*keep, F.col(text_col).alias("_text"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,28 +217,50 @@ def personal_data(
                 [*keep, "checked", "proposed", "examples"],
             )
 
-    kept = read.schema.fields[:-1]
-    with_kept = lambda ddl: T.StructType(kept + T.StructType.fromDDL(ddl).fields)
-    looked = read.mapInArrow(look, with_kept(f"checked {SPANS}, proposed {PROPOSED}, examples {EXAMPLES}"))
+    looked = read.mapInArrow(look, with_columns(read, keep, f"checked {SPANS}, proposed {PROPOSED}, examples {EXAMPLES}"))
     found = written(looked, "personal_data")
     trees, least = fitted(found, precision)
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select(checked: list[dict], proposed: list[dict]) -> list[dict]:
+        chosen = [(s["start"], s["kind"], s["end"]) for s in checked]
+        scores = trees.probability(np.array([p["features"] for p in proposed])) if trees and proposed else []
+        taken = bytearray(max((p["end"] for p in proposed), default=0))
+        for score, p in sorted(zip(scores, proposed), key=lambda x: (-x[0], x[1]["start"])):
+            if score >= least and take(taken, p["start"], p["end"]):
+                chosen.append((p["start"], p["kind"], p["end"]))
+        return [{"kind": kind, "start": a, "end": b} for a, kind, b in sorted(chosen)]
+
+    return found.drop("examples"), select
+
+
+def personal_data(
+    docs: DataFrame,
+    precision: float = 0.98,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Add ``checked`` and ``spans`` to every row: arrays of (kind, start, end), in code points, end exclusive.
+
+    ``checked`` holds what passes the checks. ``spans`` adds what the trees select
+    beside it: proposals above the score from which on at least ``precision`` of the
+    examples kept out of training were right. All other examples of the corpus train the
+    trees. Columns named in ``keep`` (default: the id) stay.
+
+    A NULL or empty text has no spans; repeated rows each get theirs. Where no text
+    has a checked address or phone number, nothing is added.
+    """
+    keep = [id_col] if keep is None else keep
+    found, select = examined(docs, precision, text_col, keep)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
-            for checked, proposed in zip(*(c.to_pylist() for c in batch.columns[-2:])):
-                chosen = [(s["start"], s["kind"], s["end"]) for s in checked]
-                scores = trees.probability(np.array([p["features"] for p in proposed])) if trees and proposed else []
-                taken = bytearray(max((p["end"] for p in proposed), default=0))
-                for score, p in sorted(zip(scores, proposed), key=lambda x: (-x[0], x[1]["start"])):
-                    if score >= least and take(taken, p["start"], p["end"]):
-                        chosen.append((p["start"], p["kind"], p["end"]))
-                spans.append([{"kind": kind, "start": a, "end": b} for a, kind, b in sorted(chosen)])
+            spans = list(map(select, *(c.to_pylist() for c in batch.columns[-2:])))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(spans, batch.schema.field("checked").type)], [*keep, "checked", "spans"]
             )
 
-    return found.drop("examples").mapInArrow(select, with_kept(f"checked {SPANS}, spans {SPANS}"))
+    return found.mapInArrow(add, with_columns(found, keep, f"checked {SPANS}, spans {SPANS}"))
 
 
 def span_list(spans: str) -> F.Column:
@@ -256,7 +269,9 @@ def span_list(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def without_personal_data(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
+def without_personal_data(
+    docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars", precision: float = 0.98
+) -> DataFrame:
     """All rows, with every span in the text replaced by its kind in angle brackets.
 
     Overlapping spans are replaced together, by the kind of the first. ``length_col``, if
@@ -264,21 +279,21 @@ def without_personal_data(docs: DataFrame, text_col: str = "text", length_col: s
     """
     columns = docs.columns
     rows = docs.select(F.struct(*(F.col(c) for c in columns)).alias("row"), F.col(text_col).alias("text"))
-    found = personal_data(rows, keep=["row", "text"])
+    found, select = examined(rows, precision, "text", ["row", "text"])
 
     def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            for text, checked, proposed in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 parts, end = [], 0
-                for s in spans:
+                for s in select(checked, proposed):
                     if s["start"] >= end:
                         parts += [text[end : s["start"]], f"<{(KINDS + LEARNED)[s['kind']].upper()}>"]
                     end = max(end, s["end"])
                 texts.append(text and "".join(parts) + text[end:])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
-    clean = found.select("row", "text", "spans").mapInArrow(blank, found.select("row", "text").schema)
+    clean = found.mapInArrow(blank, found.select("row", "text").schema)
     changed = {text_col: F.col("text")}
     if length_col in columns:
         changed[length_col] = F.length("text").cast(docs.schema[length_col].dataType)

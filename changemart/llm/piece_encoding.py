@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from changemart.llm.steps import released_when_idle
+
 #: Stands for a space inside pieces.
 SPACE = "▁"
 #: Pieces hold this character at their beginning only, so text can be cut before it.
@@ -122,12 +124,13 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(model_file)
-        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
-            ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
-            decoded = pa.array([encoder.model.decode(x.tolist()) if len(x) else "" for x in ids], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], [id_col, "ids", "decoded"])
+        with released_when_idle(encoder_of):
+            encoder = encoder_of(model_file)
+            for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
+                ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+                decoded = pa.array([encoder.model.decode(x.tolist()) if len(x) else "" for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], [id_col, "ids", "decoded"])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(of, f"{id_col} {kind}, ids array<int>, decoded string")

@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changemart.llm.steps import released_when_idle
 from changemart.llm.token_files import SPACE
 
 #: How the vocabularies' texts are split: English endings, words, numbers, other signs, white space.
@@ -85,15 +86,16 @@ def encoded(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(rank_file, pattern)
-        for batch in batches:
-            ids, decoded = [np.zeros(0, np.int32)], []
-            for text in batch.column(1):
-                found = encoder.encode(text.as_py() or "")
-                ids.append(np.array(found, np.int32))
-                decoded.append(encoder.decode(found))
-            offsets = np.cumsum(list(map(len, ids)), dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
+        with released_when_idle(encoder_of):
+            encoder = encoder_of(rank_file, pattern)
+            for batch in batches:
+                ids, decoded = [np.zeros(0, np.int32)], []
+                for text in batch.column(1):
+                    found = encoder.encode(text.as_py() or "")
+                    ids.append(np.array(found, np.int32))
+                    decoded.append(encoder.decode(found))
+                offsets = np.cumsum(list(map(len, ids)), dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(of, f"{id_col} {kind}, ids array<int>, decoded binary")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import isqrt
+from threading import Timer
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,26 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_releases: dict[Callable, Timer] = {}
+
+
+@contextmanager
+def released_when_idle(cached: Callable, seconds: float = 5.0) -> Iterator[None]:
+    """Clear what an ``lru_cache`` holds once no task of this Python worker has used it for some seconds.
+
+    Spark keeps idle workers for later tasks, and their memory counts as the
+    executor's: what one step remembers would otherwise be missing in the next.
+    """
+    if cached in _releases:
+        _releases.pop(cached).cancel()
+    try:
+        yield
+    finally:
+        _releases[cached] = timer = Timer(seconds, cached.cache_clear)
+        timer.daemon = True
+        timer.start()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from functools import lru_cache
+
 import corpus_pipeline
+from changemart.llm.personal_data import without_personal_data
 from changemart.llm.piece_encoding import encoder_of
 from changemart.llm.queries import tokenizer_path
+from changemart.llm.steps import released_when_idle
 
 
 def test_all_stages_on_odd_rows(spark, tmp_path):
@@ -31,3 +36,23 @@ def test_all_stages_on_odd_rows(spark, tmp_path):
     encoder = encoder_of(tokenizer_path("piece_bpe_32k.model"))
     assert sorted(r.ids for r in found.collect()) == sorted(encoder.encode(t).tolist() for t in texts["source_mixture"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == found.count()
+
+
+def test_a_worker_forgets_what_no_task_uses():
+    @lru_cache(1)
+    def remembered():
+        return object()
+
+    with released_when_idle(remembered, seconds=0.2):
+        first = remembered()
+    with released_when_idle(remembered, seconds=0.2):
+        assert remembered() is first
+        time.sleep(0.4)
+        assert remembered() is first
+    time.sleep(0.6)
+    assert remembered.cache_info().currsize == 0
+
+
+def test_texts_pass_one_python_worker_to_lose_personal_data(odd_docs):
+    plan = without_personal_data(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
