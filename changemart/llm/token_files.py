@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemart.llm.steps import written
+from changemart.llm.steps import released_when_idle, written
 
 MAGIC = b"PFR1"
 BLOCK = 1024
@@ -37,6 +37,8 @@ SEGMENT = 1 << 18
 REMEMBERED = 1_000_000
 #: Words that are encoded as one text.
 TOGETHER = 100
+#: Characters of text whose pieces are looked up together.
+LOOKED_UP = 1 << 22
 
 # White space as Unicode defines it. The tokenizer never joins two of these pieces:
 # one space goes with the word behind it, other white space stands alone.
@@ -81,17 +83,33 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        for text in texts:
-            if self.special.search(text):  # these are cut out before the text is split
-                yield self._encode([text])[0]
-                continue
-            pieces = PIECE.findall(text)
-            if new := list(set(pieces).difference(self.known)):
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(pieces))
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, pieces))
+        for _, group in groupby(zip(texts, accumulate(map(len, texts))), lambda x: x[1] // LOOKED_UP):
+            some = [text for text, _ in group]
+            special = [self.special.search(text) is not None for text in some]  # these are cut out before the text is split
+            for text, whole, ids in zip(some, special, self._look_up(["" if whole else text for text, whole in zip(some, special)])):
+                yield self._encode([text])[0] if whole else ids
+
+    def _look_up(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of texts without special tokens. A piece that they repeat is looked up once."""
+        found = list(map(PIECE.findall, texts))
+        pieces = list(chain.from_iterable(found))
+        places = pa.array(pieces, pa.large_string()).dictionary_encode().indices.to_numpy()
+        # Pieces are numbered as they appear, so each new maximum is a piece's first place.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
+        distinct = list(map(pieces.__getitem__, first.tolist()))
+        known = list(map(self.known.get, distinct))
+        if None in known:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                known = [None] * len(distinct)
+            self._learn([x for x, ids in zip(distinct, known) if ids is None])
+            known = [self.known[x] if ids is None else ids for x, ids in zip(distinct, known)]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        cuts = ends[np.cumsum([0, *map(len, found)])]
+        return (ids[a:b].tobytes() for a, b in pairwise(cuts.tolist()))
 
 
 @lru_cache(1)
@@ -165,7 +183,7 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = encoder_of(tokenizer_file), TaskContext.get().partitionId(), 0
+        part, number = TaskContext.get().partitionId(), 0
         doc_ids, texts, size, before = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
@@ -174,18 +192,20 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(row, schema)], schema=schema)
 
         schema = None
-        for batch in batches:
-            schema = schema or pa.schema([
-                ("part", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)),
-                ("lengths", pa.list_(pa.int64())), ("ids", pa.int64()), ("data", pa.binary()),
-            ])
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder([x or "" for x in batch.column(1).to_pylist()])):
-                doc_ids.append(doc_id)
-                texts.append(ids + end)
-                size += len(texts[-1]) // 4
-                if size >= SEGMENT:
-                    yield segment()
-                    doc_ids, texts, size, number, before = [], [], 0, number + 1, before + size
+        with released_when_idle(encoder_of):
+            encoder = encoder_of(tokenizer_file)
+            for batch in batches:
+                schema = schema or pa.schema([
+                    ("part", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)),
+                    ("lengths", pa.list_(pa.int64())), ("ids", pa.int64()), ("data", pa.binary()),
+                ])
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder([x or "" for x in batch.column(1).to_pylist()])):
+                    doc_ids.append(doc_id)
+                    texts.append(ids + end)
+                    size += len(texts[-1]) // 4
+                    if size >= SEGMENT:
+                        yield segment()
+                        doc_ids, texts, size, number, before = [], [], 0, number + 1, before + size
         if texts:
             yield segment()
 

@@ -37,6 +37,25 @@ def test_byte_encoder_equals_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == want
 
 
+def test_a_repeated_piece_is_looked_up_once_for_many_texts():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    encoder, texts = Encoder(BYTE_FILE), ["the same words", "", "the same words again"] * 100
+    expected = [np.array(encoder.tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+    encoder.known = Counted()
+    assert list(encoder(texts)) == expected
+    assert encoder.known.asked <= 2 * len({"the", " same", " words", " again"})
+
+
 def test_token_files_hold_all_documents_in_order(odd_docs, no_docs):
     files = write_token_files(odd_docs, BYTE_FILE)
     got = sorted((r.start, r.doc_id, bytes(r.ids)) for r in read_token_files(files).collect())
