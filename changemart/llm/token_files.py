@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,30 @@ TOGETHER = 100
 #: Characters of text whose pieces are looked up together.
 LOOKED_UP = 1 << 22
 
-# White space as Unicode defines it. The tokenizer never joins two of these pieces:
-# one space goes with the word behind it, other white space stands alone.
+#: White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE = frozenset(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
-PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: The white space outside ASCII, the UTF-8 bytes of each as one number.
+WIDE = np.array([int.from_bytes(x.encode()) for x in WHITE if not x.isascii()])
+
+# The tokenizer never joins white space to other text before it, nor a letter to a digit or sign behind it.
+# So text may be cut between two bytes if ENDS of the first and STARTS of the second share a bit:
+# bit 1 for white space after anything else, bit 2 for an ASCII letter before any other ASCII character.
+ASCII = list(map(chr, range(128)))
+ENDS = bytes(0 if x in WHITE else 3 if x.isalpha() else 1 for x in ASCII) + b"\1" * 128
+STARTS = bytes(3 if x in WHITE else 0 if x.isalpha() else 2 for x in ASCII) + bytes(128)
+
+
+def cuts(text: bytes) -> np.ndarray:
+    """Places where UTF-8 text can be cut without changing its ids."""
+    ends, starts = (np.frombuffer(text.translate(table), np.uint8) for table in (ENDS, STARTS))
+    places = np.flatnonzero(ends[:-1] & starts[1:]) + 1
+    # After a character outside ASCII, white space may be going on in place of beginning.
+    codes = np.frombuffer(text, np.uint8)
+    wide = np.flatnonzero(codes[places - 1] > 127)
+    third, second, last = (codes[places[wide] - i].astype(np.int64) for i in (3, 2, 1))
+    pair = second << 8 | last
+    return np.delete(places, wide[np.isin(pair, WIDE) | np.isin(third << 16 | pair, WIDE)])
 
 
 class Encoder:
@@ -69,7 +88,7 @@ class Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces. Words with their space are encoded many at a time and told apart by their bytes."""
-        words = [x for x in pieces if len(x) > 1 and x[0] == " " and x[1] not in WHITE]
+        words = [x for x in pieces if x[0] in WHITE and x[-1] not in WHITE]
         rest = list(set(pieces).difference(words))
         self.known.update(zip(rest, self._encode(rest)))
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
@@ -91,12 +110,15 @@ class Encoder:
 
     def _look_up(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of texts without special tokens. A piece that they repeat is looked up once."""
-        found = list(map(PIECE.findall, texts))
-        pieces = list(chain.from_iterable(found))
-        places = pa.array(pieces, pa.large_string()).dictionary_encode().indices.to_numpy()
-        # Pieces are numbered as they appear, so each new maximum is a piece's first place.
-        first = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
-        distinct = list(map(pieces.__getitem__, first.tolist()))
+        encoded = [x.encode() for x in texts]
+        borders, data = np.cumsum([0, *map(len, encoded)]), b"".join(encoded)
+        inside = np.zeros(len(data) + 1, bool)
+        inside[cuts(data)] = inside[borders] = True
+        bounds = np.flatnonzero(inside)
+        # Arrow takes the pieces from where they stand and numbers them, so that only distinct ones become Python strings.
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
+        places, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self.known.get, distinct))
         if None in known:
             if len(self.known) > REMEMBERED:
@@ -108,8 +130,7 @@ class Encoder:
         starts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        cuts = ends[np.cumsum([0, *map(len, found)])]
-        return (ids[a:b].tobytes() for a, b in pairwise(cuts.tolist()))
+        return (ids[a:b].tobytes() for a, b in pairwise(ends[np.searchsorted(bounds, borders)].tolist()))
 
 
 @lru_cache(1)

@@ -37,6 +37,20 @@ def test_byte_encoder_equals_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == want
 
 
+def test_byte_encoder_equals_the_library_where_text_is_cut():
+    encoder = Encoder(BYTE_FILE)
+    letters = (" \n \x85\xa0\u2003ébЖр”…às.5", " '\"sdmtlrevSTé5,-_\x1c\x1f\x0b\x00", "ab \u0301\u200bⅧ²٣'ß\r\n😀")
+    texts = [x for some in letters for length in (3, 8, 50) for x in noise(some, 1000, length)]
+    want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == want
+
+
+def test_a_word_is_learned_once_whatever_sign_follows():
+    encoder = Encoder(BYTE_FILE)
+    list(encoder(["A word, a word. One word!", "(this word: word's)"]))
+    assert sum("word" in piece for piece in encoder.known) == 1
+
+
 def test_a_repeated_piece_is_looked_up_once_for_many_texts():
     class Counted(dict):
         asked = 0
